@@ -53,3 +53,12 @@ def exact_ratio(num: Column, den: Column, digits: int, scale: int = 100) -> Colu
 def trunc_long(col: Column) -> Column:
     """Truncate toward zero to a whole number (long)."""
     return F.when(col.isNotNull(), F.when(col >= 0, F.floor(col)).otherwise(F.ceil(col))).cast("long")
+
+
+def rounded_mean(col: Column | str, digits: int) -> Column:
+    """Mean of the values' decimal forms, rounded half away from zero, as a double.
+
+    Averaging exact decimals keeps a mean such as 2.805 from landing on either
+    side of the tie by binary error before it is rounded."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.round(F.avg(c.cast("decimal(38,10)")), digits).cast("double")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import elapsed_days, period_start
-from ledgerlens.functions.numeric import exact_ratio, money_product, round_decimal
+from ledgerlens.functions.numeric import exact_ratio, money_product, round_decimal, rounded_mean
 from ledgerlens.operators.clustering import kmeans_elbow, kmeans_labels, standardize
 from ledgerlens.operators.cohorts import day_retention
 from ledgerlens.operators.funnel import funnel as funnel_of
@@ -226,7 +226,7 @@ def partner_features(spark: SparkSession, base_dir: str) -> DataFrame:
     ev = _events(spark, base_dir).where(F.col("rest_id").isNotNull())
     return ev.groupBy("rest_id").agg(
         F.count("order_id").cast("long").alias("orders"),
-        F.round(F.avg("revenue"), 2).alias("avg_revenue"),
+        rounded_mean("revenue", 2).alias("avg_revenue"),
         F.count_distinct("object_id").cast("long").alias("objects"))
 
 

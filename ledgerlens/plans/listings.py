@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.numeric import rounded_mean
 from ledgerlens.operators.relational import scalar_row
 from ledgerlens.sources import read_table
 
@@ -93,13 +94,13 @@ def time_on_market(spark: SparkSession, base_dir: str) -> DataFrame:
                              "balcony0": F.coalesce(F.col("balcony"), F.lit(0.0))})
     per = rows.groupBy("region", "period").agg(
         F.count(F.lit(1)).cast("long").alias("listings"),
-        F.round(F.avg("price_m2"), 0).alias("avg_price_m2"),
-        F.round(F.avg("total_area"), 2).alias("avg_total_area"),
+        rounded_mean("price_m2", 0).alias("avg_price_m2"),
+        rounded_mean("total_area", 2).alias("avg_total_area"),
         _median("rooms").alias("median_rooms"), _median("balcony0").alias("median_balcony"),
-        F.round(F.avg("ceiling_height"), 2).alias("avg_ceiling_height"),
+        rounded_mean("ceiling_height", 2).alias("avg_ceiling_height"),
         _median("floor").alias("median_floor"), _median("ponds_around3000").alias("median_ponds"),
         _median("parks_around3000").alias("median_parks"),
-        F.round(F.avg("airports_nearest") / 1000, 0).alias("avg_airport_km"),
+        rounded_mean(F.col("airports_nearest") / 1000, 0).alias("avg_airport_km"),
         _pct_of_rows(F.col("is_apartment") == 1).alias("pct_apartment"),
         _pct_of_rows(F.col("open_plan") == 1).alias("pct_open_plan"),
         _pct_of_rows(F.col("rooms") == 0).alias("pct_studio"))
@@ -111,8 +112,8 @@ def time_on_market(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _season_side(rows: DataFrame, month: F.Column, suffix: str) -> DataFrame:
     per = rows.groupBy(month.alias("month")).agg(
-        F.count(F.lit(1)).alias("n"), F.round(F.avg("price_m2"), 2).alias(f"avg_price_m2_{suffix}"),
-        F.round(F.avg("total_area"), 2).alias(f"avg_area_{suffix}"))
+        F.count(F.lit(1)).alias("n"), rounded_mean("price_m2", 2).alias(f"avg_price_m2_{suffix}"),
+        rounded_mean("total_area", 2).alias(f"avg_area_{suffix}"))
     total = F.sum("n").over(Window.partitionBy())
     return per.select("month", F.col("n").cast("long").alias(suffix),
                       F.round(F.col("n") / total, 2).alias(f"share_{suffix}"),
@@ -148,9 +149,9 @@ def locality_ranking(spark: SparkSession, base_dir: str, k: int = 15) -> DataFra
     per = rows.groupBy("city").agg(
         F.count(F.lit(1)).cast("long").alias("listings"),
         F.round(F.count("days_exposition") / F.count(F.lit(1)), 2).alias("sold_share"),
-        F.round(F.avg("total_area"), 2).alias("avg_total_area"), F.round(F.avg("price_m2"), 2).alias("avg_price_m2"),
+        rounded_mean("total_area", 2).alias("avg_total_area"), rounded_mean("price_m2", 2).alias("avg_price_m2"),
         _median("floor").alias("median_floor"), _median("rooms").alias("median_rooms"),
-        F.round(F.avg("ceiling_height"), 2).alias("avg_ceiling_height"), _median("balcony0").alias("median_balcony"),
+        rounded_mean("ceiling_height", 2).alias("avg_ceiling_height"), _median("balcony0").alias("median_balcony"),
         F.avg("days_exposition").alias("_days"))
     quartile = F.ntile(4).over(Window.orderBy(F.col("_days").asc_nulls_last(), F.col("city").asc()))
     ranked = per.withColumn("speed_quartile", quartile.cast("int"))
