@@ -87,14 +87,17 @@ def daily_conversion_rate(spark: SparkSession, base_dir: str, city_id: int = CIT
                             F.try_divide(F.col("ordering_users").cast("double"), F.col("active_users")))
 
 
-def dau_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate daily distinct users per city (HyperLogLog++), for very large logs.
-
-    Each task keeps a fixed-size sketch per key, so memory does not grow with
-    the number of users; rsd 0.01 keeps nearly every estimate within a few percent."""
+def dau_approx(spark: SparkSession, base_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Approximate daily distinct users per city, for very large logs.
+
+    Uses the DataSketches HLL sketch built into Spark: small groups are kept as
+    exact lists of hashed coupons, large ones as a fixed-size sketch of 2^k
+    registers (relative error about 1.04 / 2^(k/2), 0.8% for k = 14), so task
+    memory does not grow with the number of users and sketches could be merged
+    across days."""
     ev = _events(spark, base_dir)
     return ev.groupBy("log_date", "city_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("approx_users"))
 
 
 # ---------------------------------------------------------------- revenue
