@@ -31,8 +31,11 @@ def poisson_cdf(mean: float = 1.0, terms: int = 20) -> list[float]:
 def poisson_weight(seed: int, *keys) -> F.Column:
     """A Poisson(1) weight from a uniform hash of the keys, by inverse CDF."""
     u = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(_UNIT)) / F.lit(float(_UNIT))
-    thresholds = F.array(*[F.lit(c) for c in poisson_cdf()])
-    return F.size(F.filter(thresholds, lambda c: c <= u))
+    cdf = poisson_cdf()
+    weight = F.when(u < F.lit(cdf[0]), F.lit(0))
+    for k, c in enumerate(cdf[1:], start=1):
+        weight = weight.when(u < F.lit(c), F.lit(k))
+    return weight.otherwise(F.lit(len(cdf)))
 
 
 def quantile_diff_replicates(units: DataFrame, unit_col: str, value_col: str, group_col: str,
