@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.operators.quantiles import exact_quantile_row
 from ledgerlens.operators.relational import scalar_row
 
 INTEGER_RANGES = [("tinyint", -(2 ** 7), 2 ** 7 - 1), ("smallint", -(2 ** 15), 2 ** 15 - 1),
@@ -93,30 +94,34 @@ def numeric_ranges(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
     return stats.select(F.inline(F.array(*rows)))
 
 
-def quantiles(col: Column, ps: Sequence[float], approx: bool = False, accuracy: int = 10000) -> Column:
-    """Linearly interpolated quantiles of `col` as an array, or approximate ones.
+def quantiles(df: DataFrame, col: str, ps: Sequence[float], approx: bool = False, accuracy: int = 10000) -> Column:
+    """Linearly interpolated quantiles of `col` over the whole frame, as an
+    array-valued scalar subquery.
 
-    The exact form keeps each group's distinct values in memory at the final
-    merge; the approximate form has bounded memory for very large groups."""
-    arr = F.array(*[F.lit(float(p)) for p in ps])
+    The exact form is a distributed selection (only the ranges holding the
+    wanted ranks are sorted); the approximate form is one bounded-memory
+    sketch aggregation."""
     if approx:
-        return F.percentile_approx(col, arr, accuracy).cast("array<double>")
-    return F.percentile(col.cast("double"), arr)
+        arr = F.array(*[F.lit(float(p)) for p in ps])
+        return scalar_row(df, q=F.percentile_approx(F.col(col), arr, accuracy).cast("array<double>"))["q"]
+    return exact_quantile_row(df, col, ps)
 
 
 def describe(df: DataFrame, col: str, percentiles: Sequence[float] = (0.25, 0.5, 0.75),
              approx: bool = False) -> DataFrame:
     """Long summary of one numeric column: count, mean, std (sample), min,
     the given interpolated percentiles ('p25' ...), max."""
-    c = F.col(col).cast("double")
-    stats = df.where(F.col(col).isNotNull()).agg(
+    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+    c = F.col("v")
+    q = quantiles(values, "v", percentiles, approx)
+    stats = values.agg(
         F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"),
-        F.min(c).alias("min"), F.max(c).alias("max"), quantiles(c, percentiles, approx).alias("q"))
+        F.min(c).alias("min"), F.max(c).alias("max"))
     names = ["count", "mean", "std", "min"] + [f"p{round(p * 100):d}" for p in percentiles] + ["max"]
-    values = [F.col("count").cast("double"), F.col("mean"),
-              F.when(F.col("count") >= 2, F.col("std")), F.col("min")]
-    values += [F.col("q")[i] for i in range(len(percentiles))] + [F.col("max")]
-    rows = [F.struct(F.lit(n).alias("statistic"), v.cast("double").alias("value")) for n, v in zip(names, values)]
+    values_out = [F.col("count").cast("double"), F.col("mean"),
+                  F.when(F.col("count") >= 2, F.col("std")), F.col("min")]
+    values_out += [q[i] for i in range(len(percentiles))] + [F.col("max")]
+    rows = [F.struct(F.lit(n).alias("statistic"), v.cast("double").alias("value")) for n, v in zip(names, values_out)]
     return stats.select(F.inline(F.array(*rows)))
 
 
@@ -143,7 +148,7 @@ def box_summary(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
     k·IQR of the box) and the count of values beyond them."""
     v = F.col(col).cast("double")
     values = df.select(v.alias("v")).where(F.col("v").isNotNull())
-    q = scalar_row(values, q=quantiles(F.col("v"), (0.25, 0.5, 0.75)))["q"]
+    q = quantiles(values, "v", (0.25, 0.5, 0.75))
     q1, med, q3 = q[0], q[1], q[2]
     iqr = q3 - q1
     lo_fence, hi_fence = q1 - F.lit(k) * iqr, q3 + F.lit(k) * iqr

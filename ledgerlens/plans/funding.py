@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import trunc_long
 from ledgerlens.operators.profiling import box_summary, column_profile as column_profile_of, describe
+from ledgerlens.operators.quantiles import exact_median, exact_quantile_row
 from ledgerlens.operators.relational import scalar_row
 from ledgerlens.sources import read_table
 
@@ -102,11 +103,13 @@ def funded_or_acquired(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def by_year(spark: SparkSession, base_dir: str, min_rounds: int = MIN_ROUNDS_PER_YEAR) -> DataFrame:
     """Per funding year with at least `min_rounds` amounts: count, mean and median, as whole numbers."""
-    ex = _export(spark, base_dir).where(F.col("funded_at").isNotNull())
-    per = ex.groupBy(F.year("funded_at").alias("year")).agg(
-        F.count("raised_amount").cast("long").alias("rounds"), F.avg("raised_amount").alias("_mean"),
-        F.median("raised_amount").alias("_median"))
-    return per.where(F.col("rounds") >= min_rounds).select(
+    ex = _export(spark, base_dir).where(F.col("funded_at").isNotNull()) \
+        .select(F.year("funded_at").alias("year"), "raised_amount")
+    per = ex.groupBy("year").agg(
+        F.count("raised_amount").cast("long").alias("rounds"), F.avg("raised_amount").alias("_mean"))
+    per = per.where(F.col("rounds") >= min_rounds).join(exact_median(ex, "raised_amount", ["year"], "_median"),
+                                                        "year", "left")
+    return per.select(
         "year", "rounds", trunc_long(F.col("_mean")).alias("mean_raised"),
         trunc_long(F.col("_median")).alias("median_raised"))
 
@@ -115,9 +118,10 @@ def by_month(spark: SparkSession, base_dir: str, year: int = REPORT_YEAR) -> Dat
     """Per month of one year: number of amounts and their median, as a whole number."""
     start, end = f"{year}-01-01", f"{year + 1}-01-01"
     ex = _export(spark, base_dir).where((F.col("funded_at") >= F.lit(start).cast("date")) &
-                                        (F.col("funded_at") < F.lit(end).cast("date")))
-    per = ex.groupBy(F.month("funded_at").alias("month")).agg(
-        F.count("raised_amount").cast("long").alias("rounds"), F.median("raised_amount").alias("_median"))
+                                        (F.col("funded_at") < F.lit(end).cast("date"))) \
+        .select(F.month("funded_at").alias("month"), "raised_amount")
+    per = ex.groupBy("month").agg(F.count("raised_amount").cast("long").alias("rounds")) \
+        .join(exact_median(ex, "raised_amount", ["month"], "_median"), "month", "left")
     return per.select("month", "rounds", trunc_long(F.col("_median")).alias("median_raised"))
 
 
@@ -129,7 +133,7 @@ def raised_describe(spark: SparkSession, base_dir: str) -> DataFrame:
 def raised_trim(spark: SparkSession, base_dir: str, lo: float = 0.25, hi: float = 0.99) -> DataFrame:
     """Distinct rounds whose amount lies strictly between two interpolated percentiles."""
     rnd = rounds(spark, base_dir)
-    q = scalar_row(rnd, q=F.percentile(F.col("raised_amount"), F.array(F.lit(lo), F.lit(hi))))["q"]
+    q = exact_quantile_row(rnd, "raised_amount", [lo, hi])
     return rnd.where((F.col("raised_amount") > q[0]) & (F.col("raised_amount") < q[1])) \
         .select("funding_round_id", "company_id", "raised_amount")
 
@@ -187,7 +191,7 @@ def price_fences(spark: SparkSession, base_dir: str, k: float = 1.5, max_price:
     """IQR fences fitted on token-price sales, and the percent of all funded
     companies at or beyond them."""
     fit = token_price_acquisitions(spark, base_dir, max_price)
-    q = scalar_row(fit, q=F.percentile(F.col("funding_total"), F.array(F.lit(0.25), F.lit(0.75))))["q"]
+    q = exact_quantile_row(fit, "funding_total", [0.25, 0.75])
     q1, q3 = q[0], q[1]
     iqr = q3 - q1
     lower, upper = q1 - F.lit(k) * iqr, q3 + F.lit(k) * iqr
@@ -208,14 +212,15 @@ def price_by_category(spark: SparkSession, base_dir: str, min_deals: int = MIN_D
     deals = _acquisitions(spark, base_dir).where(F.col("price_amount") > 0) \
         .select(F.col("acquired_company_id").alias("company_id"), "price_amount")
     joined = funded.join(deals, "company_id")
-    cap = scalar_row(joined, cap=F.percentile(F.col("price_amount"), F.lit(cap_quantile)))["cap"]
+    cap = exact_quantile_row(joined, "price_amount", [cap_quantile])[0]
     counts = joined.where(F.col("category_code").isNotNull()).groupBy("category_code") \
         .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_deals).select("category_code")
     kept = joined.join(counts, "category_code", "left_semi").where(F.col("price_amount") <= cap)
-    return kept.groupBy("category_code").agg(
+    per = kept.groupBy("category_code").agg(
         F.count(F.lit(1)).cast("long").alias("deals"), F.avg("price_amount").alias("mean_price"),
-        F.median("price_amount").cast("double").alias("median_price"),
         F.stddev_samp("price_amount").alias("std_price"))
+    return per.join(exact_median(kept, "price_amount", ["category_code"], "median_price"), "category_code") \
+        .select("category_code", "deals", "mean_price", "median_price", "std_price")
 
 
 def acquisition_price_box(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import rounded_mean
+from ledgerlens.operators.quantiles import exact_quantiles
 from ledgerlens.operators.relational import scalar_row
 from ledgerlens.sources import read_table
 
@@ -28,16 +29,27 @@ LIMITS = [("total_area", 0.99), ("rooms", 0.99), ("balcony", 0.99), ("ceiling_he
           ("ceiling_height", 0.01)]
 
 
-def _pdisc(col: str, p: float) -> F.Column:
-    return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY {col})")
+def _limits(flats: DataFrame) -> F.Column:
+    """The outlier limits as one struct-valued scalar: exact discrete
+    percentiles of every limited column, selected in one distributed pass
+    over the columns stacked as (column_name, value)."""
+    names = sorted({c for c, _ in LIMITS})
+    ps = sorted({p for _, p in LIMITS})
+    stacked = flats.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in names])))
+    lim = exact_quantiles(stacked, "value", ps, ["column_name"], discrete=True)
+
+    def pick(c, p):
+        return F.max(F.when(F.col("column_name") == c, F.col("q")[ps.index(p)]))
+    return scalar_row(lim, area=pick("total_area", 0.99), rooms=pick("rooms", 0.99),
+                      balcony=pick("balcony", 0.99), ceil_hi=pick("ceiling_height", 0.99),
+                      ceil_lo=pick("ceiling_height", 0.01))
 
 
 def clean_flats_of(flats: DataFrame) -> DataFrame:
     """Flats inside strict discrete-percentile limits: area below its p99; rooms and
     balconies NULL or below p99; ceiling NULL or strictly between p1 and p99."""
-    lim = scalar_row(flats, area=_pdisc("total_area", 0.99), rooms=_pdisc("rooms", 0.99),
-                     balcony=_pdisc("balcony", 0.99), ceil_hi=_pdisc("ceiling_height", 0.99),
-                     ceil_lo=_pdisc("ceiling_height", 0.01))
+    lim = _limits(flats)
     ok = ((F.col("total_area") < lim["area"]) &
           (F.col("rooms").isNull() | (F.col("rooms") < lim["rooms"])) &
           (F.col("balcony").isNull() | (F.col("balcony") < lim["balcony"])) &
@@ -73,7 +85,9 @@ def _town_listings(spark, base_dir) -> DataFrame:
 
 
 def _median(col: str) -> F.Column:
-    return _pdisc(col, 0.5).cast("double")
+    """Discrete median of a small-domain count column (rooms, floor, balconies,
+    ponds, parks): the aggregate holds one entry per distinct count per group."""
+    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {col})").cast("double")
 
 
 def _pct_of_rows(cond: F.Column) -> F.Column:

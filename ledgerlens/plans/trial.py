@@ -20,6 +20,7 @@ from ledgerlens.operators.bootstrap import quantile_diff_replicates
 from ledgerlens.operators.experiments import arm_moments, with_student_test, with_welch_test
 from ledgerlens.operators.funnel import funnel
 from ledgerlens.operators.profiling import histogram
+from ledgerlens.operators.quantiles import exact_quantiles
 from ledgerlens.sources import read_table
 
 AB_TEST = "onboarding_v2"
@@ -318,8 +319,7 @@ def bootstrap_quantiles(spark: SparkSession, base_dir: str, ps=(0.25, 0.5, 0.75)
     """Bootstrap intervals for the test-minus-control difference of quantiles of
     deposit totals per paying user."""
     payers = _payers(spark, base_dir)
-    arr = F.array(*[F.lit(float(p)) for p in ps])
-    observed = payers.groupBy("ab_group").agg(F.percentile("total", arr).alias("q"))
+    observed = exact_quantiles(payers, "total", ps, ["ab_group"])
     obs = observed.agg(F.max(F.when(F.col("ab_group") == "control", F.col("q"))).alias("qc"),
                        F.max(F.when(F.col("ab_group") == "test", F.col("q"))).alias("qt"))
     obs_rows = obs.select(F.inline(F.array(*[
