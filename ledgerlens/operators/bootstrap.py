@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.quantiles import exact_quantiles
+
 _UNIT = 2 ** 53
 
 
@@ -40,16 +42,18 @@ def poisson_weight(seed: int, *keys) -> F.Column:
 
 def quantile_diff_replicates(units: DataFrame, unit_col: str, value_col: str, group_col: str,
                              ps: Sequence[float], replicates: int, seed: int,
-                             arms: tuple[str, str] = ("control", "test")) -> DataFrame:
+                             arms: tuple[str, str] = ("control", "test"), buckets: int = 64) -> DataFrame:
     """One row per (replicate, p) with diff = q_p(second arm) − q_p(first arm) of the
-    weighted resample. Replicates where an arm drew no unit are dropped."""
+    weighted resample. Replicates where an arm drew no unit are dropped.
+
+    The weighted quantiles per (replicate, arm) are an exact distributed
+    selection, so no task holds a whole arm's values for a replicate."""
     a, b = arms
     rep = units.select(group_col, unit_col, F.col(value_col).cast("double").alias("v"),
                        F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
     weighted = rep.withColumn("w", poisson_weight(seed, F.col("replicate"), F.col(group_col), F.col(unit_col))) \
         .where(F.col("w") > 0)
-    q = weighted.groupBy("replicate", group_col).agg(
-        F.percentile("v", F.array(*[F.lit(float(p)) for p in ps]), F.col("w")).alias("q"))
+    q = exact_quantiles(weighted, "v", ps, ["replicate", group_col], weight="w", buckets=buckets)
     paired = q.groupBy("replicate").agg(F.max(F.when(F.col(group_col) == a, F.col("q"))).alias("qa"),
                                         F.max(F.when(F.col(group_col) == b, F.col("q"))).alias("qb"))
     paired = paired.where(F.col("qa").isNotNull() & F.col("qb").isNotNull())
