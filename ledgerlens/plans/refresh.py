@@ -1,14 +1,19 @@
 """End-to-end jobs that recompute a family of reports and write each as a table.
 
-Each job writes its tables under one folder (by default a subfolder of the
-cluster's shared checkpoint directory), replacing the previous contents, and
-returns one row per table with the number of rows written, read back from the
-written files. The reports are deterministic, so a rerun after a stop leaves
-every table as one full run would.
+Each run of a job writes its tables into a new folder of its own,
+<root>/<job>/run=<UTC time>-<random>, where <root> is the output folder given
+or a subfolder of the cluster's shared checkpoint directory. Nothing earlier is
+replaced or removed. A run writes its manifest (table name and row count, read
+back from the written files) last, so a run folder without a manifest is an
+unfinished run that readers skip; `latest_run` finds the newest finished one.
+The reports are deterministic, so a rerun after a stop gives the same tables
+as one uninterrupted run would.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,18 +26,39 @@ from ledgerlens.sources import read_table
 Report = Callable[[SparkSession, str], DataFrame]
 
 
+MANIFEST = "_manifest"
+
+
 def write_tables(spark: SparkSession, base_dir: str, reports: dict[str, Report], folder: str) -> DataFrame:
-    """Write each report to folder/<name> in order and return (table_name, row_count)."""
+    """Write each report to folder/<name> in order, then the manifest, and
+    return it as (table_name, row_count). The folder must be new."""
     counts = []
     for name, report in reports.items():
         path = f"{folder}/{name}"
-        report(spark, base_dir).write.mode("overwrite").parquet(path)
+        report(spark, base_dir).write.mode("errorifexists").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "table_name string, row_count long")
+    manifest = spark.createDataFrame(counts, "table_name string, row_count long")
+    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{MANIFEST}")
+    return manifest
+
+
+def _run_id() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
 def _folder(spark, out_dir, job):
-    return f"{output_root(spark, out_dir)}/{job}"
+    """A new run folder of the job."""
+    return f"{output_root(spark, out_dir)}/{job}/run={_run_id()}"
+
+
+def latest_run(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """Folder of the newest finished run of a job (one whose manifest exists)."""
+    job_dir = f"{output_root(spark, out_dir)}/{job}"
+    runs = spark.read.option("basePath", job_dir).parquet(f"{job_dir}/run=*/{MANIFEST}")
+    newest = runs.agg(F.max(F.col("run").cast("string"))).first()[0]
+    if newest is None:
+        raise FileNotFoundError(f"no finished run of {job} under {job_dir}")
+    return f"{job_dir}/run={newest}"
 
 
 def delivery_dashboard_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -144,19 +170,22 @@ def delivery_events_ingest(spark: SparkSession, base_dir: str, out_dir: str | No
     reason, write one copy of each valid row to a clean table partitioned by
     log_date, and report per log_date what was read, rejected, de-duplicated and kept.
 
-    Both tables are replaced as a whole on each run, so a rerun after a stop
-    leaves them as one full run would, without doubled rows."""
+    Each run writes both tables into a new run folder and its per-date report
+    as the manifest, last; a rerun after a stop gives the same tables as one
+    full run, without doubled rows."""
     folder = _folder(spark, out_dir, "delivery_ingest")
     raw = read_table(spark, base_dir, "delivery_events").withColumn("reason", event_problems())
-    raw.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    raw.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{folder}/quarantine")
     clean = raw.where(F.col("reason").isNull()).drop("reason").distinct()
-    clean.write.mode("overwrite").partitionBy("log_date").parquet(f"{folder}/clean")
+    clean.write.mode("errorifexists").partitionBy("log_date").parquet(f"{folder}/clean")
     kept = spark.read.parquet(f"{folder}/clean").groupBy("log_date").agg(F.count(F.lit(1)).alias("kept_rows"))
     read = raw.groupBy("log_date").agg(F.count(F.lit(1)).alias("rows_read"),
                                        F.count_if(F.col("reason").isNotNull()).alias("invalid_rows"))
     out = read.join(kept, read["log_date"].eqNullSafe(kept["log_date"]), "left").select(
         read["log_date"], F.col("rows_read").cast("long"), F.col("invalid_rows").cast("long"),
         F.coalesce(F.col("kept_rows"), F.lit(0)).cast("long").alias("_kept"))
-    return out.select("log_date", "rows_read", "invalid_rows",
-                      (F.col("rows_read") - F.col("invalid_rows") - F.col("_kept")).alias("repeat_rows"),
-                      F.col("_kept").alias("kept_rows"))
+    report = out.select("log_date", "rows_read", "invalid_rows",
+                        (F.col("rows_read") - F.col("invalid_rows") - F.col("_kept")).alias("repeat_rows"),
+                        F.col("_kept").alias("kept_rows"))
+    report.write.mode("errorifexists").parquet(f"{folder}/{MANIFEST}")
+    return spark.read.parquet(f"{folder}/{MANIFEST}")

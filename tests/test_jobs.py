@@ -79,11 +79,12 @@ def test_ingest_is_repeatable(spark, data_dir, scratch_dir):
     first = _rows(refresh.delivery_events_ingest(spark, data_dir, out_dir=out))
     second = _rows(refresh.delivery_events_ingest(spark, data_dir, out_dir=out))
     assert_rows_match(first, second)
-    clean = spark.read.parquet(os.path.join(out, "delivery_ingest", "clean"))
+    run = refresh.latest_run(spark, "delivery_ingest", out)
+    clean = spark.read.parquet(f"{run}/clean")
     assert clean.count() == clean.distinct().count() == sum(r[4] for r in first)
     raw = spark.read.parquet(os.path.join(data_dir, "delivery_events.parquet"))
     assert sum(r[1] for r in first) == raw.count()
-    quarantine = spark.read.parquet(os.path.join(out, "delivery_ingest", "quarantine"))
+    quarantine = spark.read.parquet(f"{run}/quarantine")
     assert quarantine.where(F.col("reason").isNull()).count() == 0
     assert quarantine.count() == sum(r[2] for r in first)
 
@@ -94,8 +95,13 @@ def test_refresh_tables_equal_their_reports(spark, sf001, scratch_dir):
     assert counts == {"listings_time_on_market": listings.time_on_market(spark, sf001).count(),
                       "listings_seasonality": listings.seasonality(spark, sf001).count(),
                       "listings_locality_ranking": listings.locality_ranking(spark, sf001).count()}
-    written = spark.read.parquet(os.path.join(out, "listing_market", "listings_seasonality"))
+    run = refresh.latest_run(spark, "listing_market", out)
+    written = spark.read.parquet(f"{run}/listings_seasonality")
     assert_rows_match(_rows(written), _rows(listings.seasonality(spark, sf001)))
+    # a second run goes to a new folder; the first stays as it was
+    refresh.listing_market_report(spark, sf001, out_dir=out).collect()
+    assert refresh.latest_run(spark, "listing_market", out) > run
+    assert spark.read.parquet(f"{run}/listings_seasonality").count() == counts["listings_seasonality"]
 
 
 def test_dau_approx_within_five_percent(spark, data_dir):
