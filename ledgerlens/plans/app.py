@@ -132,6 +132,36 @@ def weekly_channel_ltv_roi(spark: SparkSession, base_dir: str, cutoff: str = COH
     return _ltv_roi(spark, base_dir, ["cohort_week", "first_channel"], cutoff, horizon)
 
 
+def monthly_unit_economics(spark: SparkSession, base_dir: str, cutoff: str = COHORT_CUTOFF,
+                           horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Unit economics with spend booked per month: per acquisition month and
+    first channel, users acquired, the month's spend, CAC (spend over users),
+    revenue within the horizon, LTV and ROI percent.
+
+    Spend is summed per calendar month and channel, so a channel-month's
+    budget is charged to the users acquired in it whatever day they came;
+    channel-months with spend but no users are kept with 0 users."""
+    keys = ["cohort_month", "first_channel"]
+    prof = first_touch_profiles(_visits(spark, base_dir)).withColumn("cohort_month", _cohort_key("month"))
+    prof = prof.where(F.col("cohort_month") < F.lit(cutoff).cast("date"))
+    size = prof.groupBy(*keys).agg(F.count(F.lit(1)).alias("users"))
+    spend = _costs(spark, base_dir).groupBy(
+        period_start("dt", "month").alias("cohort_month"), F.col("channel").alias("first_channel")) \
+        .agg(F.sum("costs").alias("spend")).where(F.col("cohort_month") < F.lit(cutoff).cast("date"))
+    orders = _orders(spark, base_dir).join(prof.select("user_id", "first_dt", *keys), "user_id")
+    revenue = (orders.where(days_between("event_dt", "first_dt") < horizon)
+               .groupBy(*keys).agg(F.sum("revenue").alias("revenue")))
+    out = size.join(spend, keys, "full").join(revenue, keys, "left")
+    users = F.coalesce(F.col("users"), F.lit(0)).cast("long")
+    cost = F.coalesce(F.col("spend"), F.lit(0.0))
+    rev = F.coalesce(F.col("revenue"), F.lit(0.0))
+    out = out.select(*keys, users.alias("users"), cost.alias("spend"), rev.alias("revenue"))
+    cac = F.when(F.col("users") > 0, F.col("spend") / F.col("users"))
+    ltv = F.when(F.col("users") > 0, F.col("revenue") / F.col("users"))
+    return out.select(*keys, "users", "spend", cac.alias("cac"), "revenue", ltv.alias("ltv"),
+                      F.when(cac != 0, F.lit(100.0) * (ltv - cac) / cac).alias("roi_pct"))
+
+
 def bracket_retention(spark: SparkSession, base_dir: str, lo: int = BRACKET[0], hi: int = BRACKET[1],
                       cutoff: str = COHORT_CUTOFF) -> DataFrame:
     """Per weekly cohort and channel: percent of users seen again at any age in [lo, hi] days."""

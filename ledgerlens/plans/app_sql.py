@@ -65,6 +65,31 @@ WHERE {key_names.split(',')[0]} < DATE '2024-11-01'
 MONTHLY_LTV_ROI = _ltv(f"{_MONTH.format(c='first_dt')} AS cohort_month", "cohort_month")
 WEEKLY_CHANNEL_LTV_ROI = _ltv(f"{_WEEK.format(c='first_dt')} AS cohort_week", "cohort_week, first_channel")
 
+MONTHLY_UNIT_ECONOMICS = f"""
+WITH first AS (SELECT user_id, min({{'ts': session_start, 'ch': channel}}) AS f FROM app_visits
+               WHERE user_id IS NOT NULL GROUP BY user_id),
+p AS (SELECT user_id, CAST(f.ts AS DATE) AS first_dt, f.ch AS first_channel,
+             {_MONTH.format(c='CAST(f.ts AS DATE)')} AS cohort_month FROM first),
+pk AS (SELECT * FROM p WHERE cohort_month < DATE '2024-11-01'),
+sz AS (SELECT cohort_month, first_channel, count(*) AS users FROM pk GROUP BY 1, 2),
+sp AS (SELECT {_MONTH.format(c='dt')} AS cohort_month, channel AS first_channel, sum(costs) AS spend
+       FROM app_costs GROUP BY 1, 2 HAVING {_MONTH.format(c='dt')} < DATE '2024-11-01'),
+rev AS (SELECT pk.cohort_month, pk.first_channel, sum(o.revenue) AS revenue
+        FROM app_orders o JOIN pk USING (user_id)
+        WHERE CAST(o.event_dt AS DATE) - pk.first_dt < 28 GROUP BY 1, 2),
+k AS (SELECT coalesce(sz.cohort_month, sp.cohort_month) AS cohort_month,
+             coalesce(sz.first_channel, sp.first_channel) AS first_channel,
+             coalesce(sz.users, 0) AS users, coalesce(sp.spend, 0.0) AS spend
+      FROM sz FULL JOIN sp ON sz.cohort_month = sp.cohort_month AND sz.first_channel = sp.first_channel),
+m AS (SELECT k.cohort_month, k.first_channel, users, spend,
+             CASE WHEN users > 0 THEN spend / users END AS cac, coalesce(rev.revenue, 0.0) AS revenue,
+             CASE WHEN users > 0 THEN coalesce(rev.revenue, 0.0) / users END AS ltv
+      FROM k LEFT JOIN rev ON k.cohort_month = rev.cohort_month AND k.first_channel = rev.first_channel)
+SELECT cohort_month, first_channel, users, spend, cac, revenue, ltv,
+       CASE WHEN cac <> 0 THEN 100.0 * (ltv - cac) / cac END AS roi_pct
+FROM m
+"""
+
 BRACKET_RETENTION = f"""
 WITH {_PROFILES},
 pk AS (SELECT *, {_WEEK.format(c='first_dt')} AS cohort_week FROM prof),

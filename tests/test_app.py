@@ -16,6 +16,7 @@ CASES = [
     (app.cohort_cac, sql.COHORT_CAC, 1),
     (app.monthly_ltv_roi, sql.MONTHLY_LTV_ROI, 1),
     (app.weekly_channel_ltv_roi, sql.WEEKLY_CHANNEL_LTV_ROI, 2),
+    (app.monthly_unit_economics, sql.MONTHLY_UNIT_ECONOMICS, 2),
     (app.bracket_retention, sql.BRACKET_RETENTION, 2),
     (app.cohort_conversion, sql.COHORT_CONVERSION, 2),
     (app.spend_trend, sql.SPEND_TREND, 2),
