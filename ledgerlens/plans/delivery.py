@@ -66,6 +66,39 @@ def daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
         .cast("long").alias("ordering_users"))
 
 
+def weekly_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per (Monday-start week of log_date, city_id): distinct users with any
+    event and with an order, the weekly view of the daily dashboard."""
+    ev = _events(spark, base_dir).select(period_start("log_date", "week").alias("week_start"), "city_id",
+                                          "user_id", "event")
+    per_user = ev.groupBy("week_start", "city_id", "user_id").agg(
+        F.max(F.when(F.col("event") == "order", 1).otherwise(0)).alias("ordered"))
+    return per_user.groupBy("week_start", "city_id").agg(
+        F.count("user_id").cast("long").alias("active_users"),
+        F.coalesce(F.sum(F.when(F.col("user_id").isNotNull(), F.col("ordered"))), F.lit(0))
+        .cast("long").alias("ordering_users"))
+
+
+def segment_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source and device of each user's first event (earliest time; ties
+    to the smallest source, then device): users, ordering users, orders,
+    revenue and commission. Orders are distinct order ids; money is summed
+    over distinct order rows, so a row logged twice counts once."""
+    ev = _events(spark, base_dir).where(F.col("user_id").isNotNull())
+    first = ev.groupBy("user_id").agg(F.min(F.struct("datetime", "source", "device_type")).alias("_f")) \
+        .select("user_id", F.col("_f.source").alias("source"), F.col("_f.device_type").alias("device_type"))
+    orders = ev.where(F.col("event") == "order").select("user_id", "order_id", "revenue", "commission").distinct()
+    per_user = orders.groupBy("user_id").agg(
+        F.count_distinct("order_id").alias("orders"), F.sum("revenue").alias("revenue"),
+        F.sum("commission").alias("commission"))
+    users = first.join(per_user, "user_id", "left")
+    return users.groupBy("source", "device_type").agg(
+        F.count(F.lit(1)).cast("long").alias("users"),
+        F.count_if(F.col("orders").isNotNull()).cast("long").alias("ordering_users"),
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("orders"),
+        F.sum("revenue").alias("revenue"), F.sum("commission").alias("commission"))
+
+
 def daily_ordering_users(spark: SparkSession, base_dir: str, city_id: int = CITY_ID,
                          start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
     """Daily distinct users with an order in one city and period (the dashboard's DAU)."""

@@ -9,6 +9,8 @@ from tests.conftest import duck_for
 
 CASES = [
     (delivery.daily_active_users, sql.DAILY_ACTIVE_USERS, 2),
+    (delivery.weekly_active_users, sql.WEEKLY_ACTIVE_USERS, 2),
+    (delivery.segment_breakdown, sql.SEGMENT_BREAKDOWN, 2),
     (delivery.daily_ordering_users, sql.DAILY_ORDERING_USERS, 1),
     (delivery.daily_conversion_rate, sql.DAILY_CONVERSION_RATE, 1),
     (delivery.monthly_order_commission, sql.MONTHLY_ORDER_COMMISSION, 1),
