@@ -109,3 +109,19 @@ def test_rfm_scores(spark):
     out = {r.user_id: r.code for r in rfm_scores(df).collect()}
     # recency bins over [0, 9]: (0,3] scores 3, (3,6] scores 2, (6,9] scores 1; user 5 has no orders
     assert out[1] == "311" and out[2] == "322" and out[4] == "133" and out[5] is None
+
+
+def test_best_kmeans_equals_one_fit_per_seed(spark):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    from ledgerlens.operators.clustering import best_kmeans
+    rng = np.random.default_rng(3)
+    pts = [(float(x), float(y)) for x, y in np.vstack([rng.normal(c, 0.4, (30, 2)) for c in (0, 3, 6)])]
+    feats = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(
+        spark.createDataFrame(pts, "x double, y double")).persist()
+    seeds = (7, 11, 23)
+    _, cost = best_kmeans(feats, 3, seeds)
+    alone = [KMeans(k=3, seed=s, maxIter=100, tol=1e-6).fit(feats).summary.trainingCost for s in seeds]
+    feats.unpersist()
+    assert math.isclose(cost, min(alone), rel_tol=1e-12)
