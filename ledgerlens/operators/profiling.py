@@ -63,6 +63,31 @@ def count_repeat_rows(df: DataFrame) -> DataFrame:
     return groups.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("value"))
 
 
+def non_integral_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per column, in the order given: rows, missing values, values with a
+    fractional part, and their sum `not_whole_ids` (an id column must hold a
+    whole number in every row). Integer columns can only be missing; NaN counts
+    as fractional. One aggregation over the table."""
+    integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, c in enumerate(cols):
+        col = F.col(f"`{c}`")
+        aggs.append(F.count_if(col.isNull()).alias(f"_m{i}"))
+        if isinstance(df.schema[c].dataType, integral):
+            aggs.append(F.lit(0).cast("long").alias(f"_f{i}"))
+        else:
+            x = col.cast("double")
+            aggs.append(F.count_if(F.isnan(x) | (x != F.floor(x))).alias(f"_f{i}"))
+    stats = df.agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"),
+                              F.col(f"_m{i}").alias("missing"), F.col(f"_f{i}").alias("fractional"))
+                     for i, c in enumerate(cols)])
+    out = stats.select("_rows", F.inline(rows))
+    return out.select(F.col("position").cast("int"), "column_name", F.col("_rows").cast("long").alias("rows"),
+                      F.col("missing").cast("long"), F.col("fractional").cast("long"),
+                      (F.col("missing") + F.col("fractional")).cast("long").alias("not_whole_ids"))
+
+
 def numeric_ranges(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Per numeric column: min and max as double and the narrowest type holding them.
 

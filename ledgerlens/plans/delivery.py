@@ -23,6 +23,7 @@ from ledgerlens.operators.clustering import kmeans_elbow, kmeans_labels, standar
 from ledgerlens.operators.cohorts import day_retention
 from ledgerlens.operators.funnel import funnel as funnel_of
 from ledgerlens.operators.profiling import duplicate_profile as duplicate_profile_of
+from ledgerlens.operators.profiling import non_integral_counts
 from ledgerlens.operators.profiling import numeric_ranges as numeric_ranges_of
 from ledgerlens.operators.relational import scalar_row
 from ledgerlens.operators.rfm import rfm_named_groups, rfm_scores
@@ -300,6 +301,13 @@ def duplicate_profile(spark: SparkSession, base_dir: str) -> DataFrame:
                                 {"all_columns": None, "visit_event_time": ["visit_id", "event", "datetime"]})
 
 
+def id_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per id column of the log: rows, missing ids, fractional ids and ids
+    that are not whole numbers (missing or fractional), before ids are used as
+    join and grouping keys."""
+    return non_integral_counts(_events(spark, base_dir), ["user_id", "visit_id", "object_id", "order_id"])
+
+
 def numeric_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Range and narrowest storage type of each numeric column of the log."""
     return numeric_ranges_of(_events(spark, base_dir),

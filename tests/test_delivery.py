@@ -26,6 +26,7 @@ CASES = [
     (delivery.partner_features, sql.PARTNER_FEATURES, 1),
     (delivery.duplicate_profile, sql.DUPLICATE_PROFILE, 1),
     (delivery.numeric_ranges, sql.NUMERIC_RANGES, 1),
+    (delivery.id_integrity, sql.ID_INTEGRITY, 1),
 ]
 
 

@@ -125,3 +125,10 @@ def test_best_kmeans_equals_one_fit_per_seed(spark):
     alone = [KMeans(k=3, seed=s, maxIter=100, tol=1e-6).fit(feats).summary.trainingCost for s in seeds]
     feats.unpersist()
     assert math.isclose(cost, min(alone), rel_tol=1e-12)
+
+
+def test_non_integral_counts_cover_missing_fractional_and_nan(spark):
+    from ledgerlens.operators.profiling import non_integral_counts
+    df = spark.createDataFrame([(1, 1.0), (None, 2.5), (3, None), (4, float("nan")), (5, -3.0)], "a long, b double")
+    got = [tuple(r) for r in non_integral_counts(df, ["a", "b"]).collect()]
+    assert got == [(1, "a", 5, 1, 0, 1), (2, "b", 5, 1, 2, 3)]
