@@ -1,8 +1,12 @@
 """Exact quantiles by distributed selection against Spark's own percentile
 aggregates, on built rows with ties, NULLs, one-value groups and a hot group."""
 
+import math
+
 import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.quantiles import exact_median, exact_quantile_row, exact_quantiles
@@ -69,3 +73,16 @@ def test_plan_sorts_only_selected_buckets(spark):
     # only the bounded-memory sketch, no exact percentile aggregate holding a whole group
     assert "percentile_approx(" in plan and "percentile(" not in plan.replace("percentile_approx(", "")
     assert "Window" in plan
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.integers(-5, 5), min_size=1, max_size=60),
+       ps=st.lists(st.floats(0, 1), min_size=1, max_size=4), buckets=st.integers(2, 9))
+def test_random_ties_match_numpy(spark, values, ps, buckets):
+    df = spark.createDataFrame([(float(v) / 2,) for v in values], "v double")
+    got = df.select(exact_quantile_row(df, "v", ps, buckets=buckets).alias("q")).first().q
+    disc = df.select(exact_quantile_row(df, "v", ps, discrete=True, buckets=buckets).alias("q")).first().q
+    arr = np.array([float(v) / 2 for v in values])
+    assert all(math.isclose(g, float(np.percentile(arr, 100 * p)), rel_tol=1e-12, abs_tol=1e-12)
+               for g, p in zip(got, ps))
+    assert disc == [float(np.quantile(arr, p, method="inverted_cdf")) for p in ps]
