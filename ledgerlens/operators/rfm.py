@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import exact_ratio
+from ledgerlens.operators.quantiles import exact_quantile_row
 from ledgerlens.operators.relational import scalar_row
 
 
@@ -19,8 +20,8 @@ def rfm_scores(values: DataFrame) -> DataFrame:
     terciles of monetary, scored 1, 2, 3; on a repeated edge the lowest bin wins.
     Bin edges are fitted over all users of `values`."""
     money = F.col("monetary").cast("double")
-    st = scalar_row(values, rmin=F.min("recency").cast("double"), rmax=F.max("recency").cast("double"),
-                    q=F.percentile(money, F.array(F.lit(1 / 3), F.lit(2 / 3))))
+    st = scalar_row(values, rmin=F.min("recency").cast("double"), rmax=F.max("recency").cast("double"))
+    terciles = exact_quantile_row(values, "monetary", [1 / 3, 2 / 3])
     step = (st["rmax"] - st["rmin"]) / F.lit(3.0)
     rec = F.col("recency").cast("double")
     r = (F.when(st["rmin"] == st["rmax"], F.lit(2))
@@ -29,7 +30,7 @@ def rfm_scores(values: DataFrame) -> DataFrame:
          .otherwise(F.lit(1)))
     f = (F.when(F.col("frequency") == 1, F.lit(1)).when(F.col("frequency") == 2, F.lit(2))
          .when(F.col("frequency") >= 3, F.lit(3)))
-    m = F.when(money <= st["q"][0], F.lit(1)).when(money <= st["q"][1], F.lit(2)).otherwise(F.lit(3))
+    m = F.when(money <= terciles[0], F.lit(1)).when(money <= terciles[1], F.lit(2)).otherwise(F.lit(3))
     scored = values.withColumns({"r": r, "f": f, "m": m})
     return scored.withColumn("code", F.when(F.col("f").isNotNull(),
                                             F.concat(F.col("r").cast("string"), F.col("f").cast("string"),

@@ -327,6 +327,7 @@ def bootstrap_quantiles(spark: SparkSession, base_dir: str, ps=(0.25, 0.5, 0.75)
         for i, p in enumerate(ps)])))
     diffs = quantile_diff_replicates(payers, "user_id", "total", "ab_group", ps, replicates, seed)
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
+    # one diff per replicate and p: the state is bounded by `replicates`, not by the data
     ci = diffs.groupBy("p").agg(F.percentile("diff", F.array(F.lit(lo), F.lit(hi))).alias("ci"))
     return obs_rows.join(ci, "p", "left").select(
         "p", "control_q", "test_q", (F.col("test_q") - F.col("control_q")).alias("diff"),
