@@ -125,11 +125,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     vector_blocks = -(-n_vectors // VECTOR_BLOCK)
     query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    blocks = [(F.pmod(F.xxhash64("vec_id"), F.lit(n))) for n in (vector_blocks, query_blocks)]
+    blocks = [F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int") for n in (vector_blocks, query_blocks)]
     stored_vectors = vectors.select(blocks[0].alias("block"), "vec_id", "embedding").withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    asked = queries.select(blocks[1].cast("int").alias("part"), "vec_id", "embedding").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(vector_blocks - 1))).cast("long"))
+    asked = queries.select(blocks[1].alias("part"), "vec_id", "embedding").withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.lit(vector_blocks - 1))))
     schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
     def search(block: pa.Table, part: pa.Table) -> pa.Table:
