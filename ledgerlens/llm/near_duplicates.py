@@ -27,24 +27,25 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: Sets at the limit agree in no band once in four million pairs.
 BANDS, BAND_REGISTERS = 40, 4
-REGISTERS = BANDS * BAND_REGISTERS
+#: All registers serve to estimate similarity; the first of them make up the bands.
+REGISTERS = 480
 #: Spacing of register values, rate of the hashes, and largest value.
 BASE, RATE, LARGEST = 1.001, 20.0, 65_535
-#: Five standard deviations of the similarity that the registers estimate.
-MARGIN = 0.17
+#: Four and a half standard deviations of the similarity that the registers estimate.
+MARGIN = 0.09
+#: Three and a half of them, for pairs that two rounds of comparisons have left apart.
+LAST_MARGIN = 0.07
 #: Rows of one bucket that a task compares; larger buckets are split by further bands.
 BUCKET_ROWS = 2000
-_SALTS = np.array([xxh3_64_intdigest(b"register %d" % i) for i in range(2 * REGISTERS)], np.uint64).astype(np.uint32)
-_XOR, _TIMES = _SALTS[:REGISTERS], _SALTS[REGISTERS:] | np.uint32(1)
+_FACTORS = np.array([xxh3_64_intdigest(b"register %d" % i) | 1 for i in range(REGISTERS)], np.uint64).astype(np.uint32)
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
     """Registers of a set of 64-bit hashes; that of a union is the larger of the two."""
     short = shingles.astype(np.uint32)
     lowest = np.full(REGISTERS, 0xFFFFFFFF, np.uint32)
-    for start in range(0, len(short), 1024):
-        hashed = (short[start:start + 1024, None] ^ _XOR) * _TIMES
-        np.minimum(lowest, hashed.min(axis=0), out=lowest)
+    for start in range(0, len(short), 256):
+        np.minimum(lowest, (short[start:start + 256, None] * _FACTORS).min(axis=0), out=lowest)
     exponential = -np.log1p(-(lowest + 0.5) / 2.0 ** 32) / RATE
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, LARGEST).astype(np.uint16)
 
@@ -124,6 +125,26 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .mapInArrow(compare, "a long, b long"))
 
 
+def _labelled(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """key, doc_id and component of the rows of buckets that span several components."""
+    rows = (buckets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    spread = (rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low != high").select("key"))
+    return rows.join(spread, "key")
+
+
+def _pairs_with_one(rows: DataFrame) -> DataFrame:
+    """Pairs of each document with one of its bucket, chosen by hash, if that belongs to
+    another component. A document shares many buckets with its near duplicates and so
+    meets many of them, which joins most of a large group without comparing all its pairs."""
+    chosen = (rows.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "doc_id").alias("order"),
+                                                     F.col("doc_id").alias("b"), F.col("component").alias("other")))
+                                      .alias("chosen")).select("key", "chosen.b", "chosen.other"))
+    return (rows.join(chosen, "key").where("component != other")
+            .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct())
+
+
 def _open_pairs(buckets: DataFrame, bands: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
     """Likely pairs within buckets (key, head, doc_id) that still span several components.
     The head has been compared with its whole bucket already. Buckets that are too large
@@ -135,14 +156,18 @@ def _open_pairs(buckets: DataFrame, bands: DataFrame, sets: DataFrame, component
     def compare(bucket: pa.Table) -> pa.Table:
         ids, component = bucket["doc_id"].to_numpy(), bucket["component"].to_numpy()
         registers, sizes = _registers(bucket["registers"]), bucket["n_shingles"].to_numpy()
+        bands = registers[:, :BANDS * BAND_REGISTERS].reshape(-1, BANDS, BAND_REGISTERS)
+        # a pair is reported only in the bucket of the first band that it agrees in
+        own = int((bands == bands[0]).all(axis=(0, 2)).argmax())
         found = [pa.table({"a": ids[:0], "b": ids[:0]})]
         for row in range(len(ids) - 1):
             others = row + 1 + np.flatnonzero(component[row + 1:] != component[row])
-            others = others[(registers[others] == registers[row]).mean(axis=1) >= PERCENT / 100 - MARGIN - 0.05]
+            others = others[(registers[others] == registers[row]).mean(axis=1) >= PERCENT / 100 - LAST_MARGIN - 0.02]
             if len(others):
                 similar = joint_similarity(np.broadcast_to(registers[row], (len(others), REGISTERS)),
                                            registers[others], np.full(len(others), sizes[row]), sizes[others])
-                others = others[similar >= PERCENT / 100 - MARGIN]
+                others = others[similar >= PERCENT / 100 - LAST_MARGIN]
+                others = others[~(bands[others, :own] == bands[row, :own]).all(axis=2).any(axis=1)]
                 found.append(pa.table({"a": np.full(len(others), ids[row]), "b": ids[others]}))
         return pa.concat_tables(found)
 
@@ -157,7 +182,7 @@ def _open_pairs(buckets: DataFrame, bands: DataFrame, sets: DataFrame, component
         pairs = part if pairs is None else pairs.unionByName(part)
         large = rows.where("large")
         if large.isEmpty():
-            return pairs.distinct()
+            return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
         labelled = (large.join(bands.withColumnRenamed("key", "other"), "doc_id").where("key != other")
                     .select(F.xxhash64("key", "other").alias("key"), "doc_id", "component"))
 
@@ -191,9 +216,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     first = buckets.where("doc_id != head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()
     links = stored(_confirmed(stored(_likely(first, sets), "likely"), texts), "confirmed")
     components = connected_components(links)
+    joined = F.col("node").alias("a"), F.col("component").alias("b")
+    met = stored(_likely(_pairs_with_one(_labelled(buckets, components)), sets), "likely")
+    components = connected_components(components.select(*joined).unionByName(_confirmed(met, texts)))
     more = stored(_open_pairs(buckets, bands, sets, components), "likely")
-    components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-                                      .unionByName(_confirmed(more, texts)))
+    components = connected_components(components.select(*joined).unionByName(_confirmed(more, texts)))
 
     moved = stored(sets.select("fingerprint", "copies", "doc_id")
                    .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
