@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -22,36 +23,34 @@ END_TOKEN = 1
 ATTENTION = 1 / 4096
 #: Tokens that a task gathers before it packs them; bounds its memory.
 WINDOW_TOKENS = 2_000_000
-_KNOWN_WORDS = 200_000
+_KNOWN_WORDS = 500_000
+_WORD_END = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
 _COLUMNS = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
             "offset long")
 
 
-class WordEncoder:
-    """Encodes texts word by word and remembers the words' ids.
+class WordEncoder(dict):
+    """Encodes texts word by word and remembers a bounded number of words' ids.
 
-    Valid for tokenizers that drop white space and never join across it, which makes
-    a text's ids the ids of its words, one after the other."""
+    Valid for tokenizers that ignore case and white space, never join across white
+    space, and part letters from punctuation: a text's ids are then the ids of its
+    words, one after the other, with a full stop or comma at a word's end on its own."""
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
-        words = text.split()
-        new = [word for word in set(words) if word not in self.known]
-        if new:
-            if len(self.known) + len(new) > _KNOWN_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            for at in range(0, len(new), 4096):
-                part = new[at:at + 4096]
-                for word, found in zip(part, self.tokenizer.encode_batch(
-                        [word.decode("utf-8") for word in part], add_special_tokens=False)):
-                    self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join([self.known[word] for word in words])
+        return b"".join(map(self.__getitem__, _WORD_END.sub(rb" \1", text.lower()).split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = np.array(self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids, "<u4").tobytes()
+        if len(self) >= _KNOWN_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int, int]]:
