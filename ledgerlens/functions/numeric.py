@@ -27,11 +27,6 @@ def round_decimal(col: Column, digits: int) -> Column:
     return F.round(col.cast("decimal(38,18)") if digits > 0 else col, digits).cast(f"decimal(38,{digits})")
 
 
-def round_half_up(col: Column, digits: int) -> Column:
-    """Round a double half away from zero, judged on its shortest decimal form."""
-    return F.round(col, digits)
-
-
 def safe_div(num: Column, den: Column) -> Column:
     """num / den as a double, NULL when den is 0 or NULL."""
     return F.try_divide(num.cast("double"), den.cast("double"))
@@ -44,9 +39,8 @@ def exact_ratio(num: Column, den: Column, digits: int, scale: int = 100) -> Colu
     NULL when either count is NULL or den is 0."""
     unit = scale * 10 ** digits
     num_l, den_l = num.cast("long"), den.cast("long")
-    scaled = F.when(den_l > 0, (F.lit(2 * unit) * num_l + den_l).cast("decimal(38,0)")
-                    / (F.lit(2) * den_l).cast("decimal(38,0)"))
-    whole = F.floor(scaled).cast("decimal(38,0)")
+    whole = F.when(den_l > 0, F.call_function("div", F.lit(2 * unit) * num_l + den_l, F.lit(2) * den_l))
+    whole = whole.cast("decimal(38,0)")
     return (whole / F.lit(10 ** digits)).cast(f"decimal(38,{digits})")
 
 

@@ -159,7 +159,11 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
     values = df.select(v.alias("v")).where(F.col("v").isNotNull())
     rng = scalar_row(values, lo=F.min("v"), hi=F.max("v"))
     width = (rng["hi"] - rng["lo"]) / F.lit(bins)
-    bin_of = F.when(width > 0, F.least(F.floor((F.col("v") - rng["lo"]) / width), F.lit(bins - 1))).otherwise(0)
+    # the quotient can fall on the wrong side of an edge; the edges as reported decide
+    near = F.floor(F.try_divide(F.col("v") - rng["lo"], width))
+    bin_of = F.when(width > 0, F.greatest(F.lit(0), F.least(F.lit(bins - 1), near + F.when(
+        F.col("v") < rng["lo"] + near * width, -1).when(F.col("v") >= rng["lo"] + (near + 1) * width, 1)
+        .otherwise(0)))).otherwise(0)
     counts = values.groupBy(bin_of.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
     spine = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (spine.join(counts, "bin", "left")

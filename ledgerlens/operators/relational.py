@@ -24,13 +24,3 @@ def literal_rows(df: DataFrame, rows: Sequence[dict], keep: Sequence[str] = ())
     short, fixed list (funnel steps, arms, statistics) without a join."""
     structs = [F.struct(*[F.lit(v).alias(k) for k, v in r.items()]) for r in rows]
     return df.select(*keep, F.inline(F.array(*structs)))
-
-
-def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
-    """The first k rows by an explicit total order (a top-k report)."""
-    return df.orderBy(*order).limit(k)
-
-
-def dedup_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Distinct rows over `cols` (all columns by default); NULLs equal each other."""
-    return df.select(*(cols or df.columns)).distinct()

@@ -83,7 +83,7 @@ def weekly_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
 def segment_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per source and device of each user's first event (earliest time; ties
     to the smallest source, then device): users, ordering users, orders,
-    revenue and commission. Orders are distinct order ids; money is summed
+    revenue and commission (revenue times its rate). Orders are distinct order ids; money is summed
     over distinct order rows, so a row logged twice counts once."""
     ev = _events(spark, base_dir).where(F.col("user_id").isNotNull())
     first = ev.groupBy("user_id").agg(F.min(F.struct("datetime", "source", "device_type")).alias("_f")) \
@@ -91,7 +91,7 @@ def segment_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     orders = ev.where(F.col("event") == "order").select("user_id", "order_id", "revenue", "commission").distinct()
     per_user = orders.groupBy("user_id").agg(
         F.count_distinct("order_id").alias("orders"), F.sum("revenue").alias("revenue"),
-        F.sum("commission").alias("commission"))
+        F.sum(F.col("revenue") * F.col("commission")).alias("commission"))
     users = first.join(per_user, "user_id", "left")
     return users.groupBy("source", "device_type").agg(
         F.count(F.lit(1)).cast("long").alias("users"),

@@ -81,7 +81,7 @@ def _town_listings(spark, base_dir) -> DataFrame:
     ads = read_table(spark, base_dir, "flat_ads").where(
         (F.col("first_day_exposition") >= F.lit(f"{YEARS[0]}-01-01").cast("date")) &
         (F.col("first_day_exposition") < F.lit(f"{YEARS[1] + 1}-01-01").cast("date")))
-    return flats.join(ads, "id").withColumn("price_m2", F.col("last_price") / F.col("total_area"))
+    return flats.join(ads, "id").withColumn("price_m2", F.try_divide("last_price", "total_area"))
 
 
 def _median(col: str) -> F.Column:
@@ -158,7 +158,7 @@ def locality_ranking(spark: SparkSession, base_dir: str, k: int = 15) -> DataFra
     places = read_table(spark, base_dir, "localities")
     rows = flats.join(ads, "id").join(places, "city_id", "left")
     rows = rows.where(F.col("city").isNotNull() & ~F.col("city").ilike(f"{CORE_CITY_PREFIX}%"))
-    rows = rows.withColumns({"price_m2": F.col("last_price") / F.col("total_area"),
+    rows = rows.withColumns({"price_m2": F.try_divide("last_price", "total_area"),
                              "balcony0": F.coalesce(F.col("balcony"), F.lit(0.0))})
     per = rows.groupBy("city").agg(
         F.count(F.lit(1)).cast("long").alias("listings"),

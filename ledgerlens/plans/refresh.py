@@ -178,7 +178,7 @@ def delivery_events_ingest(spark: SparkSession, base_dir: str, out_dir: str | No
     raw.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{folder}/quarantine")
     clean = raw.where(F.col("reason").isNull()).drop("reason").distinct()
     clean.write.mode("errorifexists").partitionBy("log_date").parquet(f"{folder}/clean")
-    kept = spark.read.parquet(f"{folder}/clean").groupBy("log_date").agg(F.count(F.lit(1)).alias("kept_rows"))
+    kept = spark.read.schema(clean.schema).parquet(f"{folder}/clean").groupBy("log_date").agg(F.count(F.lit(1)).alias("kept_rows"))
     read = raw.groupBy("log_date").agg(F.count(F.lit(1)).alias("rows_read"),
                                        F.count_if(F.col("reason").isNotNull()).alias("invalid_rows"))
     out = read.join(kept, read["log_date"].eqNullSafe(kept["log_date"]), "left").select(

@@ -5,7 +5,8 @@ files, and lets the Parquet reader prune columns and push filters."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L, _I, _D, _S = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType()
@@ -76,23 +77,27 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              timestamp_format: str | None = None) -> DataFrame:
     """Read a headed CSV file or folder.
 
-    With a schema, columns are typed as declared (timestamp columns parsed
-    with `timestamp_format` when given); without one, types are inferred, which
-    costs an extra pass and is meant for exploration only. The listed tokens
-    read as NULL, as a notebook user would expect."""
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    if timestamp_format:
-        reader = reader.option("timestampNTZFormat", timestamp_format)
+    The listed tokens are NULL in every column, before any type is applied. With a
+    schema, columns are typed as declared, timestamps parsed with `timestamp_format`
+    when given, and values that do not fit are NULL. Without one, each column gets the
+    first of long, double and timestamp that fits all its values, or stays text; that
+    costs one more pass."""
+    text = spark.read.option("header", True).csv(path)
+    text = text.select(*[F.when(~F.trim(F.col(f"`{c}`")).isin(*null_values), F.col(f"`{c}`")).alias(c)
+                         for c in text.columns])
+
+    def typed(name: str, kind: str) -> Column:
+        column = F.col(f"`{name}`")
+        if timestamp_format and kind.startswith("timestamp"):
+            return F.try_to_timestamp(column, F.lit(timestamp_format)).cast(kind)
+        return column.try_cast(kind)
+
     if schema is not None:
-        reader = reader.schema(schema)
+        kinds = {field.name: field.dataType.simpleString() for field in schema.fields}
     else:
-        reader = reader.option("inferSchema", True)
-    df = reader.csv(path)
-    from pyspark.sql import functions as F
-    tokens = [t for t in null_values if t != ""]
-    if tokens:
-        df = df.select(*[
-            F.when(F.col(f.name).isin(*tokens), F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, T.StringType) else F.col(f.name)
-            for f in df.schema.fields])
-    return df
+        candidates = ("bigint", "double", "timestamp_ntz")
+        fits = text.agg(*[(F.count(typed(c, kind)) == F.count(F.col(f"`{c}`"))).alias(f"{i} {kind}")
+                          for i, c in enumerate(text.columns) for kind in candidates]).first()
+        kinds = {c: next((kind for kind in candidates if fits[f"{i} {kind}"]), "string")
+                 for i, c in enumerate(text.columns)}
+    return text.select(*[typed(name, kind).alias(name) for name, kind in kinds.items()])

@@ -62,7 +62,7 @@ def run_incremental(spark: SparkSession, source: str, schema: T.StructType, name
         rows = prepare(batch).withColumn("batch_id", F.lit(batch_id))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(date_col, "batch_id").parquet(store_path))
-        stored = rows.sparkSession.read.parquet(store_path).drop("batch_id")
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(store_path).drop("batch_id")
         touched = prepare(batch).select(date_col).distinct()
         report = recompute(stored, touched)
         (report.select(*result_columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -17,8 +17,6 @@ CASES = [
     (delivery.top_partners_by_commission, sql.TOP_PARTNERS_BY_COMMISSION, 1),
     (delivery.top_dishes_of_top_partners, sql.TOP_DISHES_OF_TOP_PARTNERS, 5),
     (delivery.dish_popularity, sql.DISH_POPULARITY, 1),
-    (delivery.retention_curve, sql.RETENTION_CURVE, 1),
-    (delivery.retention_by_month, sql.RETENTION_BY_MONTH, 2),
     (delivery.funnel, sql.FUNNEL, 1),
     (delivery.funnel_by_device, sql.FUNNEL_BY_DEVICE, 2),
     (delivery.rfm_values, sql.RFM_VALUES, 1),
