@@ -25,7 +25,8 @@ FIT_ROWS = 10_000
 FEATURES = 1 << 18
 #: Features seen in fewer of the labelled documents get no weight.
 MIN_DOCUMENTS = 5
-PENALTY = 2e-4
+#: Weight of the penalty, over the root of the number of labelled documents.
+PENALTY = 0.02
 STEPS = 200
 _KNOWN_WORDS = 200_000
 _PARTS = re.compile(r"[^\W_]+|[\W_]+")
@@ -90,7 +91,7 @@ def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, penalty: float = PEN
     weights, squares = np.zeros(len(used)), np.full(len(used), 1e-8)
     share = (np.bincount(grades, minlength=GRADES) + 1).cumsum()[:-1] / (n + GRADES)
     thresholds, theta_squares = np.log(share / (1 - share)), np.full(GRADES - 1, 1e-8)
-    rate = 0.3
+    rate, penalty = 0.3, penalty / max(n, 1) ** 0.5
     for _ in range(steps):
         score = np.bincount(row, weights[column], minlength=n)
         below = _sigmoid(np.append(thresholds, np.inf)[grades] - score)

@@ -216,9 +216,9 @@ def test_quality_separates_held_out_documents(spark, no_documents):
     rng = random.Random(2)
     rows, labels = [], []
     for i in range(3000):
-        words, toxic, poor = _words(rng, 80, 4000), i % 6 == 0, i % 6 == 1
+        words, toxic, poor = _words(rng, 20, 4000), i % 6 == 0, i % 6 == 1
         if toxic:
-            words[rng.randrange(80)] = "nasty"
+            words[rng.randrange(20)] = "nasty"
         rows.append((i, " ".join(w + "%%%" if poor else w for w in words)))
         labels.append((i, int(not poor), int(toxic)))
     table = spark.createDataFrame(rows, "doc_id long, text string")
