@@ -30,7 +30,7 @@ OTHER, END = 0, 1
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Tokens that a task gathers before it sorts them into buckets, and tokens of a bucket.
-BLOCK_TOKENS, BUCKET_TOKENS = 1_000_000, 8_000_000
+BLOCK_TOKENS, BUCKET_TOKENS = 300_000, 4_000_000
 #: Pairs with a larger share of all tokens (at most as many as its inverse) are known to
 #: every task, and their occurrences are spread over all buckets.
 FREQUENT_SHARE = 1 / 2000
