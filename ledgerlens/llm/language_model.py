@@ -17,6 +17,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +37,9 @@ BLOCK_TOKENS, BUCKET_TOKENS = 300_000, 4_000_000
 FREQUENT_SHARE = 1 / 2000
 _KNOWN_WORDS = 200_000
 _PACKED = pa.schema([("bucket", pa.int32()), ("kind", pa.string()), ("docs", pa.binary()), ("lengths", pa.binary()),
-                     ("keys", pa.binary()), ("counts", pa.binary())])
-_PACKED_COLUMNS = "bucket int, kind string, docs binary, lengths binary, keys binary, counts binary"
+                     ("keys", pa.binary()), ("counts", pa.binary()), ("block", pa.int64())])
+_PACKED_COLUMNS = "bucket int, kind string, docs binary, lengths binary, keys binary, counts binary, block long"
+_SUMS = pa.schema([("block", pa.int64()), ("docs", pa.binary()), ("sums", pa.binary())])
 
 
 def discounts(types: np.ndarray) -> np.ndarray:
@@ -122,15 +124,15 @@ def _pair_bucket(pairs: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _pack(kind: str, bucket: np.ndarray, buckets: int, keys: np.ndarray, counts: np.ndarray | None = None,
-          owner: np.ndarray | None = None, docs: np.ndarray | None = None) -> pa.RecordBatch:
+          owner: np.ndarray | None = None, docs: np.ndarray | None = None, block: int | None = None) -> pa.RecordBatch:
     """One row per bucket with its keys, and either their counts or the documents that
-    they stand in, as ids and numbers of keys."""
+    they stand in, as ids and numbers of keys, and the number of their block."""
     order = np.argsort(bucket, kind="stable")
     edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
     rows = []
     for number in np.flatnonzero(np.diff(edges)).tolist():
         own = order[edges[number]:edges[number + 1]]
-        row = {"bucket": number, "kind": kind, "keys": keys[own].tobytes()}
+        row = {"bucket": number, "kind": kind, "keys": keys[own].tobytes(), "block": block}
         if counts is not None:
             row["counts"] = counts[own].tobytes()
         if owner is not None:
@@ -272,13 +274,14 @@ def score_texts(documents: DataFrame, counts: DataFrame, pairs: DataFrame, model
     words, buckets = model.words, model.buckets
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs, lengths, found, others in _blocks(batches, words.ids):
+        first_block = TaskContext.get().partitionId() << 32
+        for block, (docs, lengths, found, others) in enumerate(_blocks(batches, words.ids), first_block):
             owner = np.repeat(np.arange(len(docs)), lengths)
             spread = _lookup(found, model.frequent) > 0
             bucket = np.where(spread, owner % buckets, _pair_bucket(found, buckets))
-            yield _pack("texts", bucket, buckets, found, owner=owner, docs=docs)
+            yield _pack("texts", bucket, buckets, found, owner=owner, docs=docs, block=block)
             other = owner[(found & np.uint32(0xFFFF)) == OTHER]
-            yield _pack("words", others % np.uint64(buckets), buckets, others, owner=other, docs=docs)
+            yield _pack("words", others % np.uint64(buckets), buckets, others, owner=other, docs=docs, block=block)
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -293,8 +296,8 @@ def score_texts(documents: DataFrame, counts: DataFrame, pairs: DataFrame, model
         parts = []
         for kind, table in tables.items():
             known = table()
-            for row in rows.filter(pa.compute.equal(rows["kind"], kind)).select(["docs", "lengths", "keys"]).to_batches(
-                    max_chunksize=1):
+            for row in rows.filter(pa.compute.equal(rows["kind"], kind)).select(
+                    ["docs", "lengths", "keys", "block"]).to_batches(max_chunksize=1):
                 docs, lengths, keys = (np.frombuffer(column[0].as_py(), dtype) for column, dtype in
                                        zip(row.columns, (np.int64, np.uint32, np.uint32 if kind == "texts" else np.uint64)))
                 if kind == "texts":
@@ -307,16 +310,22 @@ def score_texts(documents: DataFrame, counts: DataFrame, pairs: DataFrame, model
                     score = np.log10(words.probability(count) / words.other)
                     token = np.zeros(len(keys))
                 starts = np.concatenate([[0], lengths.cumsum()[:-1]]).astype(np.int64)
-                parts.append((docs, *[np.add.reduceat(x, starts) for x in
-                                      (token, (count > 0).astype(np.float64), np.log10(count + 1), score)]))
-        columns = [np.concatenate(column) for column in zip(*parts)] if parts else [np.array([])] * 5
-        return pa.table([pa.array(columns[0].astype(np.int64)), *map(pa.array, columns[1:])],
+                sums = np.add.reduceat([token, count > 0, np.log10(count + 1), score], starts, axis=1)
+                parts.append({"block": row["block"][0].as_py(), "docs": docs.tobytes(), "sums": sums.tobytes()})
+        return pa.Table.from_pylist(parts, _SUMS)
+
+    def by_document(rows: pa.Table) -> pa.Table:
+        docs, at = np.unique(np.frombuffer(b"".join(rows["docs"].to_pylist()), np.int64), return_inverse=True)
+        sums = np.hstack([np.frombuffer(part, np.float64).reshape(4, -1) for part in rows["sums"].to_pylist()])
+        return pa.table([docs, *[np.bincount(at, values) for values in sums]],
                         names=["doc_id", "n_tokens", "n_known", "count_score", "score"])
 
     packed = (documents.select("doc_id", "text").mapInArrow(occurrences, _PACKED_COLUMNS)
               .unionByName(counts.select("word", "n").mapInArrow(rare_words, _PACKED_COLUMNS)).unionByName(pairs))
-    partial = packed.groupBy("bucket").applyInArrow(
-        evaluate, "doc_id long, n_tokens double, n_known double, count_score double, score double")
+    # a block's documents get their sums from all buckets together, then rows with one doc_id are added up
+    partial = (packed.groupBy("bucket").applyInArrow(evaluate, "block long, docs binary, sums binary")
+               .groupBy("block").applyInArrow(
+                   by_document, "doc_id long, n_tokens double, n_known double, count_score double, score double"))
     return partial.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in partial.columns[1:]])
 
 
