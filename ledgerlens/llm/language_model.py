@@ -4,13 +4,14 @@ Word pairs have Good-Turing discounted counts; the probability that the discount
 goes to the words not seen after a context, in proportion to their discounted word
 counts, with weights that make every distribution sum to one. Pairs are kept for the
 most frequent words and one class for all others; within the class a word has its own
-word probability. Counts and texts meet in buckets of packed arrays, so a text's tokens
-travel once and no task holds the whole model."""
+word probability. The counts lie in buckets of packed arrays. Each block of texts asks the
+buckets once for every different pair that it has and then scores its texts, so no task
+holds the whole model and what travels grows with the tokens."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -32,14 +33,10 @@ OTHER, END = 0, 1
 DISCOUNTED = 5
 #: Tokens that a task gathers before it sorts them into buckets, and tokens of a bucket.
 BLOCK_TOKENS, BUCKET_TOKENS = 300_000, 4_000_000
-#: Pairs with a larger share of all tokens (at most as many as its inverse) are known to
-#: every task, and their occurrences are spread over all buckets.
-FREQUENT_SHARE = 1 / 2000
 _KNOWN_WORDS = 200_000
 _PACKED = pa.schema([("bucket", pa.int32()), ("kind", pa.string()), ("docs", pa.binary()), ("lengths", pa.binary()),
                      ("keys", pa.binary()), ("counts", pa.binary()), ("block", pa.int64())])
 _PACKED_COLUMNS = "bucket int, kind string, docs binary, lengths binary, keys binary, counts binary, block long"
-_SUMS = pa.schema([("block", pa.int64()), ("docs", pa.binary()), ("sums", pa.binary())])
 
 
 def discounts(types: np.ndarray) -> np.ndarray:
@@ -88,7 +85,6 @@ class PairModel:
     factors: np.ndarray
     seen_scale: np.ndarray
     backoff: np.ndarray
-    frequent: tuple[np.ndarray, np.ndarray]
     buckets: int
 
 
@@ -124,21 +120,15 @@ def _pair_bucket(pairs: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _pack(kind: str, bucket: np.ndarray, buckets: int, keys: np.ndarray, counts: np.ndarray | None = None,
-          owner: np.ndarray | None = None, docs: np.ndarray | None = None, block: int | None = None) -> pa.RecordBatch:
-    """One row per bucket with its keys, and either their counts or the documents that
-    they stand in, as ids and numbers of keys, and the number of their block."""
+          block: int | None = None) -> pa.RecordBatch:
+    """One row per bucket with its keys, and either their counts or the block that asks for them."""
     order = np.argsort(bucket, kind="stable")
     edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
     rows = []
     for number in np.flatnonzero(np.diff(edges)).tolist():
         own = order[edges[number]:edges[number + 1]]
-        row = {"bucket": number, "kind": kind, "keys": keys[own].tobytes(), "block": block}
-        if counts is not None:
-            row["counts"] = counts[own].tobytes()
-        if owner is not None:
-            found, lengths = np.unique(owner[own], return_counts=True)
-            row |= {"docs": docs[found].tobytes(), "lengths": lengths.astype(np.uint32).tobytes()}
-        rows.append(row)
+        rows.append({"bucket": number, "kind": kind, "keys": keys[own].tobytes(), "block": block,
+                     "counts": None if counts is None else counts[own].tobytes()})
     return pa.RecordBatch.from_pylist(rows, _PACKED)
 
 
@@ -224,7 +214,6 @@ def count_pairs(training: DataFrame, words: WordModel, buckets: int) -> DataFram
 def fit_pairs(pairs: DataFrame, words: WordModel, buckets: int) -> PairModel:
     """Discounts and backoff weights from stored pair counts, summed by context."""
     lower = _class_probability(words)
-    frequent_count = max(words.tokens * FREQUENT_SHARE, 1)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,30 +223,23 @@ def fit_pairs(pairs: DataFrame, words: WordModel, buckets: int) -> PairModel:
                 groups, at = np.unique(group, return_inverse=True)
                 yield pa.record_batch(
                     [pa.array(groups), *[pa.array(np.bincount(at, x, len(groups))) for x in
-                                         (np.ones(len(keys)), counts.astype(np.float64), lower[keys & np.uint32(0xFFFF)])],
-                     pa.nulls(len(groups), pa.int64())], names=["part", "types", "tokens", "lower", "pair"])
-                often = counts > frequent_count
-                yield pa.record_batch(
-                    [pa.array(np.full(often.sum(), -1)), *[pa.array(counts[often].astype(np.float64))] * 3,
-                     pa.array(keys[often].astype(np.int64))], names=["part", "types", "tokens", "lower", "pair"])
-
-    found = (pairs.mapInArrow(sums, "part long, types double, tokens double, lower double, pair long")
-             .groupBy("part", "pair").agg(F.sum("types"), F.sum("tokens"), F.sum("lower")).toArrow())
-    part, pair, types, tokens, lower_sum = (column.to_numpy() for column in found.columns)
-    own = part >= 0
-    context, count = part[own] // 8, part[own] % 8
-    factors = discounts(np.bincount(count, types[own], DISCOUNTED + 3))
+                                         (np.ones(len(keys)), counts.astype(np.float64), lower[keys & np.uint32(0xFFFF)])]],
+                    names=["part", "types", "tokens", "lower"])
+
+    found = (pairs.mapInArrow(sums, "part long, types double, tokens double, lower double")
+             .groupBy("part").agg(F.sum("types"), F.sum("tokens"), F.sum("lower")).toArrow())
+    part, types, tokens, lower_sum = (column.to_numpy() for column in found.columns)
+    context, count = part // 8, part % 8
+    factors = discounts(np.bincount(count, types, DISCOUNTED + 3))
     size = len(words.counts)
-    total = np.bincount(context, tokens[own], size)
-    seen = np.bincount(context, tokens[own] * factors[_by_count(count)], size) / np.maximum(total, 1)
-    covered = np.bincount(context, lower_sum[own], size)
+    total = np.bincount(context, tokens, size)
+    seen = np.bincount(context, tokens * factors[_by_count(count)], size) / np.maximum(total, 1)
+    covered = np.bincount(context, lower_sum, size)
     free = np.maximum(1 - seen, 1 / (total + 1))
     free[1 - covered < 1e-9] = 0  # every word was seen after it
     scale = np.where(total > 0, (1 - free) / np.maximum(seen, 1e-300), 0)
     backoff = np.where(total > 0, free / np.maximum(1 - covered, 1e-9), 1)
-    order = np.argsort(pair[~own])
-    return PairModel(words, factors, scale / np.maximum(total, 1), backoff,
-                     (pair[~own][order].astype(np.uint32), tokens[~own][order]), buckets)
+    return PairModel(words, factors, scale / np.maximum(total, 1), backoff, buckets)
 
 
 def _score(model: PairModel, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -273,60 +255,56 @@ def score_texts(documents: DataFrame, counts: DataFrame, pairs: DataFrame, model
     one) and score (log10 probability of the text)."""
     words, buckets = model.words, model.buckets
 
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_block = TaskContext.get().partitionId() << 32
-        for block, (docs, lengths, found, others) in enumerate(_blocks(batches, words.ids), first_block):
-            owner = np.repeat(np.arange(len(docs)), lengths)
-            spread = _lookup(found, model.frequent) > 0
-            bucket = np.where(spread, owner % buckets, _pair_bucket(found, buckets))
-            yield _pack("texts", bucket, buckets, found, owner=owner, docs=docs, block=block)
-            other = owner[(found & np.uint32(0xFFFF)) == OTHER]
-            yield _pack("words", others % np.uint64(buckets), buckets, others, owner=other, docs=docs, block=block)
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for block, (docs, lengths, found, others) in enumerate(_blocks(batches, words.ids), first):
+            yield pa.RecordBatch.from_pylist(
+                [{"kind": "texts", "block": block, "docs": docs.tobytes(), "lengths": lengths.tobytes(),
+                  "keys": found.tobytes()}, {"kind": "others", "block": block, "keys": others.tobytes()}], _PACKED)
+            asked = np.unique(found)
+            yield _pack("pairs", _pair_bucket(asked, buckets), buckets, asked, block=block)
+            asked = np.unique(others)
+            yield _pack("words", asked % np.uint64(buckets), buckets, asked, block=block)
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rare = [(word, n) for word, n in zip(*(column.to_pylist() for column in batch.columns))
                     if word not in words.ids]
             keys = word_hashes([word for word, _ in rare])
-            yield _pack("counts", keys % np.uint64(buckets), buckets, keys, np.array([n for _, n in rare], np.uint64))
-
-    def evaluate(rows: pa.Table) -> pa.Table:
-        tables: dict[str, Callable] = {"texts": lambda: _read(rows, "pairs", np.uint32),
-                                       "words": lambda: _read(rows, "counts", np.uint64)}
-        parts = []
-        for kind, table in tables.items():
-            known = table()
-            for row in rows.filter(pa.compute.equal(rows["kind"], kind)).select(
-                    ["docs", "lengths", "keys", "block"]).to_batches(max_chunksize=1):
-                docs, lengths, keys = (np.frombuffer(column[0].as_py(), dtype) for column, dtype in
-                                       zip(row.columns, (np.int64, np.uint32, np.uint32 if kind == "texts" else np.uint64)))
-                if kind == "texts":
-                    found = np.maximum(_lookup(keys, known), _lookup(keys, model.frequent))
-                    score = _score(model, keys, found)
-                    count = words.counts[keys & np.uint32(0xFFFF)]
-                    token = np.ones(len(keys))
-                else:
-                    count = _lookup(keys, known)
-                    score = np.log10(words.probability(count) / words.other)
-                    token = np.zeros(len(keys))
-                starts = np.concatenate([[0], lengths.cumsum()[:-1]]).astype(np.int64)
-                sums = np.add.reduceat([token, count > 0, np.log10(count + 1), score], starts, axis=1)
-                parts.append({"block": row["block"][0].as_py(), "docs": docs.tobytes(), "sums": sums.tobytes()})
-        return pa.Table.from_pylist(parts, _SUMS)
-
-    def by_document(rows: pa.Table) -> pa.Table:
-        docs, at = np.unique(np.frombuffer(b"".join(rows["docs"].to_pylist()), np.int64), return_inverse=True)
-        sums = np.hstack([np.frombuffer(part, np.float64).reshape(4, -1) for part in rows["sums"].to_pylist()])
-        return pa.table([docs, *[np.bincount(at, values) for values in sums]],
-                        names=["doc_id", "n_tokens", "n_known", "count_score", "score"])
-
-    packed = (documents.select("doc_id", "text").mapInArrow(occurrences, _PACKED_COLUMNS)
-              .unionByName(counts.select("word", "n").mapInArrow(rare_words, _PACKED_COLUMNS)).unionByName(pairs))
-    # a block's documents get their sums from all buckets together, then rows with one doc_id are added up
-    partial = (packed.groupBy("bucket").applyInArrow(evaluate, "block long, docs binary, sums binary")
-               .groupBy("block").applyInArrow(
-                   by_document, "doc_id long, n_tokens double, n_known double, count_score double, score double"))
-    return partial.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in partial.columns[1:]])
+            yield _pack("words", keys % np.uint64(buckets), buckets, keys, np.array([n for _, n in rare], np.uint64))
+
+    def answer(rows: pa.Table) -> pa.Table:
+        known = rows.filter(pa.compute.is_null(rows["block"]))
+        tables = {"pairs": (np.uint32, _read(known, "pairs", np.uint32)),
+                  "words": (np.uint64, _read(known, "words", np.uint64))}
+        answers = []
+        for asked in rows.filter(pa.compute.is_valid(rows["block"])).select(["kind", "block", "keys"]).to_pylist():
+            key, table = tables[asked["kind"]]
+            found = _lookup(np.frombuffer(asked["keys"], key), table)
+            answers.append(asked | {"counts": found.astype(np.uint64).tobytes()})
+        return pa.Table.from_pylist(answers, _PACKED)
+
+    def score(rows: pa.Table) -> pa.Table:
+        texts, others = (rows.filter(pa.compute.equal(rows["kind"], kind)).to_pylist()[0] for kind in ("texts", "others"))
+        docs, lengths = (np.frombuffer(texts[column], np.int64) for column in ("docs", "lengths"))
+        found = np.frombuffer(texts["keys"], np.uint32)
+        scores = _score(model, found, _lookup(found, _read(rows, "pairs", np.uint32)))
+        counts = words.counts[found & np.uint32(0xFFFF)]
+        other = (found & np.uint32(0xFFFF)) == OTHER
+        counts[other] = _lookup(np.frombuffer(others["keys"], np.uint64), _read(rows, "words", np.uint64))
+        scores[other] += np.log10(words.probability(counts[other]) / words.other)
+        starts = np.concatenate([[0], lengths.cumsum()[:-1]])
+        return pa.table([docs, lengths.astype(np.float64), *np.add.reduceat(
+            [counts > 0, np.log10(counts + 1), scores], starts, axis=1)],
+            names=["doc_id", "n_tokens", "n_known", "count_score", "score"])
+
+    packed = stored(documents.select("doc_id", "text").mapInArrow(blocks, _PACKED_COLUMNS), "token-blocks")
+    answers = (packed.where("bucket is not null")
+               .unionByName(counts.select("word", "n").mapInArrow(rare_words, _PACKED_COLUMNS)).unionByName(pairs)
+               .groupBy("bucket").applyInArrow(answer, _PACKED_COLUMNS))
+    scored = packed.where("bucket is null").unionByName(answers).groupBy("block").applyInArrow(
+        score, "doc_id long, n_tokens double, n_known double, count_score double, score double")
+    return scored.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in scored.columns[1:]])
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
