@@ -259,8 +259,9 @@ def score_texts(documents: DataFrame, counts: DataFrame, pairs: DataFrame, model
         first = TaskContext.get().partitionId() << 32
         for block, (docs, lengths, found, others) in enumerate(_blocks(batches, words.ids), first):
             yield pa.RecordBatch.from_pylist(
-                [{"kind": "texts", "block": block, "docs": docs.tobytes(), "lengths": lengths.tobytes(),
-                  "keys": found.tobytes()}, {"kind": "others", "block": block, "keys": others.tobytes()}], _PACKED)
+                [{"bucket": block % buckets, "kind": "texts", "block": block, "docs": docs.tobytes(),
+                  "lengths": lengths.tobytes(), "keys": found.tobytes()},
+                 {"bucket": block % buckets, "kind": "others", "block": block, "keys": others.tobytes()}], _PACKED)
             asked = np.unique(found)
             yield _pack("pairs", _pair_bucket(asked, buckets), buckets, asked, block=block)
             asked = np.unique(others)
@@ -275,35 +276,44 @@ def score_texts(documents: DataFrame, counts: DataFrame, pairs: DataFrame, model
 
     def answer(rows: pa.Table) -> pa.Table:
         known = rows.filter(pa.compute.is_null(rows["block"]))
-        tables = {"pairs": (np.uint32, _read(known, "pairs", np.uint32)),
-                  "words": (np.uint64, _read(known, "words", np.uint64))}
+        tables = {"pairs": (np.uint32, np.float32, _read(known, "pairs", np.uint32)),
+                  "words": (np.uint64, np.float64, _read(known, "words", np.uint64))}
         answers = []
-        for asked in rows.filter(pa.compute.is_valid(rows["block"])).select(["kind", "block", "keys"]).to_pylist():
-            key, table = tables[asked["kind"]]
-            found = _lookup(np.frombuffer(asked["keys"], key), table)
-            answers.append(asked | {"counts": found.astype(np.uint64).tobytes()})
+        for row in rows.filter(pa.compute.is_valid(rows["block"])).to_pylist():
+            if row["kind"] in tables:  # the block's texts only pass through
+                key, count, table = tables[row["kind"]]
+                found = _lookup(np.frombuffer(row["keys"], key), table)
+                row |= {"keys": None, "counts": found.astype(count).tobytes()}
+            answers.append(row)
         return pa.Table.from_pylist(answers, _PACKED)
 
+    def answered(rows: pa.Table, kind: str, asked: np.ndarray, bucket: np.ndarray, count: type) -> np.ndarray:
+        """Counts of the keys that a block asked for, in the keys' order."""
+        rows = rows.filter(pa.compute.equal(rows["kind"], kind)).select(["bucket", "counts"]).sort_by("bucket")
+        counts = np.empty(len(asked))
+        counts[np.argsort(bucket, kind="stable")] = np.frombuffer(b"".join(rows["counts"].to_pylist()), count)
+        return counts
+
     def score(rows: pa.Table) -> pa.Table:
         texts, others = (rows.filter(pa.compute.equal(rows["kind"], kind)).to_pylist()[0] for kind in ("texts", "others"))
         docs, lengths = (np.frombuffer(texts[column], np.int64) for column in ("docs", "lengths"))
         found = np.frombuffer(texts["keys"], np.uint32)
-        scores = _score(model, found, _lookup(found, _read(rows, "pairs", np.uint32)))
+        asked, at = np.unique(found, return_inverse=True)
+        scores = _score(model, asked, answered(rows, "pairs", asked, _pair_bucket(asked, buckets), np.float32))[at]
         counts = words.counts[found & np.uint32(0xFFFF)]
         other = (found & np.uint32(0xFFFF)) == OTHER
-        counts[other] = _lookup(np.frombuffer(others["keys"], np.uint64), _read(rows, "words", np.uint64))
+        asked, at = np.unique(np.frombuffer(others["keys"], np.uint64), return_inverse=True)
+        counts[other] = answered(rows, "words", asked, asked % np.uint64(buckets), np.float64)[at]
         scores[other] += np.log10(words.probability(counts[other]) / words.other)
         starts = np.concatenate([[0], lengths.cumsum()[:-1]])
         return pa.table([docs, lengths.astype(np.float64), *np.add.reduceat(
             [counts > 0, np.log10(counts + 1), scores], starts, axis=1)],
             names=["doc_id", "n_tokens", "n_known", "count_score", "score"])
 
-    packed = stored(documents.select("doc_id", "text").mapInArrow(blocks, _PACKED_COLUMNS), "token-blocks")
-    answers = (packed.where("bucket is not null")
-               .unionByName(counts.select("word", "n").mapInArrow(rare_words, _PACKED_COLUMNS)).unionByName(pairs)
-               .groupBy("bucket").applyInArrow(answer, _PACKED_COLUMNS))
-    scored = packed.where("bucket is null").unionByName(answers).groupBy("block").applyInArrow(
-        score, "doc_id long, n_tokens double, n_known double, count_score double, score double")
+    packed = (documents.select("doc_id", "text").mapInArrow(blocks, _PACKED_COLUMNS)
+              .unionByName(counts.select("word", "n").mapInArrow(rare_words, _PACKED_COLUMNS)).unionByName(pairs))
+    scored = (packed.groupBy("bucket").applyInArrow(answer, _PACKED_COLUMNS).groupBy("block").applyInArrow(
+        score, "doc_id long, n_tokens double, n_known double, count_score double, score double"))
     return scored.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in scored.columns[1:]])
 
 
