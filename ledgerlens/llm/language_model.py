@@ -32,7 +32,7 @@ OTHER, END = 0, 1
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Tokens that a task gathers before it sorts them into buckets, and tokens of a bucket.
-BLOCK_TOKENS, BUCKET_TOKENS = 300_000, 4_000_000
+BLOCK_TOKENS, BUCKET_TOKENS = 700_000, 4_000_000
 _KNOWN_WORDS = 200_000
 _PACKED = pa.schema([("bucket", pa.int32()), ("kind", pa.string()), ("docs", pa.binary()), ("lengths", pa.binary()),
                      ("keys", pa.binary()), ("counts", pa.binary()), ("block", pa.int64())])
