@@ -35,7 +35,7 @@ BASE, RATE, LARGEST = 1.001, 20.0, 65_535
 MARGIN = 0.09
 #: Three and a half of them, for pairs that two rounds of comparisons have left apart.
 LAST_MARGIN = 0.07
-#: Rows of one bucket that a task compares; larger buckets are split by further bands.
+#: Rows of one bucket that a task compares; larger buckets are cut into blocks of about so many.
 BUCKET_ROWS = 2000
 _FACTORS = np.array([xxh3_64_intdigest(b"register %d" % i) | 1 for i in range(REGISTERS)], np.uint64).astype(np.uint32)
 
@@ -145,23 +145,49 @@ def _pairs_with_one(rows: DataFrame) -> DataFrame:
             .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct())
 
 
-def _open_pairs(buckets: DataFrame, bands: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+def _block_pairs(rows: DataFrame) -> DataFrame:
+    """The rows of large buckets (key, doc_id, component), once for each pair of blocks
+    (one, other) of their bucket that their own block is compared in; second is true for
+    rows of the other block. Components of more than a block's rows have blocks of their
+    own, which are not compared with each other; all others share blocks."""
+    alone = F.col("n") > BUCKET_ROWS
+    components = stored(rows.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+                        .select("key", "component", "n", F.when(alone, F.col("component")).otherwise(0).alias("owner"),
+                                alone.alias("alone")), "bucket-components")
+    blocks = stored(components.groupBy("key", "alone", "owner")
+                    .agg(F.ceil(F.sum("n") / BUCKET_ROWS).cast("long").alias("blocks")), "bucket-blocks")
+    each = blocks.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("part"),
+                         "alone", "owner").select("key", F.struct("alone", "owner", "part").alias("one"))
+    pairs = (each.join(each.withColumnRenamed("one", "other"), "key")
+             .where("one <= other and not (one.alone and other.alone and one.owner = other.owner)")
+             .withColumn("block", F.explode(F.array_distinct(F.array("one", "other")))))
+    placed = (rows.join(components.drop("n"), ["key", "component"]).join(blocks, ["key", "alone", "owner"])
+              .select("key", "doc_id", "component", F.struct(
+                  "alone", "owner", F.pmod(F.xxhash64("doc_id"), "blocks").alias("part")).alias("block")))
+    return placed.join(pairs, ["key", "block"]).select(
+        "key", "one", "other", "doc_id", "component", (F.col("block") != F.col("one")).alias("second"))
+
+
+def _open_pairs(buckets: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
     """Likely pairs within buckets (key, head, doc_id) that still span several components.
     The head has been compared with its whole bucket already. Buckets that are too large
-    for a task are split by each further band that their documents agree in."""
+    for a task are cut into blocks, and each block is compared with each."""
     labelled = (buckets.where("doc_id != head").select("key", "doc_id")
                 .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                 .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
 
     def compare(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.sort_by("second")
         ids, component = bucket["doc_id"].to_numpy(), bucket["component"].to_numpy()
         registers, sizes = _registers(bucket["registers"]), bucket["n_shingles"].to_numpy()
         bands = registers[:, :BANDS * BAND_REGISTERS].reshape(-1, BANDS, BAND_REGISTERS)
         # a pair is reported only in the bucket of the first band that it agrees in
         own = int((bands == bands[0]).all(axis=(0, 2)).argmax())
         found = [pa.table({"a": ids[:0], "b": ids[:0]})]
-        for row in range(len(ids) - 1):
-            others = row + 1 + np.flatnonzero(component[row + 1:] != component[row])
+        first = len(ids) - int(bucket["second"].to_numpy().sum())
+        for row in range(first):
+            start = first if first < len(ids) else row + 1
+            others = start + np.flatnonzero(component[start:] != component[row])
             others = others[(registers[others] == registers[row]).mean(axis=1) >= PERCENT / 100 - LAST_MARGIN - 0.02]
             if len(others):
                 similar = joint_similarity(np.broadcast_to(registers[row], (len(others), REGISTERS)),
@@ -171,20 +197,19 @@ def _open_pairs(buckets: DataFrame, bands: DataFrame, sets: DataFrame, component
                 found.append(pa.table({"a": np.full(len(others), ids[row]), "b": ids[others]}))
         return pa.concat_tables(found)
 
-    pairs = None
-    while True:
-        spread = (labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                              F.count(F.lit(1)).alias("n"))
-                  .where("low != high").select("key", (F.col("n") > BUCKET_ROWS).alias("large")))
-        rows = stored(labelled.join(spread, "key"), "open-buckets")
-        part = (rows.where("not large").join(sets.select("doc_id", "n_shingles", "registers"), "doc_id")
-                .groupBy("key").applyInArrow(compare, "a long, b long"))
-        pairs = part if pairs is None else pairs.unionByName(part)
-        large = rows.where("large")
-        if large.isEmpty():
-            return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        labelled = (large.join(bands.withColumnRenamed("key", "other"), "doc_id").where("key != other")
-                    .select(F.xxhash64("key", "other").alias("key"), "doc_id", "component"))
+    def compared(rows: DataFrame, *group: str) -> DataFrame:
+        return (rows.join(sets.select("doc_id", "n_shingles", "registers"), "doc_id")
+                .groupBy(*group).applyInArrow(compare, "a long, b long"))
+
+    spread = (labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                          F.count(F.lit(1)).alias("n"))
+              .where("low != high").select("key", (F.col("n") > BUCKET_ROWS).alias("large")))
+    rows = stored(labelled.join(spread, "key"), "open-buckets")
+    pairs = compared(rows.where("not large").withColumn("second", F.lit(False)), "key")
+    large = rows.where("large").drop("large")
+    if not large.isEmpty():
+        pairs = pairs.unionByName(compared(_block_pairs(large), "key", "one", "other"))
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -219,7 +244,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     joined = F.col("node").alias("a"), F.col("component").alias("b")
     met = stored(_likely(_pairs_with_one(_labelled(buckets, components)), sets), "likely")
     components = connected_components(components.select(*joined).unionByName(_confirmed(met, texts)))
-    more = stored(_open_pairs(buckets, bands, sets, components), "likely")
+    more = stored(_open_pairs(buckets, sets, components), "likely")
     components = connected_components(components.select(*joined).unionByName(_confirmed(more, texts)))
 
     moved = stored(sets.select("fingerprint", "copies", "doc_id")

@@ -63,7 +63,7 @@ def _shingles(text):
     return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)} if words else set()
 
 
-def test_near_duplicates_equal_all_pairs(documents, no_documents, texts):
+def _near_duplicates_by_all_pairs(texts):
     sets = [_shingles(t) for t in texts]
     root = list(range(len(sets)))
     for a in range(len(sets)):
@@ -71,11 +71,28 @@ def test_near_duplicates_equal_all_pairs(documents, no_documents, texts):
             if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((root[a], root[b]))
                 root = [low if r == high else r for r in root]
+    return {i: (len(s), root[i], root[i] == i) for i, s in enumerate(sets)}
+
+
+def test_near_duplicates_equal_all_pairs(documents, no_documents, texts):
     found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(documents).collect()}
-    assert found == {i: (len(s), root[i], root[i] == i) for i, s in enumerate(sets)}
+    assert found == _near_duplicates_by_all_pairs(texts)
     assert near_duplicates(no_documents).count() == 0
 
 
+def test_near_duplicates_in_buckets_larger_than_a_task_takes(spark, monkeypatch):
+    monkeypatch.setattr("ledgerlens.llm.near_duplicates.BUCKET_ROWS", 5)
+    rng = random.Random(7)
+    one, other = _words(rng, 300, 10_000), _words(rng, 300, 10_000)
+    # made-up pages on two templates: near copies with one page just too different, and pages of which few are alike
+    pages = [" ".join([*one, f"copy{i}"]) for i in range(20)] + [" ".join(one + _words(rng, 110, 10_000))]
+    pages += [" ".join(other + _words(rng, rng.randint(45, 75), 10_000)) for _ in range(40)]
+    rng.shuffle(pages)
+    expected = _near_duplicates_by_all_pairs(pages)
+    table = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(table).collect()} == expected
+
+
 def test_contamination_equals_a_scan(spark, documents, no_documents, texts):
     items = [("a", " ".join(texts[3].split()[2:18])), ("b", "one"), ("c", None), ("d", "ein, WORT"), ("b", "one"),
              ("e", "never seen " * 9)]
