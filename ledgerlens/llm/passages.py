@@ -87,8 +87,13 @@ def document_chunks(documents: DataFrame) -> DataFrame:
 
 def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per passage of a document (doc_id, text) that also stands in another one:
-    doc_id, start and n_bytes in the UTF-8 text, n_words, first_doc_id (the smallest id
-    of a document with the passage's chunks) and is_first, true where it should stay.
+    doc_id, start and n_bytes in the UTF-8 text, n_words, first_doc_id and is_first, true
+    where it should stay: each of its chunks stands there for the first time.
+
+    A passage that repeats earlier text has is_first false and at least `min_words` words;
+    its first_doc_id is the first document by which all its chunks have occurred. Where
+    `min_words` repeated words are first in some parts only, those parts have rows, however
+    short, and a shorter phrase between them that an earlier document has stays without row.
 
     Documents without repeated passages have no row; null and empty texts and rows
     without doc_id take no part; rows that share a doc_id are one document."""
@@ -96,14 +101,17 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     repeated = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
                 .where("first_doc_id != last").select("digest", "first_doc_id"))
     in_document = Window.partitionBy("doc_id").orderBy("ordinal")
+    alike = Window.partitionBy("doc_id", "is_first").orderBy("ordinal")
     return (chunks.join(repeated, "digest").drop("digest").distinct()
-            .withColumn("passage", F.col("ordinal") - F.row_number().over(in_document))
-            .groupBy("doc_id", "passage")
+            .withColumn("is_first", F.col("doc_id") == F.col("first_doc_id"))
+            .withColumn("run", F.col("ordinal") - F.row_number().over(in_document))
+            .withColumn("passage", F.col("ordinal") - F.row_number().over(alike))
+            .groupBy("doc_id", "run", "is_first", "passage")
             .agg(F.min("start").alias("start"), F.sum("n_bytes").alias("n_bytes"),
-                 F.sum("n_words").alias("n_words"), F.min("first_doc_id").alias("first_doc_id"))
-            .where(F.col("n_words") >= min_words)
-            .select("doc_id", "start", "n_bytes", "n_words", "first_doc_id",
-                    (F.col("doc_id") == F.col("first_doc_id")).alias("is_first")))
+                 F.sum("n_words").alias("n_words"), F.max("first_doc_id").alias("first_doc_id"))
+            .withColumn("run_words", F.sum("n_words").over(Window.partitionBy("doc_id", "run")))
+            .where(F.when(F.col("is_first"), F.col("run_words")).otherwise(F.col("n_words")) >= min_words)
+            .select("doc_id", "start", "n_bytes", "n_words", "first_doc_id", "is_first"))
 
 
 def corpus_passages(spark: SparkSession, base_dir: str) -> DataFrame:

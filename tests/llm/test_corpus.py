@@ -229,6 +229,20 @@ def test_passages_are_found_wherever_they_stand(documents, no_documents, texts):
     assert repeated_passages(no_documents).count() == 0
 
 
+def test_a_passage_stays_where_it_stands_first(spark):
+    rng = random.Random(11)
+    phrase, before, after = (" ".join(_words(rng, n, 10_000)) for n in (40, 80, 80))
+    passage = f"{before} {phrase} {after}"
+    rows = [(1, f"{' '.join(_words(rng, 50, 10_000))} {phrase}"), (2, passage), (3, passage)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    text = {i: t.encode() for i, t in rows}
+    kept = b"|".join(text[r.doc_id][r.start:r.start + r.n_bytes] for r in found if r.is_first)
+    removed = [r for r in found if not r.is_first]
+    assert {r.first_doc_id for r in removed if r.doc_id == 3} == {2}
+    assert sum(r.n_bytes for r in removed if r.doc_id == 3) == len(passage)
+    assert all(" ".join(part.split()[15:-15]).encode() in kept for part in (before, after))
+
+
 def test_quality_separates_held_out_documents(spark, no_documents):
     rng = random.Random(2)
     rows, labels = [], []
