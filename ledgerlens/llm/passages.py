@@ -1,4 +1,4 @@
-"""Repeated passages: content-defined chunks that occur in more than one document.
+"""Repeated passages: content-defined chunks that occur more than once in the corpus.
 
 A gear rolling hash over the last 16 bytes decides where a text is cut, so equal
 passages are cut alike wherever they stand, and an insertion moves only the cuts
@@ -86,7 +86,8 @@ def document_chunks(documents: DataFrame) -> DataFrame:
 
 
 def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """One row per passage of a document (doc_id, text) that also stands in another one:
+    """One row per passage of a document (doc_id, text) that also stands elsewhere, in
+    another document or in the same one:
     doc_id, start and n_bytes in the UTF-8 text, n_words, first_doc_id and is_first, true
     where it should stay: each of its chunks stands there for the first time.
 
@@ -98,12 +99,14 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     Documents without repeated passages have no row; null and empty texts and rows
     without doc_id take no part; rows that share a doc_id are one document."""
     chunks = stored(document_chunks(documents), "chunks")
-    repeated = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-                .where("first_doc_id != last").select("digest", "first_doc_id"))
+    repeated = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"),
+                                             F.min("start").alias("low"), F.max("start").alias("high"))
+                .where("first_doc_id != last or low != high").select("digest", "first_doc_id"))
     in_document = Window.partitionBy("doc_id").orderBy("ordinal")
     alike = Window.partitionBy("doc_id", "is_first").orderBy("ordinal")
-    return (chunks.join(repeated, "digest").drop("digest").distinct()
-            .withColumn("is_first", F.col("doc_id") == F.col("first_doc_id"))
+    earliest = F.min("start").over(Window.partitionBy("doc_id", "digest"))
+    return (chunks.join(repeated, "digest").distinct()
+            .withColumn("is_first", (F.col("doc_id") == F.col("first_doc_id")) & (F.col("start") == earliest))
             .withColumn("run", F.col("ordinal") - F.row_number().over(in_document))
             .withColumn("passage", F.col("ordinal") - F.row_number().over(alike))
             .groupBy("doc_id", "run", "is_first", "passage")
@@ -115,5 +118,5 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
 
 def corpus_passages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Passages that repeat across the documents of the corpus."""
+    """Passages that repeat within or across the documents of the corpus."""
     return repeated_passages(spark.read.parquet(table_path(base_dir, "documents")))

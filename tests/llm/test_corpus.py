@@ -243,6 +243,16 @@ def test_a_passage_stays_where_it_stands_first(spark):
     assert all(" ".join(part.split()[15:-15]).encode() in kept for part in (before, after))
 
 
+def test_a_passage_repeated_within_one_document_is_found(spark):
+    rng = random.Random(13)
+    passage, *others = (" ".join(_words(rng, 70, 10_000)) for _ in range(4))
+    text = f"{others[0]} {passage} {others[1]} {passage} {others[2]}"
+    found = repeated_passages(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    first, second = sorted(found, key=lambda r: r.start)
+    assert (first.is_first, second.is_first) == (True, False)
+    assert second.start - first.start == text.rindex(passage) - text.index(passage)
+
+
 def test_quality_separates_held_out_documents(spark, no_documents):
     rng = random.Random(2)
     rows, labels = [], []
