@@ -47,17 +47,17 @@ def outlines(words: list[bytes]) -> list[int]:
 
 
 def deletion_variants(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the line itself (deleted = -1) and of the line without each word. In a
-    run of equal words only the first is deleted; the others give the same variant."""
+    """Hashes of the line itself (deleted = -1) and of the line without each word. Equal
+    words side by side give the same variant at each of their positions, so that a line
+    with one of them replaced shares a position with this one."""
     hashes = word_hashes(words)
     powers = np.cumprod(np.full(len(words), 0x9E3779B97F4A7C15, np.uint64))
     kept = hashes * powers
     moved = hashes[1:] * powers[:-1]
     before = np.concatenate([[np.uint64(0)], kept.cumsum(dtype=np.uint64)])
     after = np.concatenate([moved[::-1].cumsum(dtype=np.uint64)[::-1], [np.uint64(0)]])
-    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-    sums = np.append(before[-1], (before[:-1] + after)[first])
-    return mixed(sums).view(np.int64), np.append(-1, first)
+    sums = np.append(before[-1], before[:-1] + after)
+    return mixed(sums).view(np.int64), np.arange(-1, len(words))
 
 
 def within_one_edit(a: list[str], b: list[str]) -> bool:

@@ -221,6 +221,12 @@ def test_lines_within_one_word_of_an_earlier_one_go(spark, no_documents):
     assert within_one_edit(["a"], ["a", "b"]) and not within_one_edit(["a", "b"], ["b", "a"])
 
 
+def test_lines_with_one_of_two_equal_words_replaced_go(spark):
+    rows = [(1, "very very good nice day"), (2, "very nice good nice day")]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.lines_removed for r in found.collect()} == {1: 0, 2: 1}
+
+
 def test_passages_are_found_wherever_they_stand(documents, no_documents, texts):
     found = {r.doc_id for r in repeated_passages(documents).collect()}
     shared = set(range(84, 89))
