@@ -19,7 +19,7 @@ from ledgerlens.llm.storage import broadcast_if_small, stored
 from ledgerlens.llm.text import mixed, text_bytes, word_hashes, words_of
 from ledgerlens.sources.tables import table_path
 
-#: Shorter lines, such as headings and table cells, may repeat.
+#: Shorter lines, such as headings and table cells, count as repeats only if all words are equal.
 MIN_WORDS = 5
 BLOCKS = 3
 _LINES = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("digest", pa.binary()),
@@ -69,15 +69,17 @@ def within_one_edit(a: list[str], b: list[str]) -> bool:
 
 
 def document_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """doc_id, line number, digest of its words, and outlines of lines with enough words."""
+    """doc_id, line number and digest of the words of every line that is not blank, and
+    outlines of lines with enough words."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
                 for number, line in enumerate(text.split(b"\n")):
                     words = words_of(line)
-                    if len(words) >= min_words:
-                        rows.append((doc_id, number, xxh3_128_digest(b" ".join(words)), outlines(words)))
+                    if words:
+                        rows.append((doc_id, number, xxh3_128_digest(b" ".join(words)),
+                                     outlines(words) if len(words) >= min_words else []))
             yield pa.record_batch([pa.array(column, field.type) for column, field in
                                    zip(zip(*rows) if rows else [[]] * 4, _LINES)], schema=_LINES)
 
@@ -154,8 +156,8 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     corpus, by doc_id and then line number, exactly or within one edited word.
 
     Lines are compared by their words, without regard to the case of A-Z and to white
-    space; lines of fewer than `min_words` words never count as repeats. A line near an
-    earlier one is a repeat even if that one repeats a third. Rows without doc_id take
+    space; lines of fewer than `min_words` words are repeats only of equal ones, and blank
+    lines never are. A line near an earlier one is a repeat even if that one repeats a third. Rows without doc_id take
     no part, and rows that share a doc_id are one document."""
     documents = documents.where("doc_id is not null").select("doc_id", "text")
     lines = stored(document_lines(documents, min_words), "lines")

@@ -212,11 +212,12 @@ def test_token_counts_equal_the_tokenizer(documents):
 def test_lines_within_one_word_of_an_earlier_one_go(spark, no_documents):
     line = "the quick brown fox jumps over it"
     rows = [(1, f"first\n{line}\nshort one"), (2, f"{line.upper()}\nshort one"), (3, line.replace("fox", "cat")),
-            (4, line.replace("brown ", "")), (5, f"{line} again"), (6, "the quick red cat jumps over it all"), (7, None)]
+            (4, line.replace("brown ", "")), (5, f"{line} again"), (6, "the quick red cat jumps over it all"), (7, None),
+            (8, "short two\n\n全著作権所有\n"), (9, "全著作権所有\n\nnew")]
     found = {r.doc_id: (r.text, r.lines_removed) for r in drop_repeated_lines(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found == {1: (rows[0][1], 0), 2: ("short one", 1), 3: ("", 1), 4: ("", 1), 5: ("", 1), 6: (rows[5][1], 0),
-                     7: (None, 0)}
+    assert found == {1: (rows[0][1], 0), 2: ("", 2), 3: ("", 1), 4: ("", 1), 5: ("", 1), 6: (rows[5][1], 0),
+                     7: (None, 0), 8: (rows[7][1], 0), 9: ("\nnew", 1)}
     assert drop_repeated_lines(no_documents).count() == 0
     assert within_one_edit(["a"], ["a", "b"]) and not within_one_edit(["a", "b"], ["b", "a"])
 
