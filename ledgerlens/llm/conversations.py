@@ -92,23 +92,27 @@ def walk(rows: list[str], state: int, after: tuple, last: bool) -> tuple[list[tu
     return edits, state
 
 
-def _turn_faults(conversations: DataFrame) -> DataFrame:
-    """Distinct turns with their number of copies, their fault, and `at`, which grows in
-    the order of conversation, turn (null first), role and text."""
+def _turn_faults(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct turns with their number of copies, the last character of their text, and
+    `at`, which grows in the order of conversation, turn (null first), role and text;
+    and the same without the texts, but with each turn's fault."""
     space = F.lit(" ")
+    end = F.regexp_extract("text", rf"(?s)({_NON_SPACE})[\x20\x09-\x0D]*\z", 1)
     turns = stored(
         conversations.where("conv_id is not null")
         .select("conv_id", F.col("turn").isNotNull().alias("timed"), F.col("turn").cast("long"),
                 F.coalesce("role", space).alias("role"), F.coalesce("text", space).alias("text"))
         .groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("copies"))
         .repartitionByRange(*_KEYS).sortWithinPartitions(*_KEYS)
-        .withColumn("at", F.monotonically_increasing_id()), "turns")
+        .withColumns({"at": F.monotonically_increasing_id(), "end": end}), "turns")
     firsts = (turns.groupBy("conv_id", "role", F.md5("text")).agg(F.min("at").alias("at"))
               .select("at", F.lit(True).alias("first")))
-    end = F.regexp_extract("text", rf"(?s)({_NON_SPACE})[\x20\x09-\x0D]*\z", 1)
-    fault = (F.when(end == "", "b").when(F.col("first").isNull(), "d")
-             .when(~end.isin(".", "!", "?"), "t").otherwise("-"))
-    return stored(turns.join(firsts, "at", "left").withColumn("fault", fault).drop("first"), "turn-faults")
+    fault = (F.when(F.col("end") == "", "b").when(F.col("first").isNull(), "d")
+             .when(~F.col("end").isin(".", "!", "?"), "t").otherwise("-"))
+    faults = (turns.join(firsts, "at", "left")
+              .select("conv_id", "at", "timed", "turn", F.substring("role", 1, 1).alias("initial"), "copies",
+                      fault.alias("fault")))
+    return turns, stored(faults, "turn-faults")
 
 
 def _walked(stretches: DataFrame) -> DataFrame:
@@ -207,9 +211,10 @@ def _entered(walks: DataFrame) -> DataFrame:
 
 @dataclass
 class Repair:
-    """turns: distinct input turns with `at`, copies and fault. stretches: per
-    conversation and stretch the audit, its cost and the turns that stay."""
+    """turns: distinct input turns with `at`. faults: their copies and faults.
+    stretches: per conversation and stretch the audit, its cost and the turns that stay."""
     turns: DataFrame
+    faults: DataFrame
     stretches: DataFrame
 
 
@@ -225,13 +230,13 @@ def plan_repair(conversations: DataFrame, min_stretch: int = MIN_STRETCH) -> Rep
     Delete 2 (blank and duplicate rows must go), Insert an empty user or assistant turn
     5; a truncated row that stays adds 5. Of equally cheap edits those are taken whose
     initials come first in ASCII order."""
-    turns = _turn_faults(conversations)
-    longest = turns.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    turns, faults = _turn_faults(conversations)
+    longest = faults.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
     length = max(min_stretch, math.isqrt(longest))
-    initial = F.substring("role", 1, 1)
-    code = F.concat(F.when(initial.isin("s", "u", "a"), initial).otherwise("-"), "fault").alias("code")
+    initial = F.when(F.col("initial").isin("s", "u", "a"), F.col("initial")).otherwise("-")
+    code = F.concat(initial, "fault").alias("code")
     stretches = stored(
-        turns.groupBy("conv_id", F.floor(F.col("at") / length).alias("stretch"))
+        faults.groupBy("conv_id", F.floor(F.col("at") / length).alias("stretch"))
         .agg(F.sort_array(F.collect_list(F.struct("at", code, "copies"))).alias("rows")), "stretches")
     divided = stretches.groupBy("conv_id").count().where("count > 1").select("conv_id")
     final = F.array(*[F.lit(cost).cast("long") for cost in _FINAL])
@@ -240,7 +245,7 @@ def plan_repair(conversations: DataFrame, min_stretch: int = MIN_STRETCH) -> Rep
     parts = stretches.join(divided, "conv_id", "left_semi")
     walks = stored(_walked(parts.join(_checkpoints(parts), ["conv_id", "stretch"])
                            .withColumn("entries", F.array(*map(F.lit, range(4))))), "walks")
-    return Repair(turns, stored(whole.unionByName(_entered(walks)), "repairs"))
+    return Repair(turns, faults, stored(whole.unionByName(_entered(walks)), "repairs"))
 
 
 def repaired_turns(repair: Repair) -> DataFrame:
@@ -291,11 +296,11 @@ def repair_report(conversations: DataFrame, ids: DataFrame | None = None) -> Dat
     an empty audit and the digest of an empty text."""
     repair = plan_repair(conversations)
     fault, copies = F.col("fault"), F.col("copies")
-    faults = repair.turns.groupBy("conv_id").agg(
+    faults = repair.faults.groupBy("conv_id").agg(
         F.sum(F.when(fault == "b", copies).otherwise(0)).alias("blank"),
         F.sum(F.when(fault == "b", 0).when(fault == "d", copies).otherwise(copies - 1)).alias("duplicate"),
         F.count_if(fault == "t").alias("truncated"))
-    gaps = (repair.turns.where("timed").select("conv_id", "turn").distinct().groupBy("conv_id")
+    gaps = (repair.faults.where("timed").select("conv_id", "turn").distinct().groupBy("conv_id")
             .agg((F.max("turn") - F.min("turn") + 1 - F.count(F.lit(1))).alias("gaps")))
     # neighbours on both sides of a checkpoint are compared here
     edges = F.expr("size(filter(parts, (part, i) -> i > 0 and "
