@@ -17,6 +17,23 @@ def scalar_row(df: DataFrame, **exprs: Column) -> Column:
     return df.select(F.struct(*[e.alias(k) for k, e in exprs.items()]).alias("row")).scalar()
 
 
+def join_suffixed(left: DataFrame, right: DataFrame, on: dict[str, str], suffixes: tuple[str, str],
+                  how: str = "left") -> DataFrame:
+    """Join on left column = right column for each pair of `on`, keeping all columns.
+
+    Names that both sides use, whatever their case, get their side's suffix; a name
+    that still clashes then is an error. NULL keys match nothing."""
+    taken = [{name.lower() for name in side.columns} for side in (left, right)]
+    clashes = taken[0] & taken[1]
+    names = [{name: name + suffix if name.lower() in clashes else name for name in side.columns}
+             for side, suffix in zip((left, right), suffixes)]
+    result = [name.lower() for side in names for name in side.values()]
+    if len(set(result)) < len(result):
+        raise ValueError(f"columns clash even with the suffixes {suffixes}: {sorted(result)}")
+    left, right = (side.withColumnsRenamed(new) for side, new in zip((left, right), names))
+    return left.join(right, [left[names[0][a]] == right[names[1][b]] for a, b in on.items()], how)
+
+
 def literal_rows(df: DataFrame, rows: Sequence[dict], keep: Sequence[str] = ()) -> DataFrame:
     """Expand every row of `df` into the given literal rows (a fixed spine).
 

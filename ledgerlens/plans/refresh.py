@@ -2,10 +2,11 @@
 
 Each run of a job writes its tables into a new folder of its own,
 <root>/<job>/run=<UTC time>-<random>, where <root> is the output folder given
-or a subfolder of the cluster's shared checkpoint directory. Nothing earlier is
-replaced or removed. A run writes its manifest (table name and row count, read
-back from the written files) last, so a run folder without a manifest is an
-unfinished run that readers skip; `latest_run` finds the newest finished one.
+or a subfolder of the cluster's shared checkpoint directory. A run writes its
+manifest (table name and row count, read back from the written files) last, and
+then points the view of each table's name at its own files. So a view always
+shows one finished run, the newest, and replaces what it showed before; readers
+of files find the same run with `latest_run`. Old run folders are kept.
 The reports are deterministic, so a rerun after a stop gives the same tables
 as one uninterrupted run would.
 """
@@ -14,12 +15,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import app, delivery, funding, listings, trial
+from ledgerlens.plans import app, delivery, funding, listings, people, trial
 from ledgerlens.session import output_root
 from ledgerlens.sources import read_table
 
@@ -30,15 +31,23 @@ MANIFEST = "_manifest"
 
 
 def write_tables(spark: SparkSession, base_dir: str, reports: dict[str, Report], folder: str) -> DataFrame:
-    """Write each report to folder/<name> in order, then the manifest, and
-    return it as (table_name, row_count). The folder must be new."""
+    """Run the reports in order and store each result; see `store_tables`."""
+    return store_tables(spark, ((name, report(spark, base_dir)) for name, report in reports.items()), folder)
+
+
+def store_tables(spark: SparkSession, tables: Iterable[tuple[str, DataFrame]], folder: str) -> DataFrame:
+    """Write each table to folder/<name> in order, then the manifest, then show the
+    tables as views of their names. Returns the manifest (table_name, row_count).
+    The folder must be new."""
     counts = []
-    for name, report in reports.items():
+    for name, table in tables:
         path = f"{folder}/{name}"
-        report(spark, base_dir).write.mode("errorifexists").parquet(path)
+        table.write.mode("errorifexists").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
     manifest = spark.createDataFrame(counts, "table_name string, row_count long")
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{MANIFEST}")
+    for name, _ in counts:
+        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{folder}/{name}`")
     return manifest
 
 
@@ -46,7 +55,7 @@ def _run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def _folder(spark, out_dir, job):
+def run_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """A new run folder of the job."""
     return f"{output_root(spark, out_dir)}/{job}/run={_run_id()}"
 
@@ -71,7 +80,7 @@ def delivery_dashboard_refresh(spark: SparkSession, base_dir: str, out_dir: str
         "delivery_top_dishes_of_top_partners": delivery.top_dishes_of_top_partners,
         "delivery_retention_curve": delivery.retention_curve,
         "delivery_retention_by_month": delivery.retention_by_month,
-    }, _folder(spark, out_dir, "delivery_dashboard"))
+    }, run_folder(spark, out_dir, "delivery_dashboard"))
 
 
 def delivery_growth_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,12 +91,12 @@ def delivery_growth_report(spark: SparkSession, base_dir: str, out_dir: str | No
         "delivery_rfm_segments": delivery.rfm_segments,
         "delivery_partner_features": delivery.partner_features,
         "delivery_partner_clusters": delivery.partner_clusters,
-    }, _folder(spark, out_dir, "delivery_growth"))
+    }, run_folder(spark, out_dir, "delivery_growth"))
 
 
 def app_unit_economics_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Source checks first (kept as a report table), then the eleven unit-economics tables."""
-    folder = _folder(spark, out_dir, "app_unit_economics")
+    folder = run_folder(spark, out_dir, "app_unit_economics")
     write_tables(spark, base_dir, {"app_source_checks": app.source_checks}, f"{folder}/checks")
     return write_tables(spark, base_dir, {
         "app_user_profiles": app.user_profiles,
@@ -119,12 +128,12 @@ def trial_experiment_readout(spark: SparkSession, base_dir: str, out_dir: str |
         "trial_cumulative_arpu": trial.cumulative_arpu,
         "trial_cumulative_p_value": trial.cumulative_p_value,
         "trial_bootstrap_quantiles": trial.bootstrap_quantiles,
-    }, _folder(spark, out_dir, "trial_readout"))
+    }, run_folder(spark, out_dir, "trial_readout"))
 
 
 def funding_report_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the export, then the funding, acquisition and round reports."""
-    folder = _folder(spark, out_dir, "funding")
+    folder = run_folder(spark, out_dir, "funding")
     write_tables(spark, base_dir, {"funding_split_report": funding.split_report}, f"{folder}/checks")
     return write_tables(spark, base_dir, {
         "funding_companies": funding.companies,
@@ -140,13 +149,24 @@ def funding_report_refresh(spark: SparkSession, base_dir: str, out_dir: str | No
     }, folder)
 
 
+def people_report_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """People with their education, company headcounts and the education gap by company size."""
+    staff = read_table(spark, base_dir, "people").withColumnRenamed("id", "person_id")
+    education = read_table(spark, base_dir, "education")
+    return store_tables(spark, {
+        "people_with_education": people.people_with_education(staff, education),
+        "people_headcount_distribution": people.headcount_distribution(staff),
+        "people_education_gap_by_company_size": people.education_gap_by_company_size(staff, education),
+    }.items(), run_folder(spark, out_dir, "people"))
+
+
 def listing_market_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The three listing-market tables."""
     return write_tables(spark, base_dir, {
         "listings_time_on_market": listings.time_on_market,
         "listings_seasonality": listings.seasonality,
         "listings_locality_ranking": listings.locality_ranking,
-    }, _folder(spark, out_dir, "listing_market"))
+    }, run_folder(spark, out_dir, "listing_market"))
 
 
 # ---------------------------------------------------------------- ingest
@@ -173,7 +193,7 @@ def delivery_events_ingest(spark: SparkSession, base_dir: str, out_dir: str | No
     Each run writes both tables into a new run folder and its per-date report
     as the manifest, last; a rerun after a stop gives the same tables as one
     full run, without doubled rows."""
-    folder = _folder(spark, out_dir, "delivery_ingest")
+    folder = run_folder(spark, out_dir, "delivery_ingest")
     raw = read_table(spark, base_dir, "delivery_events").withColumn("reason", event_problems())
     raw.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{folder}/quarantine")
     clean = raw.where(F.col("reason").isNull()).drop("reason").distinct()

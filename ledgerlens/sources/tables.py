@@ -55,6 +55,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("participants", _I), ("is_first_round", _I), ("is_last_round", _I)),
     "acquisitions": _schema(("id", _L), ("acquiring_company_id", _L), ("acquired_company_id", _L),
                             ("term_code", _S), ("price_amount", _L), ("acquired_at", _DATE)),
+    # people and funds
+    "people": _schema(("id", _L), ("first_name", _S), ("last_name", _S), ("company_id", _L),
+                      ("network_username", _S)),
+    "education": _schema(("id", _L), ("person_id", _L), ("institution", _S), ("graduated_at", _DATE)),
+    "degrees": _schema(("id", _L), ("object_id", _S), ("degree_type", _S), ("subject", _S)),
+    "funds": _schema(("id", _L), ("name", _S), ("network_username", _S)),
     # generic order tables
     "customer": _schema(("c_custkey", _L), ("c_name", _S), ("c_nationkey", _I), ("c_acctbal", _D),
                         ("c_mktsegment", _S)),
@@ -75,15 +81,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              null_values: tuple[str, ...] = ("", "NA", "NaN", "nan", "null", "None"),
              timestamp_format: str | None = None) -> DataFrame:
-    """Read a headed CSV file or folder.
+    """Read a headed CSV file or folder whose types need not be known; `csv.read_records`
+    is the stricter intake.
 
     The listed tokens are NULL in every column, before any type is applied. With a
     schema, columns are typed as declared, timestamps parsed with `timestamp_format`
     when given, and values that do not fit are NULL. Without one, each column gets the
     first of long, double and timestamp that fits all its values, or stays text; that
     costs one more pass."""
-    text = spark.read.option("header", True).csv(path)
-    text = text.select(*[F.when(~F.trim(F.col(f"`{c}`")).isin(*null_values), F.col(f"`{c}`")).alias(c)
+    text = spark.read.options(header=True, multiLine=True, escape='"').csv(path)
+    text = text.select(*[F.when(~F.col(f"`{c}`").isin(*null_values), F.col(f"`{c}`")).alias(c)
                          for c in text.columns])
 
     def typed(name: str, kind: str) -> Column:
