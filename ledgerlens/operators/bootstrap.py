@@ -1,62 +1,49 @@
-"""Poisson bootstrap of quantile differences between two arms.
+"""Bootstrap of quantile differences between two arms, without resampling any row.
 
-Instead of drawing n of n units per resample, which needs a global row index
-per arm, every (replicate, unit) pair gets an independent Poisson(1) weight
-derived from a hash of (seed, replicate, arm, unit). Replicates become a
-grouping key, so all resamples run as one distributed aggregation, and the
-result is reproducible for a given seed whatever the partitioning. For large
-arms the weighted resample has the same limiting distribution as the classic
-one (Hanley and MacGibbon, 2006)."""
+Drawing n of n units with replacement only decides which of the sorted values the
+quantile falls on. The rank behind the k-th smallest of n draws is that of the k-th
+smallest of n uniform numbers, which follows a beta distribution. So a replicate needs
+two ranks per quantile and arm, whatever the size of the arms, and the values at these
+ranks are looked up in the sorted data."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.quantiles import exact_quantiles
-
-_UNIT = 2 ** 53
-
-
-def poisson_cdf(mean: float = 1.0, terms: int = 20) -> list[float]:
-    """P(K ≤ k) for k = 0..terms-1 of a Poisson(mean) variable."""
-    out, acc = [], 0.0
-    for k in range(terms):
-        acc += math.exp(-mean) * mean ** k / math.factorial(k)
-        out.append(acc)
-    return out
-
-
-def poisson_weight(seed: int, *keys) -> F.Column:
-    """A Poisson(1) weight from a uniform hash of the keys, by inverse CDF."""
-    u = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(_UNIT)) / F.lit(float(_UNIT))
-    cdf = poisson_cdf()
-    weight = F.when(u < F.lit(cdf[0]), F.lit(0))
-    for k, c in enumerate(cdf[1:], start=1):
-        weight = weight.when(u < F.lit(c), F.lit(k))
-    return weight.otherwise(F.lit(len(cdf)))
-
-
-def quantile_diff_replicates(units: DataFrame, unit_col: str, value_col: str, group_col: str,
-                             ps: Sequence[float], replicates: int, seed: int,
-                             arms: tuple[str, str] = ("control", "test"), buckets: int = 64) -> DataFrame:
-    """One row per (replicate, p) with diff = q_p(second arm) − q_p(first arm) of the
-    weighted resample. Replicates where an arm drew no unit are dropped.
-
-    The weighted quantiles per (replicate, arm) are an exact distributed
-    selection, so no task holds a whole arm's values for a replicate."""
-    a, b = arms
-    rep = units.select(group_col, unit_col, F.col(value_col).cast("double").alias("v"),
-                       F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    weighted = rep.withColumn("w", poisson_weight(seed, F.col("replicate"), F.col(group_col), F.col(unit_col))) \
-        .where(F.col("w") > 0)
-    q = exact_quantiles(weighted, "v", ps, ["replicate", group_col], weight="w", buckets=buckets)
-    paired = q.groupBy("replicate").agg(F.max(F.when(F.col(group_col) == a, F.col("q"))).alias("qa"),
-                                        F.max(F.when(F.col(group_col) == b, F.col("q"))).alias("qb"))
-    paired = paired.where(F.col("qa").isNotNull() & F.col("qb").isNotNull())
-    rows = F.array(*[F.struct(F.lit(float(p)).alias("p"), (F.col("qb")[i] - F.col("qa")[i]).alias("diff"))
-                     for i, p in enumerate(ps)])
-    return paired.select("replicate", F.inline(rows))
+from ledgerlens.operators.quantiles import values_at_ranks
+
+
+def resampled_ranks(n: int, p: float, replicates: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """0-based ranks, in the sorted sample of `n` units, of the order statistics below
+    and above quantile `p` of each resample."""
+    k = int(p * (n - 1))
+    below = rng.beta(k + 1, n - k, replicates)
+    above = below + (1 - below) * rng.beta(1, n - k - 1, replicates) if k + 1 < n else below
+    return tuple(np.minimum(n * uniform, n - 1).astype(np.int64) for uniform in (below, above))
+
+
+def quantile_diff_replicates(units: DataFrame, value_col: str, group_col: str, ps: Sequence[float], replicates: int,
+                             seed: int, arms: tuple[str, str] = ("control", "test")) -> DataFrame:
+    """One row per (replicate, p) with diff = q_p(second arm) − q_p(first arm) of a
+    resample of each arm at its own size, interpolated between order statistics.
+    Empty when an arm has no units."""
+    spark = units.sparkSession
+    sizes = dict(units.where(F.col(value_col).isNotNull() & F.col(group_col).isin(*arms))
+                 .groupBy(group_col).count().collect())
+    rng = np.random.default_rng(seed)
+    draws = []
+    for arm in arms if len(sizes) == 2 else ():
+        for p in ps:
+            # the share of the upper order statistic in the interpolation
+            upper = p * (sizes[arm] - 1) % 1
+            for share, ranks in zip((1 - upper, upper), resampled_ranks(sizes[arm], p, replicates, rng)):
+                draws += [(arm, float(p), i, share if arm == arms[1] else -share, rank)
+                          for i, rank in enumerate(ranks.tolist())]
+    drawn = spark.createDataFrame(draws, f"{group_col} string, p double, replicate int, share double, rank long")
+    values = values_at_ranks(units, value_col, drawn.select(group_col, "rank").distinct(), group_col)
+    return (drawn.join(values, [group_col, "rank"]).groupBy("replicate", "p")
+            .agg(F.sum(F.col("share") * F.col("value")).alias("diff")))

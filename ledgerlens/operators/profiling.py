@@ -154,7 +154,10 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
     """Equal-width histogram over [min, max]: bins are [a, b) and the last is closed.
 
     All `bins` rows are returned, empty ones with 0. When min = max every value
-    falls in bin 0."""
+    falls in bin 0. Whole numbers and decimals are placed by exact arithmetic (to 6
+    decimal places), floating-point values by the edges as reported."""
+    if df.schema[col].dataType.typeName() not in ("double", "float"):
+        return _exact_histogram(df, col, bins)
     v = F.col(col).cast("double")
     values = df.select(v.alias("v")).where(F.col("v").isNotNull())
     rng = scalar_row(values, lo=F.min("v"), hi=F.max("v"))
@@ -172,6 +175,20 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
                     F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")))
 
 
+def _exact_histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
+    values = df.select(F.col(col).cast("decimal(28,6)").alias("v")).where(F.col("v").isNotNull())
+    rng = scalar_row(values, lo=F.min("v"), hi=F.max("v"))
+    steps, width = F.lit(bins).cast("decimal(5,0)"), rng["hi"] - rng["lo"]
+    place = F.least(F.call_function("div", (F.col("v") - rng["lo"]) * steps, width), F.lit(bins - 1))
+    counts = (values.groupBy(F.when(width > 0, place).otherwise(0).cast("int").alias("bin"))
+              .agg(F.count(F.lit(1)).alias("rows")))
+    spine = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")).where(rng["lo"].isNotNull())
+    edge = [(rng["lo"].cast("double") + (F.col("bin") + i) * (width.cast("double") / bins)) for i in (0, 1)]
+    return (spine.join(counts, "bin", "left")
+            .select("bin", edge[0].alias("lower"), edge[1].alias("upper"),
+                    F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
+
+
 def box_summary(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
     """Box-plot numbers: interpolated quartiles, whiskers (furthest values within
     k·IQR of the box) and the count of values beyond them."""

@@ -115,6 +115,35 @@ def exact_quantiles(df: DataFrame, value: str, ps: Sequence[float], by: Sequence
     return at.where(F.col("_n").isNotNull()).select(*by, F.array(*qs).alias("q"))
 
 
+def values_at_ranks(df: DataFrame, value: str, ranks: DataFrame, by: str, buckets: int = 512) -> DataFrame:
+    """The value at each wanted 0-based rank of its group's sorted non-NULL values.
+
+    `ranks` has columns `by` and `rank`, each pair once; the result adds `value`. Values
+    are counted and cut into ranges as for exact quantiles, and only the ranges that
+    hold a wanted rank are sorted."""
+    counts = (df.where(F.col(value).isNotNull()).groupBy(by, F.col(value).cast("double").alias("value"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    cuts = counts.groupBy(by).agg(
+        F.array_distinct(F.percentile_approx("value", [i / buckets for i in range(1, buckets)], 10_000)).alias("cuts"))
+    placed = counts.join(F.broadcast(cuts), by).select(
+        by, "value", "n", F.size(F.filter("cuts", lambda x: x <= F.col("value"))).alias("range"))
+    ranges = placed.groupBy(by, "range").agg(F.sum("n").alias("held"))
+    before = Window.partitionBy(by).orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = ranges.withColumn("end", F.sum("held").over(before)).select(
+        by, "range", (F.col("end") - F.col("held")).alias("start"), "end")
+    wanted = (ranges.join(ranks, by).where((F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("end")))
+              .select(by, "range", "rank"))
+    # values and wanted ranks in one order: a rank takes the last value that starts at or before it
+    values = placed.join(ranges.join(wanted.select(by, "range").distinct(), [by, "range"]), [by, "range"])
+    inside = Window.partitionBy(by, "range").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values = values.select(by, "range", (F.col("start") + F.sum("n").over(inside) - F.col("n")).alias("at"), "value")
+    along = (Window.partitionBy(by, "range").orderBy("at", F.col("value").isNull())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    asked = wanted.select(by, "range", F.col("rank").alias("at"), F.lit(None).cast("double").alias("value"))
+    return (values.unionByName(asked).withColumn("found", F.last("value", ignorenulls=True).over(along))
+            .where(F.col("value").isNull()).select(by, F.col("at").alias("rank"), F.col("found").alias("value")))
+
+
 def exact_quantile_row(df: DataFrame, value: str, ps: Sequence[float], weight: str | None = None,
                        discrete: bool = False, buckets: int = 512) -> Column:
     """The whole-frame `exact_quantiles` array as a scalar subquery (NULL when

@@ -34,6 +34,14 @@ def join_suffixed(left: DataFrame, right: DataFrame, on: dict[str, str], suffixe
     return left.join(right, [left[names[0][a]] == right[names[1][b]] for a, b in on.items()], how)
 
 
+def first_values(df: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str,
+                 **more: Column) -> DataFrame:
+    """Per key each column's own first non-NULL value by `order` (ties: the smallest
+    value), so a gap in one column never hides another. `more` adds aggregates."""
+    firsts = [F.min(F.when(F.col(c).isNotNull(), F.struct(order, c)))[c].alias(c) for c in columns]
+    return df.groupBy(*keys).agg(*firsts, *[value.alias(name) for name, value in more.items()])
+
+
 def literal_rows(df: DataFrame, rows: Sequence[dict], keep: Sequence[str] = ()) -> DataFrame:
     """Expand every row of `df` into the given literal rows (a fixed spine).
 

@@ -14,20 +14,24 @@ under the broadcast threshold.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import elapsed_days, period_start
 from ledgerlens.functions.numeric import exact_ratio, money_product, round_decimal, rounded_mean
+from ledgerlens.functions.text import clean_text
 from ledgerlens.operators.clustering import kmeans_elbow, kmeans_labels, standardize
 from ledgerlens.operators.cohorts import day_retention
 from ledgerlens.operators.funnel import funnel as funnel_of
 from ledgerlens.operators.profiling import duplicate_profile as duplicate_profile_of
-from ledgerlens.operators.profiling import non_integral_counts
+from ledgerlens.operators.profiling import histogram, non_integral_counts
 from ledgerlens.operators.profiling import numeric_ranges as numeric_ranges_of
 from ledgerlens.operators.relational import scalar_row
 from ledgerlens.operators.rfm import rfm_named_groups, rfm_scores
 from ledgerlens.operators.rfm import rfm_segments as rfm_segments_of
+from ledgerlens.session import written_once
 from ledgerlens.sources import read_table
 
 # The funnel of the delivery app, in order.
@@ -39,6 +43,8 @@ PERIOD_END = "2021-06-30"
 COHORT_END = "2021-06-24"
 RFM_AS_OF = "2021-07-03 00:00:00"
 FEATURES = ("orders", "avg_revenue", "objects")
+# Bins that show the shape of each RFM measure.
+RFM_BINS = {"recency": 40, "frequency": 20, "monetary": 75}
 
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,6 +140,31 @@ def dau_approx(spark: SparkSession, base_dir: str, lg_config_k: int = 14) -> Dat
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("approx_users"))
 
 
+def user_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per Monday-start week: active users, and how many of them are new, were also
+    active the week before, or are back after a break; and users lost since the week
+    before. Every week from the first to the last is listed."""
+    weeks = (_events(spark, base_dir).where(F.col("user_id").isNotNull())
+             .select("user_id", period_start("log_date", "week").alias("week_start")).distinct())
+    own = Window.partitionBy("user_id").orderBy("week_start")
+    before, after = F.lag("week_start").over(own), F.lead("week_start").over(own)
+    week = F.col("week_start")
+    seen = weeks.select(
+        week, before.isNull().alias("new"), F.coalesce(before == F.date_sub(week, 7), F.lit(False)).alias("kept"),
+        F.coalesce(after == F.date_add(week, 7), F.lit(False)).alias("stays"))
+    per_week = seen.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("active"), F.count_if("new").alias("new"), F.count_if("kept").alias("kept"),
+        F.count_if(~F.col("stays")).alias("leaving"))
+    span = per_week.agg(F.min("week_start").alias("a"), F.max("week_start").alias("b")).where("a is not null")
+    spine = span.select(F.explode(F.expr("sequence(a, b, interval 7 days)")).alias("week_start"))
+    lost = per_week.select(F.date_add("week_start", 7).alias("week_start"), F.col("leaving").alias("lost"))
+    count = {name: F.coalesce(name, F.lit(0)).cast("long") for name in ("active", "new", "kept", "lost")}
+    return (spine.join(per_week, "week_start", "left").join(lost, "week_start", "left").select(
+        "week_start", count["active"].alias("active_users"), count["new"].alias("new_users"),
+        count["kept"].alias("kept_users"), (count["active"] - count["new"] - count["kept"]).alias("returned_users"),
+        count["lost"].alias("lost_users")))
+
+
 # ---------------------------------------------------------------- revenue
 
 def monthly_order_commission(spark: SparkSession, base_dir: str, city_id: int = CITY_ID,
@@ -156,6 +187,22 @@ def _partner_commission(spark: SparkSession, base_dir: str, city_id: int, start:
         F.coalesce(F.sum(_commission()), F.lit(0).cast("decimal(38,12)")).alias("_sum"))
 
 
+def chain_commission(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per restaurant chain, over the whole log: spellings of its name, restaurants,
+    distinct orders and platform commission. Names that differ only by case or outer
+    white space are one chain."""
+    partners = read_table(spark, base_dir, "delivery_partners").select(
+        clean_text("chain").alias("name"), "chain", "rest_id", "city_id")
+    chains = partners.groupBy("name").agg(F.count_distinct("chain").alias("spellings"),
+                                          F.count_distinct("rest_id").alias("restaurants"))
+    earned = (_events(spark, base_dir).where(F.col("event") == "order")
+              .join(partners.select("rest_id", "city_id", "name").distinct(), ["rest_id", "city_id"])
+              .groupBy("name").agg(F.count_distinct("order_id").alias("orders"), F.sum(_commission()).alias("_sum")))
+    return chains.join(earned, "name", "left").select(
+        F.col("name").alias("chain"), "spellings", "restaurants", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        round_decimal(F.coalesce("_sum", F.lit(0)), 2).alias("commission"))
+
+
 def top_partners_by_commission(spark: SparkSession, base_dir: str, k: int = 3, city_id: int = CITY_ID,
                                start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
     """The k restaurants that earned the platform most commission, with chain and kind."""
@@ -193,30 +240,42 @@ def dish_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("orders") / total.cast("double")).alias("share"))
 
 
-# ---------------------------------------------------------------- retention
+def dish_companions(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Per dish the k other dishes of its restaurant that most of its users looked at,
+    put in the cart or ordered as well, with the share of the dish's users.
+
+    Users who touched the same dishes of a restaurant are counted together first, so
+    pairs are formed once per different set of dishes; a set is at most a menu long."""
+    touched = (_events(spark, base_dir)
+               .where(F.col("user_id").isNotNull() & F.col("rest_id").isNotNull() & F.col("object_id").isNotNull())
+               .groupBy("rest_id", "user_id").agg(F.sort_array(F.collect_set("object_id")).alias("dishes"))
+               .groupBy("rest_id", "dishes").agg(F.count(F.lit(1)).alias("users")))
+    pairs = (touched.select("rest_id", "users", F.explode("dishes").alias("object_id"), "dishes")
+             .select("rest_id", "users", "object_id", F.explode("dishes").alias("companion_id"))
+             .groupBy("rest_id", "object_id", "companion_id").agg(F.sum("users").alias("users")))
+    dish = Window.partitionBy("rest_id", "object_id")
+    itself = F.col("companion_id") == F.col("object_id")
+    # the dish itself has all its users and comes first
+    rank = F.row_number().over(dish.orderBy(itself.desc(), F.desc("users"), "companion_id")) - 1
+    return (pairs.withColumns({"rank": rank, "all": F.max(F.when(itself, F.col("users"))).over(dish)})
+            .where(F.col("rank").between(1, k))
+            .select("rest_id", "object_id", "rank", "companion_id", "users", (F.col("users") / F.col("all")).alias("share")))
 
-def _cohort_inputs(spark: SparkSession, base_dir: str, city_id: int, start: str, cohort_end: str, end: str):
-    ev = _events(spark, base_dir).where((F.col("city_id") == city_id) & F.col("user_id").isNotNull())
-    new_users = (ev.where(F.col("first_date").between(F.lit(start).cast("date"), F.lit(cohort_end).cast("date")))
-                 .select("user_id", "first_date").distinct())
-    activity = (ev.where(F.col("log_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-                .select("user_id", "log_date").distinct())
-    return new_users, activity
 
+# ---------------------------------------------------------------- retention
 
 def retention_curve(spark: SparkSession, base_dir: str, city_id: int = CITY_ID, start: str = PERIOD_START,
-                    cohort_end: str = COHORT_END, end: str = PERIOD_END, max_day: int = 7) -> DataFrame:
-    """Users of one city's cohorts active on each of days 0..max_day after their first visit."""
-    new_users, activity = _cohort_inputs(spark, base_dir, city_id, start, cohort_end, end)
-    return day_retention(new_users, activity, max_day)
+                    cohort_end: str = COHORT_END, end: str = PERIOD_END, max_day: int = 7,
+                    by: str | None = None) -> DataFrame:
+    """Users of one city's cohorts active on each of days 0..max_day after their first
+    visit; with `by`, per cohort week or month."""
+    period = [dt.date.fromisoformat(day) for day in (start, end, cohort_end)]
+    return day_retention(_events(spark, base_dir).where(F.col("city_id") == city_id), *period, max_day, by)
 
 
-def retention_by_month(spark: SparkSession, base_dir: str, city_id: int = CITY_ID, start: str = PERIOD_START,
-                       cohort_end: str = COHORT_END, end: str = PERIOD_END, max_day: int = 7) -> DataFrame:
+def retention_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """The retention curve per first-visit month."""
-    new_users, activity = _cohort_inputs(spark, base_dir, city_id, start, cohort_end, end)
-    new_users = new_users.withColumn("cohort_month", F.trunc("first_date", "month"))
-    return day_retention(new_users, activity, max_day, by=["cohort_month"])
+    return retention_curve(spark, base_dir, by="month")
 
 
 # ---------------------------------------------------------------- funnels
@@ -248,12 +307,24 @@ def rfm_values(spark: SparkSession, base_dir: str, as_of: str = RFM_AS_OF) -> Da
 
 def rfm_segments(spark: SparkSession, base_dir: str, as_of: str = RFM_AS_OF) -> DataFrame:
     """Users and percent share per three-digit RFM code."""
-    return rfm_segments_of(rfm_scores(rfm_values(spark, base_dir, as_of)))
+    return rfm_segments_of(rfm_scores(written_once(rfm_values(spark, base_dir, as_of), "rfm-values")))
 
 
 def rfm_groups(spark: SparkSession, base_dir: str, as_of: str = RFM_AS_OF) -> DataFrame:
     """RFM codes rolled up into loyal, lapsed, low-value and regular users."""
-    return rfm_named_groups(rfm_scores(rfm_values(spark, base_dir, as_of)))
+    return rfm_named_groups(rfm_scores(written_once(rfm_values(spark, base_dir, as_of), "rfm-values")))
+
+
+def rfm_distributions(spark: SparkSession, base_dir: str, as_of: str = RFM_AS_OF) -> DataFrame:
+    """Histograms of recency, frequency and monetary value over the ordering users, to
+    choose the limits of the scores."""
+    values = written_once(rfm_values(spark, base_dir, as_of), "rfm-values")
+    out = None
+    for measure, bins in RFM_BINS.items():
+        part = histogram(values, measure, bins).select(F.lit(measure).alias("measure"), "bin", "lower", "upper",
+                                                       F.col("rows").alias("users"))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 # ---------------------------------------------------------------- restaurants

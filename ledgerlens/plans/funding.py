@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import trunc_long
-from ledgerlens.operators.profiling import box_summary, column_profile as column_profile_of, describe
+from ledgerlens.functions.text import clean_text
+from ledgerlens.operators.profiling import box_summary, column_profile as column_profile_of, describe, histogram
 from ledgerlens.operators.quantiles import exact_median, exact_quantile_row
 from ledgerlens.operators.relational import scalar_row
+from ledgerlens.session import written_once
 from ledgerlens.sources import read_table
 
 COMPANY_COLUMNS = ["company_id", "name", "category_code", "status", "founded_at", "closed_at", "domain",
@@ -145,6 +147,34 @@ def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- companies
 
+def total_histogram(spark: SparkSession, base_dir: str, bins: int = 70, lo: float = 0.25,
+                    hi: float = 0.99) -> DataFrame:
+    """Histogram of the funding totals strictly between two interpolated percentiles,
+    over funded companies."""
+    totals = written_once(_funded(spark, base_dir).where(F.col("funding_total").isNotNull()).select("funding_total"),
+                          "funding-totals")
+    q = exact_quantile_row(totals, "funding_total", [lo, hi])
+    kept = (totals.where((F.col("funding_total") > q[0]) & (F.col("funding_total") < q[1]))
+            .select(F.col("funding_total").cast("decimal(28,6)").alias("total")))
+    return histogram(kept, "total", bins).withColumnRenamed("rows", "companies")
+
+
+def username_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usernames that companies share with people or funds, with the records behind
+    them: a check whether usernames can serve as a key. Case and outer white space
+    don't count."""
+    def usernames(table: str) -> DataFrame:
+        rows = read_table(spark, base_dir, table).withColumn("username", clean_text("network_username"))
+        return rows.where("username != ''")
+
+    companies_with = usernames("company_rounds").groupBy("username").agg(
+        F.count_distinct("company_id").alias("companies"))
+    sources = [usernames(table).groupBy(F.lit(table).alias("source"), "username").agg(
+        F.count(F.lit(1)).alias("records")) for table in ("people", "funds")]
+    return (sources[0].unionByName(sources[1]).join(companies_with, "username")
+            .select("source", "username", "records", "companies"))
+
+
 def round_count_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Funded companies and percent by number of funding rounds."""
     funded = _funded(spark, base_dir).where(F.col("funding_rounds").isNotNull())

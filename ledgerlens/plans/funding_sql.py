@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the funding reports return."""
 
+from ledgerlens.plans.delivery_sql import histogram_sql
+
 _COMPANY_COLS = ("company_id, name, category_code, status, founded_at, closed_at, domain, network_username, "
                  "country_code, investment_rounds, funding_rounds, funding_total, milestones")
 _ROUND_COLS = ("funding_round_id, round_company_id, funded_at, funding_round_type, raised_amount, "
@@ -123,3 +125,22 @@ SELECT role, count(DISTINCT id) AS distinct_ids, count(DISTINCT CASE WHEN known
        count_if(NOT known) AS deals_with_unknown
 FROM x GROUP BY role
 """
+
+USERNAME_MATCHES = """
+WITH c AS (SELECT lower(trim(network_username, ' ' || chr(9) || chr(10) || chr(13) || chr(160))) AS username, company_id
+           FROM company_rounds),
+s AS (SELECT 'people' AS source, network_username AS u FROM people
+      UNION ALL SELECT 'funds', network_username FROM funds),
+r AS (SELECT source, lower(trim(u, ' ' || chr(9) || chr(10) || chr(13) || chr(160))) AS username, count(*) AS records
+      FROM s GROUP BY ALL)
+SELECT source, username, records, companies
+FROM r JOIN (SELECT username, count(DISTINCT company_id) AS companies FROM c GROUP BY username) USING (username)
+WHERE username <> ''
+"""
+
+TOTAL_HISTOGRAM = f"""
+WITH f AS (SELECT CAST(funding_total AS DOUBLE) AS v FROM ({FUNDED_OR_ACQUIRED}) WHERE funding_total IS NOT NULL),
+q AS (SELECT quantile_cont(v, 0.25) AS lo, quantile_cont(v, 0.99) AS hi FROM f),
+k AS (SELECT v FROM f, q WHERE v > q.lo AND v < q.hi)
+{histogram_sql("SELECT v FROM k", 70, "companies")}
+"""

@@ -21,6 +21,8 @@ from ledgerlens.operators.experiments import arm_moments, with_student_test, wit
 from ledgerlens.operators.funnel import funnel
 from ledgerlens.operators.profiling import histogram
 from ledgerlens.operators.quantiles import exact_quantiles
+from ledgerlens.operators.relational import first_values
+from ledgerlens.session import written_once
 from ledgerlens.sources import read_table
 
 AB_TEST = "onboarding_v2"
@@ -83,25 +85,18 @@ def payload_presence(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count("asset").cast("long").alias("asset_rows"), F.count("risk_level").cast("long").alias("risk_rows"))
 
 
-def _first_purchase_risk(ev: DataFrame, extra: tuple[str, ...] = (), require_risk: bool = True) -> DataFrame:
-    """Per user: risk level (and `extra` columns) of the earliest asset purchase
-    (ties: smallest risk level), and whether the user ever made a second deposit.
-    With `require_risk`, purchases without a risk level are not considered."""
-    purchase = F.col("event_name") == "asset_purchase"
-    if require_risk:
-        purchase = purchase & F.col("risk_level").isNotNull()
-    pick = F.when(purchase, F.struct("event_ts", "risk_level", *extra))
-    return ev.groupBy("user_id").agg(
-        F.min(pick).alias("first_buy"),
-        F.max(F.when(F.col("event_name") == "second_deposit", 1).otherwise(0)).alias("outcome")) \
-        .where(F.col("first_buy").isNotNull()) \
-        .select("user_id", F.col("first_buy.risk_level").alias("risk_level"),
-                *[F.col(f"first_buy.{c}").alias(c) for c in extra], "outcome")
+def _first_purchases(ev: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Per user with an asset purchase that has a risk level: each column's own first
+    value among the purchases, and whether the user ever made a second deposit."""
+    bought = F.col("event_name") == "asset_purchase"
+    purchases = ev.select("user_id", "event_ts", "event_name", *[F.when(bought, F.col(c)).alias(c) for c in columns])
+    return first_values(purchases, ["user_id"], columns, "event_ts", outcome=F.max(
+        F.when(F.col("event_name") == "second_deposit", 1).otherwise(0))).where(F.col("risk_level").isNotNull())
 
 
 def second_deposit_by_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of buyers with a second deposit, by risk level of their first purchase."""
-    users = _first_purchase_risk(_events(spark, base_dir))
+    users = _first_purchases(_events(spark, base_dir), ("risk_level",))
     per = users.groupBy("risk_level").agg(F.count(F.lit(1)).cast("long").alias("users"),
                                           F.sum("outcome").cast("long").alias("second_depositors"))
     return per.withColumn("share_pct", F.lit(100.0) * F.col("second_depositors") / F.col("users"))
@@ -234,8 +229,7 @@ def compare_deposit_size(spark: SparkSession, base_dir: str) -> DataFrame:
 def stratified_conversion(spark: SparkSession, base_dir: str, alpha: float = 0.05) -> DataFrame:
     """Second-deposit rate by risk level of the first purchase and arm, with a
     Student t-test per level at the Bonferroni-corrected alpha / levels."""
-    users = _first_purchase_risk(_test_rows(spark, base_dir, any_group=True), extra=("ab_group",),
-                                 require_risk=False)
+    users = _first_purchases(_test_rows(spark, base_dir, any_group=True), ("risk_level", "ab_group"))
     m = with_student_test(arm_moments(users, "outcome", by=["risk_level"]))
     levels = spark.createDataFrame([(r,) for r in RISK_LEVELS], "risk_level string")
     out = levels.join(m, "risk_level", "left")
@@ -255,19 +249,15 @@ def _daily_user_amounts(rows: DataFrame) -> DataFrame:
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("a"))
 
 
-def cumulative_arpu_from(rows: DataFrame) -> DataFrame:
-    """Per (date, group): amount so far over users seen so far, from test rows."""
-    daily = _daily_user_amounts(rows)
-    first_seen = daily.groupBy("ab_group", "user_id").agg(F.min("date").alias("date")) \
-        .groupBy("ab_group", "date").agg(F.count(F.lit(1)).alias("new_users"))
-    amounts = daily.groupBy("ab_group", "date").agg(F.sum(F.col("a").cast("decimal(38,6)")).alias("amount"))
+def running_arpu(daily: DataFrame) -> DataFrame:
+    """Per (date, group): amount so far over users seen so far, from the amount and the
+    users first seen (new_users) per (ab_group, date)."""
     dates = daily.select("date").distinct()
     spine = dates.select("date", F.explode(F.array(*[F.lit(a) for a in ARMS])).alias("ab_group"))
-    joined = spine.join(first_seen, ["ab_group", "date"], "left").join(amounts, ["ab_group", "date"], "left")
     w = Window.partitionBy("ab_group").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = joined.select("date", "ab_group",
-                        F.sum(F.coalesce(F.col("amount"), F.lit(0).cast("decimal(38,6)"))).over(w).alias("total"),
-                        F.sum(F.coalesce(F.col("new_users"), F.lit(0))).over(w).alias("users"))
+    cum = spine.join(daily, ["ab_group", "date"], "left").select(
+        "date", "ab_group", F.sum(F.coalesce(F.col("amount"), F.lit(0).cast("decimal(38,6)"))).over(w).alias("total"),
+        F.sum(F.coalesce(F.col("new_users"), F.lit(0))).over(w).alias("users"))
     return cum.where(F.col("users") > 0).select(
         "date", "ab_group", F.col("total").cast("double").alias("total_amount"), F.col("users").cast("long"),
         (F.col("total").cast("double") / F.col("users")).alias("arpu"))
@@ -275,7 +265,11 @@ def cumulative_arpu_from(rows: DataFrame) -> DataFrame:
 
 def cumulative_arpu(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per test date and arm: deposits so far over users seen so far."""
-    return cumulative_arpu_from(_test_rows(spark, base_dir))
+    daily = _daily_user_amounts(_test_rows(spark, base_dir))
+    first_seen = daily.groupBy("ab_group", "user_id").agg(F.min("date").alias("date")) \
+        .groupBy("ab_group", "date").agg(F.count(F.lit(1)).alias("new_users"))
+    amounts = daily.groupBy("ab_group", "date").agg(F.sum(F.col("a").cast("decimal(38,6)")).alias("amount"))
+    return running_arpu(amounts.join(first_seen, ["ab_group", "date"], "left"))
 
 
 def cumulative_p_value(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -314,18 +308,18 @@ def cumulative_p_value(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- bootstrap
 
-def bootstrap_quantiles(spark: SparkSession, base_dir: str, ps=(0.25, 0.5, 0.75), replicates: int = 2000,
+def bootstrap_quantiles(spark: SparkSession, base_dir: str, ps=(0.25, 0.5, 0.75), replicates: int = 10_000,
                         seed: int = 42, level: float = 0.95) -> DataFrame:
     """Bootstrap intervals for the test-minus-control difference of quantiles of
     deposit totals per paying user."""
-    payers = _payers(spark, base_dir)
+    payers = written_once(_payers(spark, base_dir), "payers")
     observed = exact_quantiles(payers, "total", ps, ["ab_group"])
     obs = observed.agg(F.max(F.when(F.col("ab_group") == "control", F.col("q"))).alias("qc"),
                        F.max(F.when(F.col("ab_group") == "test", F.col("q"))).alias("qt"))
     obs_rows = obs.select(F.inline(F.array(*[
         F.struct(F.lit(float(p)).alias("p"), F.col("qc")[i].alias("control_q"), F.col("qt")[i].alias("test_q"))
         for i, p in enumerate(ps)])))
-    diffs = quantile_diff_replicates(payers, "user_id", "total", "ab_group", ps, replicates, seed)
+    diffs = quantile_diff_replicates(payers, "total", "ab_group", ps, replicates, seed)
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
     # one diff per replicate and p: the state is bounded by `replicates`, not by the data
     ci = diffs.groupBy("p").agg(F.percentile("diff", F.array(F.lit(lo), F.lit(hi))).alias("ci"))

@@ -215,11 +215,13 @@ FROM tt
 """
 
 _STRAT_UNITS = f"""
-SELECT user_id, f.r AS risk_level, f.g AS ab_group, outcome FROM (
-  SELECT user_id, min(CASE WHEN event_name = 'asset_purchase' THEN {{'ts': event_ts, 'r': risk_level, 'g': ab_group}}
-                      END) AS f,
-         max(CASE WHEN event_name = 'second_deposit' THEN 1 ELSE 0 END) AS outcome
-  FROM ({ANY_GROUP_ROWS}) GROUP BY user_id) WHERE f IS NOT NULL
+SELECT r.user_id, r.risk_level, g.ab_group, r.user_id IN (
+         SELECT user_id FROM ({ANY_GROUP_ROWS}) WHERE event_name = 'second_deposit') :: INT AS outcome
+FROM (SELECT user_id, risk_level, row_number() OVER (PARTITION BY user_id ORDER BY event_ts, risk_level) AS place
+      FROM ({ANY_GROUP_ROWS}) WHERE event_name = 'asset_purchase' AND risk_level IS NOT NULL) r
+JOIN (SELECT user_id, ab_group, row_number() OVER (PARTITION BY user_id ORDER BY event_ts, ab_group) AS place
+      FROM ({ANY_GROUP_ROWS}) WHERE event_name = 'asset_purchase') g USING (user_id)
+WHERE r.place = 1 AND g.place = 1
 """
 
 STRATIFIED_CONVERSION = f"""

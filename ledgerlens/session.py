@@ -3,7 +3,9 @@ shared folder that jobs write their tables into."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_SUBDIR = "ledgerlens"
 
@@ -47,3 +49,11 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
     if out_dir:
         return out_dir.rstrip("/")
     return f"{shared_root(spark)}/{OUTPUT_SUBDIR}"
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` to a new folder below the shared one and return the table read back,
+    for results that several later steps read and that cost much to compute."""
+    path = f"{output_root(df.sparkSession)}/intermediate/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

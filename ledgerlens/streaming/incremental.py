@@ -45,16 +45,52 @@ def _source_location(source: str) -> tuple[str, str | None]:
     return source, None
 
 
+def read_stream(spark: SparkSession, source: str, schema: T.StructType,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """The rows of `source` as a stream of its files."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    folder, name_filter = _source_location(source)
+    if name_filter:
+        reader = reader.option("pathGlobFilter", name_filter)
+    return reader.parquet(folder)
+
+
+def run_batches(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    """Hand every batch of available input to `handle(rows, batch id)`, which must give the
+    same result when a stopped batch is handed to it again. Progress is kept in `folder`."""
+    (stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store a batch's rows under its id; a replayed batch replaces only itself."""
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows stored by `write_batch` (columns of `schema`, and batch_id), of the batches
+    with an id below `before` if given. Nothing stored yet gives no rows."""
+    with_id = T.StructType.fromDDL(schema).add("batch_id", "long")
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location):
+        return spark.createDataFrame([], with_id)
+    stored = spark.read.schema(with_id).parquet(path)
+    return stored if before is None else stored.where(F.col("batch_id") < before)
+
+
 def run_incremental(spark: SparkSession, source: str, schema: T.StructType, name: str,
                     prepare: Callable[[DataFrame], DataFrame], date_col: str,
-                    recompute: Callable[[DataFrame, DataFrame], DataFrame], result_columns: list[str],
+                    report: Callable[[DataFrame], DataFrame], result_columns: list[str],
                     out_dir: str | None = None, max_files_per_trigger: int | None = None) -> str:
     """Run the stream over `source` until all available input is processed.
 
-    `prepare` maps raw rows to the stored columns (it must keep `date_col`).
-    `recompute(store, touched)` returns the report rows to write for the dates
-    in `touched` (a one-column DataFrame of `date_col`); it may return more
-    dates than touched, and all of them are replaced. Returns the result folder."""
+    `prepare` maps raw rows to the stored columns (it must keep `date_col`). `report`
+    maps all stored rows of the dates that a batch touched to their report rows. The
+    dates are literals in that read, so Spark opens no other date's files. Returns the
+    result folder."""
     folder = stream_folder(spark, name, source, out_dir)
     store_path, result_path = f"{folder}/store", f"{folder}/result"
 
@@ -62,22 +98,13 @@ def run_incremental(spark: SparkSession, source: str, schema: T.StructType, name
         rows = prepare(batch).withColumn("batch_id", F.lit(batch_id))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(date_col, "batch_id").parquet(store_path))
+        # at most one row per calendar date
+        dates = [row[0] for row in rows.select(date_col).distinct().collect() if row[0] is not None]
         stored = rows.sparkSession.read.schema(rows.schema).parquet(store_path).drop("batch_id")
-        touched = prepare(batch).select(date_col).distinct()
-        report = recompute(stored, touched)
-        (report.select(*result_columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(date_col).parquet(result_path))
+        (report(stored.where(F.col(date_col).isin(dates))).select(*result_columns).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(result_path))
 
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder_in, name_filter = _source_location(source)
-    if name_filter:
-        reader = reader.option("pathGlobFilter", name_filter)
-    query = (reader.parquet(folder_in).writeStream.foreachBatch(handle)
-             .option("checkpointLocation", f"{folder}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_batches(read_stream(spark, source, schema, max_files_per_trigger), folder, handle)
     return result_path
 
 

@@ -13,7 +13,7 @@ from ledgerlens.session import build_session
 
 TABLES = ["delivery_events", "delivery_partners", "delivery_dishes", "app_visits", "app_orders", "app_costs",
           "trial_events", "flats", "flat_ads", "localities", "company_rounds", "acquisitions", "customer",
-          "orders"]
+          "orders", "people", "education", "degrees", "funds"]
 
 
 def data_root() -> str:

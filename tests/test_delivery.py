@@ -25,6 +25,10 @@ CASES = [
     (delivery.duplicate_profile, sql.DUPLICATE_PROFILE, 1),
     (delivery.numeric_ranges, sql.NUMERIC_RANGES, 1),
     (delivery.id_integrity, sql.ID_INTEGRITY, 1),
+    (delivery.user_turnover, sql.USER_TURNOVER, 1),
+    (delivery.chain_commission, sql.CHAIN_COMMISSION, 1),
+    (delivery.dish_companions, sql.DISH_COMPANIONS, 3),
+    (delivery.rfm_distributions, sql.RFM_DISTRIBUTIONS, 2),
 ]
 
 
@@ -32,3 +36,25 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, report, reference, keys):
     check_against_sql(report(spark, data_dir), duck_for(data_dir), reference, rel=1e-9, abs_=1e-9,
                       key_count=keys)
+
+
+RETENTION_SQL = """
+WITH e AS (SELECT * FROM delivery_events WHERE city_id = 7 AND user_id IS NOT NULL),
+u AS (SELECT DISTINCT user_id, first_date, CAST(date_trunc('month', first_date) AS DATE) AS m FROM e
+      WHERE first_date BETWEEN '{start}' AND '2021-06-24'),
+a AS (SELECT DISTINCT user_id, log_date FROM e WHERE log_date BETWEEN '{start}' AND '{end}'),
+d AS (SELECT {group} log_date - first_date AS day_since_install, count(DISTINCT user_id) AS retained_users
+      FROM u JOIN a USING (user_id) WHERE log_date - first_date BETWEEN 0 AND 7 GROUP BY ALL)
+SELECT {group} day_since_install, retained_users,
+       round(retained_users / max(retained_users) OVER ({part} ORDER BY day_since_install), 2) AS retention_rate FROM d
+"""
+
+
+@pytest.mark.parametrize("start,end", [("2021-05-01", "2021-06-30"), ("2021-04-15", "2021-07-14")])
+def test_retention_from_bitmaps_equals_joining_users_to_their_activity(spark, data_dir, start, end):
+    duck = duck_for(data_dir)
+    check_against_sql(delivery.retention_curve(spark, data_dir, start=start, end=end), duck,
+                      RETENTION_SQL.format(group="", part="", start=start, end=end), key_count=1)
+    check_against_sql(delivery.retention_curve(spark, data_dir, start=start, end=end, by="month")
+                      .withColumnRenamed("cohort_month", "m"), duck,
+                      RETENTION_SQL.format(group="m,", part="PARTITION BY m", start=start, end=end), key_count=2)

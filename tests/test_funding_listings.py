@@ -24,6 +24,8 @@ CASES = [
     (funding.price_by_category, fsql.PRICE_BY_CATEGORY, 1),
     (funding.acquisition_price_box, fsql.ACQUISITION_PRICE_BOX, None),
     (funding.acquisition_key_check, fsql.ACQUISITION_KEY_CHECK, 1),
+    (funding.total_histogram, fsql.TOTAL_HISTOGRAM, 1),
+    (funding.username_matches, fsql.USERNAME_MATCHES, 2),
     (listings.outlier_filter, lsql.OUTLIER_FILTER, 1),
     (listings.time_on_market, lsql.TIME_ON_MARKET, 2),
     (listings.seasonality, lsql.SEASONALITY, 1),

@@ -74,6 +74,45 @@ def test_cumulative_arpu_stream_equals_batch(spark, sf001, stream_dirs):
     assert_rows_match(_rows(streamed), _rows(trial.cumulative_arpu(spark, sf001)), rel=1e-9, abs_=1e-6)
 
 
+ABANDONED_SQL = """
+SELECT visit_id, object_id, (SELECT min(user_id) FROM delivery_events u WHERE u.visit_id = e.visit_id) AS user_id,
+       max(datetime) AS last_added
+FROM delivery_events e WHERE event = 'add_to_cart' AND object_id IS NOT NULL
+ AND visit_id NOT IN (SELECT visit_id FROM delivery_events WHERE event = 'order') GROUP BY visit_id, object_id
+"""
+
+
+def test_abandoned_carts_stream_drops_visits_that_order_later(spark, data_dir, stream_dirs):
+    source, staging = os.path.join(stream_dirs, "delivery_events.parquet"), os.path.join(stream_dirs, "staging")
+    os.makedirs(source)
+    os.makedirs(staging)
+    files = _split_shuffled(os.path.join(data_dir, "delivery_events.parquet"), staging, 4)
+    shutil.copy(files[0], source)
+    before = jobs.delivery_abandoned_carts_stream(spark, stream_dirs, f"{stream_dirs}/out").select("visit_id")
+    for file in files[1:]:
+        shutil.copy(file, source)
+    after = jobs.delivery_abandoned_carts_stream(spark, stream_dirs, f"{stream_dirs}/out", 2)
+    assert before.subtract(after.select("visit_id")).count() > 0
+    assert_rows_match(_rows(after), duck_for(data_dir).execute(ABANDONED_SQL).fetchall())
+    assert spark.table("delivery_abandoned_carts").count() == after.count()
+
+
+def test_active_users_history_in_any_order_and_loaded_twice(spark, data_dir, stream_dirs):
+    source = os.path.join(stream_dirs, "delivery_events.parquet")
+    os.makedirs(source)
+    files = _split_shuffled(os.path.join(data_dir, "delivery_events.parquet"), source, 3)
+    shutil.copy(files[0], os.path.join(source, "again.parquet"))
+    found = {tuple(row)[:3]: row.approx_users for row in jobs.delivery_active_users_history(
+        spark, stream_dirs, f"{stream_dirs}/out", max_files_per_trigger=1).collect()}
+    exact = duck_for(data_dir).execute(" UNION ALL ".join(
+        f"SELECT '{g}', CAST(date_trunc('{g}', log_date) AS DATE), city_id, count(DISTINCT user_id) FROM delivery_events "
+        f"GROUP BY ALL" for g in ("day", "week", "month"))).fetchall()
+    assert found.keys() == {row[:3] for row in exact}
+    assert all(abs(found[key] - n) <= 0.05 * n for *key, n in exact for key in [tuple(key)])
+    stored = spark.read.parquet(f"{stream_dirs}/out/streams/active_users_history/*/days")
+    assert stored.groupBy("log_date", "city_id", "batch_id").count().where("count > 1").count() == 0
+
+
 def test_ingest_is_repeatable(spark, data_dir, scratch_dir):
     out = os.path.join(scratch_dir, os.path.basename(data_dir))
     first = _rows(refresh.delivery_events_ingest(spark, data_dir, out_dir=out))
@@ -140,19 +179,20 @@ def test_bootstrap_is_reproducible_and_brackets_the_difference(spark, sf001):
         assert lo <= diff <= hi or abs(diff) < 1e-9
 
 
-def test_bootstrap_interval_close_to_classic_resampling(spark, sf001):
-    """The Poisson-weighted intervals against a classic same-size resampling of the payers."""
+def test_bootstrap_intervals_close_to_classic_resampling(spark, sf001):
+    """All three intervals against a classic same-size resampling of the payers."""
     payers = {}
     for g, total in trial._payers(spark, sf001).select("ab_group", "total").collect():
-        payers.setdefault(g, []).append(total)
+        payers.setdefault(g, []).append(float(total))
     rng = np.random.default_rng(1)
     c, t = np.array(payers["control"]), np.array(payers["test"])
-    diffs = np.array([np.percentile(rng.choice(t, t.size), 50) - np.percentile(rng.choice(c, c.size), 50)
-                      for _ in range(4000)])
-    lo, hi = np.percentile(diffs, [2.5, 97.5])
-    row = [r for r in trial.bootstrap_quantiles(spark, sf001).collect() if r.p == 0.5][0]
-    width = hi - lo
-    assert abs(row.ci_low - lo) <= 0.2 * width and abs(row.ci_high - hi) <= 0.2 * width
+    ps = [25, 50, 75]
+    diffs = np.array([np.percentile(rng.choice(t, t.size), ps) - np.percentile(rng.choice(c, c.size), ps)
+                      for _ in range(20_000)])
+    limits = np.percentile(diffs, [2.5, 97.5], axis=0).T
+    rows = trial.bootstrap_quantiles(spark, sf001).orderBy("p").collect()
+    for row, (lo, hi) in zip(rows, limits, strict=True):
+        assert abs(row.ci_low - lo) <= 0.1 * (hi - lo) and abs(row.ci_high - hi) <= 0.1 * (hi - lo)
 
 
 def test_kmeans_elbow_and_clusters(spark, sf001):

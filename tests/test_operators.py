@@ -11,7 +11,7 @@ from ledgerlens.functions.binning import bin_by_edges
 from ledgerlens.functions.calendar import elapsed_days, period_start, weeks_between
 from ledgerlens.functions.numeric import exact_ratio
 from ledgerlens.functions.stats import normal_two_sided_p, t_two_sided_p, two_proportion_z
-from ledgerlens.operators.bootstrap import poisson_cdf
+from ledgerlens.operators.bootstrap import resampled_ranks
 from ledgerlens.operators.experiments import arm_moments, with_student_test, with_welch_test
 from ledgerlens.operators.funnel import funnel
 from ledgerlens.operators.profiling import box_summary, duplicate_profile, histogram
@@ -100,7 +100,16 @@ def test_weighted_percentile_matches_repeated_values(spark):
     df = spark.createDataFrame([(1.0, 2), (5.0, 0), (7.0, 1), (9.0, 3)], "v double, w long")
     got = df.where("w > 0").agg(F.percentile("v", F.array(F.lit(.25), F.lit(.5), F.lit(.75)), F.col("w"))).first()[0]
     assert got == list(np.percentile([1, 1, 7, 9, 9, 9], [25, 50, 75]))
-    assert math.isclose(poisson_cdf()[-1], 1.0, rel_tol=1e-12)
+
+
+def test_resampled_ranks_follow_the_order_statistics_of_a_resample():
+    rng = np.random.default_rng(3)
+    drawn = np.sort(rng.integers(0, 40, (40_000, 40)), axis=1)
+    for p, k in ((0.0, 0), (0.3, 11), (1.0, 39)):
+        for place, ranks in enumerate(resampled_ranks(40, p, 40_000, rng)):
+            classic = drawn[:, min(k + place, 39)]
+            assert abs(ranks.mean() - classic.mean()) < 0.2 and abs(ranks.std() - classic.std()) < 0.2
+    assert all((ranks == 0).all() for ranks in resampled_ranks(1, 0.5, 10, rng))
 
 
 def test_rfm_scores(spark):

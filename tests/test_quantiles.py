@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.quantiles import exact_median, exact_quantile_row, exact_quantiles
+from ledgerlens.operators.quantiles import values_at_ranks, exact_median, exact_quantile_row, exact_quantiles
 
 PS = [0.0, 0.1, 0.25, 0.33, 0.5, 0.75, 0.9, 0.99, 1.0]
 
@@ -86,3 +86,14 @@ def test_random_ties_match_numpy(spark, values, ps, buckets):
     assert all(math.isclose(g, float(np.percentile(arr, 100 * p)), rel_tol=1e-12, abs_tol=1e-12)
                for g, p in zip(got, ps))
     assert disc == [float(np.quantile(arr, p, method="inverted_cdf")) for p in ps]
+
+
+def test_values_at_ranks(spark):
+    rng = np.random.default_rng(8)
+    groups = {"a": np.round(rng.normal(0, 5, 3000), 1), "b": np.repeat([2.0, 7.0], [40, 2])}
+    rows = spark.createDataFrame([(g, float(v)) for g, values in groups.items() for v in values] + [("a", None)],
+                                 "g string, v double")
+    ranks = [(g, int(r)) for g, values in groups.items() for r in {0, len(values) - 1, *rng.integers(0, len(values), 60)}]
+    found = values_at_ranks(rows, "v", spark.createDataFrame(ranks, "g string, rank long"), "g", buckets=16).collect()
+    assert {(r.g, r.rank): r.value for r in found} == {(g, r): np.sort(groups[g])[r] for g, r in ranks}
+    assert len(found) == len(ranks)
