@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ ATTENTION = 1 / 4096
 #: Tokens that a task gathers before it packs them; bounds its memory.
 WINDOW_TOKENS = 2_000_000
 _KNOWN_WORDS = 500_000
+#: Texts are split into words together up to this size.
+_GROUP_BYTES = 4_000_000
 _WORD_END = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
 _COLUMNS = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
             "offset long")
@@ -34,23 +36,42 @@ class WordEncoder(dict):
 
     Valid for tokenizers that ignore case and white space, never join across white
     space, and part letters from punctuation: a text's ids are then the ids of its
-    words, one after the other, with a full stop or comma at a word's end on its own."""
+    words, one after the other, with a full stop or comma at a word's end on its own.
+    Texts that spell out one of the vocabulary's special tokens are encoded whole."""
 
     def __init__(self, path: str):
         super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-
-    def encode(self, text: bytes) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
-        return b"".join(map(self.__getitem__, _WORD_END.sub(rb" \1", text.lower()).split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids, "<u4").tobytes()
+        self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit numbers."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text)
+            if size >= _GROUP_BYTES:
+                yield from self._encode(group)
+                group, size = [], 0
+        yield from self._encode(group)
+
+    def _encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        lowered = [text.lower() for text in texts]
+        split = [None if any(token in text for token in self.special) else _WORD_END.sub(rb" \1", text).split()
+                 for text in lowered]
         if len(self) >= _KNOWN_WORDS:
             self.clear()
-        self[word] = ids
-        return ids
+        new = list({word for words in split if words for word in words}.difference(self))
+        for word, ids in zip(new, self._ids(new)):
+            self[word] = ids
+        for text, words in zip(texts, split):
+            yield next(self._ids([text])) if words is None else b"".join(map(self.__getitem__, words))
+
+    def _ids(self, texts: list[bytes]) -> Iterator[bytes]:
+        for encoded in self.tokenizer.encode_batch_fast([text.decode("utf-8") for text in texts],
+                                                        add_special_tokens=False):
+            yield np.array(encoded.ids, "<u4").tobytes()
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -115,8 +136,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = SE
             return batch
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
-                ids = encoder.encode(text) + end
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(text_bytes(batch.column(1)))):
+                ids += end
                 total = len(ids) // 4
                 whole = total // capacity * capacity
                 for start in range(0, whole, capacity):

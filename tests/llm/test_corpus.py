@@ -118,7 +118,9 @@ def test_contamination_equals_a_scan(spark, documents, no_documents, texts):
     assert not any(r.n_hit for r in contamination(documents, table.limit(0)).collect())
 
 
-def test_packing_places_every_id_once(documents, no_documents, texts):
+def test_packing_places_every_id_once(spark, no_documents, texts):
+    texts = [*texts, "a <|endoftext|> b", "x<|ENDOFTEXT|>Y.", "One<|startoftext|>two, three. " * 3]
+    documents = spark.createDataFrame([(i, t, "x", 7, "y") for i, t in enumerate(texts)], DOCUMENTS).repartition(4)
     path = tokenizer_file("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
     pieces, room = {}, {}
