@@ -88,16 +88,19 @@ class PairModel:
     buckets: int
 
 
+def _pairs(tokens: np.ndarray) -> np.ndarray:
+    """Each token with the one before it. Every text ends with END, which starts the next."""
+    return np.append(np.uint32(END), tokens[:-1]) << np.uint32(16) | tokens
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], ids: dict[bytes, int]) -> Iterator[tuple[np.ndarray, ...]]:
     """Documents in blocks: doc ids, their numbers of tokens, all pairs (context id in
     the upper half), and hashes of the words of the class OTHER in the same order."""
     docs, lengths, tokens, others, size = [], [], [], [], 0
 
     def block() -> tuple[np.ndarray, ...]:
-        current = np.concatenate(tokens).astype(np.uint32)
-        context = np.append(np.uint32(END), current[:-1])  # every text ends with END, which starts the next
-        return (np.array(docs, np.int64), np.array(lengths, np.int64), context << np.uint32(16) | current,
-                np.concatenate(others))
+        return (np.array(docs, np.int64), np.array(lengths, np.int64),
+                _pairs(np.concatenate(tokens).astype(np.uint32)), np.concatenate(others))
 
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
@@ -115,6 +118,20 @@ def _blocks(batches: Iterator[pa.RecordBatch], ids: dict[bytes, int]) -> Iterato
         yield block()
 
 
+def _squeezed(values: np.ndarray, sorted_keys: bool = False) -> bytes:
+    """The numbers' bytes by significance, sorted keys as their differences: the many
+    zeros then lie together and compress to little."""
+    if sorted_keys:
+        values = np.diff(values, prepend=values.dtype.type(0))
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+
+
+def _unsqueezed(data: bytes, kind: type, sorted_keys: bool = False) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    values = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    return values.cumsum(dtype=kind) if sorted_keys else values
+
+
 def _pair_bucket(pairs: np.ndarray, buckets: int) -> np.ndarray:
     return ((pairs * np.uint32(0x9E3779B1)) >> np.uint32(12)) % np.uint32(buckets)
 
@@ -127,16 +144,17 @@ def _pack(kind: str, bucket: np.ndarray, buckets: int, keys: np.ndarray, counts:
     rows = []
     for number in np.flatnonzero(np.diff(edges)).tolist():
         own = order[edges[number]:edges[number + 1]]
-        rows.append({"bucket": number, "kind": kind, "keys": keys[own].tobytes(), "block": block,
-                     "counts": None if counts is None else counts[own].tobytes()})
+        rows.append({"bucket": number, "kind": kind, "keys": _squeezed(keys[own], True), "block": block,
+                     "counts": None if counts is None else _squeezed(counts[own])})
     return pa.RecordBatch.from_pylist(rows, _PACKED)
 
 
 def _read(rows: pa.Table, kind: str, key: type) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys and their summed counts from the rows of a kind."""
     rows = rows.filter(pa.compute.equal(rows["kind"], kind))
-    keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), key)
-    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint64)
+    keys = np.concatenate([np.empty(0, key), *[_unsqueezed(data, key, True) for data in rows["keys"].to_pylist()]])
+    counts = np.concatenate([np.empty(0, np.uint64),
+                             *[_unsqueezed(data, np.uint64) for data in rows["counts"].to_pylist()]])
     order = keys.argsort(kind="stable")
     starts = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])) if len(keys) else order
     return keys[order][starts], np.add.reduceat(counts[order], starts) if len(keys) else counts
@@ -204,8 +222,8 @@ def count_pairs(training: DataFrame, words: WordModel, buckets: int) -> DataFram
 
     def merge(rows: pa.Table) -> pa.Table:
         keys, counts = _read(rows, "pairs", np.uint32)
-        return pa.Table.from_pylist([{"bucket": rows["bucket"][0].as_py(), "kind": "pairs", "keys": keys.tobytes(),
-                                      "counts": counts.tobytes()}], _PACKED)
+        return pa.Table.from_pylist([{"bucket": rows["bucket"][0].as_py(), "kind": "pairs",
+                                      "keys": _squeezed(keys, True), "counts": _squeezed(counts)}], _PACKED)
 
     return (training.select("doc_id", "text").mapInArrow(gather, _PACKED_COLUMNS)
             .groupBy("bucket").applyInArrow(merge, _PACKED_COLUMNS))
@@ -260,7 +278,7 @@ def score_texts(documents: DataFrame, counts: DataFrame, pairs: DataFrame, model
         for block, (docs, lengths, found, others) in enumerate(_blocks(batches, words.ids), first):
             yield pa.RecordBatch.from_pylist(
                 [{"bucket": block % buckets, "kind": "texts", "block": block, "docs": docs.tobytes(),
-                  "lengths": lengths.tobytes(), "keys": found.tobytes()},
+                  "lengths": lengths.tobytes(), "keys": _squeezed(found.astype(np.uint16))},
                  {"bucket": block % buckets, "kind": "others", "block": block, "keys": others.tobytes()}], _PACKED)
             asked = np.unique(found)
             yield _pack("pairs", _pair_bucket(asked, buckets), buckets, asked, block=block)
@@ -276,34 +294,35 @@ def score_texts(documents: DataFrame, counts: DataFrame, pairs: DataFrame, model
 
     def answer(rows: pa.Table) -> pa.Table:
         known = rows.filter(pa.compute.is_null(rows["block"]))
-        tables = {"pairs": (np.uint32, np.float32, _read(known, "pairs", np.uint32)),
-                  "words": (np.uint64, np.float64, _read(known, "words", np.uint64))}
+        tables = {"pairs": (np.uint32, _read(known, "pairs", np.uint32)),
+                  "words": (np.uint64, _read(known, "words", np.uint64))}
         answers = []
         for row in rows.filter(pa.compute.is_valid(rows["block"])).to_pylist():
             if row["kind"] in tables:  # the block's texts only pass through
-                key, count, table = tables[row["kind"]]
-                found = _lookup(np.frombuffer(row["keys"], key), table)
-                row |= {"keys": None, "counts": found.astype(count).tobytes()}
+                key, table = tables[row["kind"]]
+                found = _lookup(_unsqueezed(row["keys"], key, True), table)
+                row |= {"keys": None, "counts": _squeezed(found.astype(np.uint64))}
             answers.append(row)
         return pa.Table.from_pylist(answers, _PACKED)
 
-    def answered(rows: pa.Table, kind: str, asked: np.ndarray, bucket: np.ndarray, count: type) -> np.ndarray:
+    def answered(rows: pa.Table, kind: str, asked: np.ndarray, bucket: np.ndarray) -> np.ndarray:
         """Counts of the keys that a block asked for, in the keys' order."""
         rows = rows.filter(pa.compute.equal(rows["kind"], kind)).select(["bucket", "counts"]).sort_by("bucket")
         counts = np.empty(len(asked))
-        counts[np.argsort(bucket, kind="stable")] = np.frombuffer(b"".join(rows["counts"].to_pylist()), count)
+        counts[np.argsort(bucket, kind="stable")] = np.concatenate(
+            [np.empty(0), *[_unsqueezed(data, np.uint64) for data in rows["counts"].to_pylist()]])
         return counts
 
     def score(rows: pa.Table) -> pa.Table:
         texts, others = (rows.filter(pa.compute.equal(rows["kind"], kind)).to_pylist()[0] for kind in ("texts", "others"))
         docs, lengths = (np.frombuffer(texts[column], np.int64) for column in ("docs", "lengths"))
-        found = np.frombuffer(texts["keys"], np.uint32)
+        current = _unsqueezed(texts["keys"], np.uint16).astype(np.uint32)
+        found = _pairs(current)
         asked, at = np.unique(found, return_inverse=True)
-        scores = _score(model, asked, answered(rows, "pairs", asked, _pair_bucket(asked, buckets), np.float32))[at]
-        counts = words.counts[found & np.uint32(0xFFFF)]
-        other = (found & np.uint32(0xFFFF)) == OTHER
+        scores = _score(model, asked, answered(rows, "pairs", asked, _pair_bucket(asked, buckets)))[at]
+        counts, other = words.counts[current], current == OTHER
         asked, at = np.unique(np.frombuffer(others["keys"], np.uint64), return_inverse=True)
-        counts[other] = answered(rows, "words", asked, asked % np.uint64(buckets), np.float64)[at]
+        counts[other] = answered(rows, "words", asked, asked % np.uint64(buckets))[at]
         scores[other] += np.log10(words.probability(counts[other]) / words.other)
         starts = np.concatenate([[0], lengths.cumsum()[:-1]])
         return pa.table([docs, lengths.astype(np.float64), *np.add.reduceat(
