@@ -11,7 +11,14 @@ sources    declared schemas and readers for the input tables
 functions  column expressions: rounding, calendar periods, binning, test statistics
 operators  reusable DataFrame -> DataFrame building blocks
 plans      the reports, one function per report taking (spark, base_dir)
-streaming  incremental versions of three reports, driven by Structured Streaming
+streaming  incremental versions of some reports, driven by Structured Streaming
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry this package's code with them, so that executors need only the third-party libraries.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

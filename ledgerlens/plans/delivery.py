@@ -94,7 +94,7 @@ def segment_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     ev = _events(spark, base_dir).where(F.col("user_id").isNotNull())
     first = ev.groupBy("user_id").agg(F.min(F.struct("datetime", "source", "device_type")).alias("_f")) \
         .select("user_id", F.col("_f.source").alias("source"), F.col("_f.device_type").alias("device_type"))
-    orders = ev.where(F.col("event") == "order").select("user_id", "order_id", "revenue", "commission").distinct()
+    orders = ev.where(F.col("event") == "order").distinct()
     per_user = orders.groupBy("user_id").agg(
         F.count_distinct("order_id").alias("orders"), F.sum("revenue").alias("revenue"),
         F.sum(F.col("revenue") * F.col("commission")).alias("commission"))

@@ -202,17 +202,15 @@ def category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- acquisitions
 
-def _token_deals(spark, base_dir, max_price: int):
-    funded = _funded(spark, base_dir).where(F.col("funding_total") > 0)
-    deals = _acquisitions(spark, base_dir).where(F.col("price_amount") <= max_price) \
-        .select(F.col("id").alias("deal_id"), F.col("acquired_company_id").alias("company_id"))
-    return funded.join(deals, "company_id")
-
-
 def token_price_acquisitions(spark: SparkSession, base_dir: str, max_price: int = TOKEN_PRICE) -> DataFrame:
     """Funded companies sold for a token price, one row each, with funding total and deals."""
-    joined = _token_deals(spark, base_dir, max_price)
-    return joined.groupBy("company_id").agg(
+    return _sold_for_a_token(_funded(spark, base_dir), _acquisitions(spark, base_dir), max_price)
+
+
+def _sold_for_a_token(funded: DataFrame, acquisitions: DataFrame, max_price: int) -> DataFrame:
+    deals = acquisitions.where(F.col("price_amount") <= max_price).select(
+        F.col("id").alias("deal_id"), F.col("acquired_company_id").alias("company_id"))
+    return funded.where(F.col("funding_total") > 0).join(deals, "company_id").groupBy("company_id").agg(
         F.min("name").alias("name"), F.min("category_code").alias("category_code"),
         F.max("funding_total").alias("funding_total"), F.count_distinct("deal_id").cast("long").alias("deals"))
 
@@ -220,12 +218,12 @@ def token_price_acquisitions(spark: SparkSession, base_dir: str, max_price: int
 def price_fences(spark: SparkSession, base_dir: str, k: float = 1.5, max_price: int = TOKEN_PRICE) -> DataFrame:
     """IQR fences fitted on token-price sales, and the percent of all funded
     companies at or beyond them."""
-    fit = token_price_acquisitions(spark, base_dir, max_price)
+    funded = written_once(_funded(spark, base_dir).select("company_id", "name", "category_code", "funding_total"), "funded")
+    fit = _sold_for_a_token(funded, _acquisitions(spark, base_dir), max_price)
     q = exact_quantile_row(fit, "funding_total", [0.25, 0.75])
     q1, q3 = q[0], q[1]
     iqr = q3 - q1
     lower, upper = q1 - F.lit(k) * iqr, q3 + F.lit(k) * iqr
-    funded = _funded(spark, base_dir)
     share = funded.agg(F.count(F.lit(1)).alias("n"),
                        F.count_if(F.col("funding_total") <= lower).alias("lo"),
                        F.count_if(F.col("funding_total") >= upper).alias("hi"))

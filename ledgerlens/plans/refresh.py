@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,18 @@ def _run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+@contextmanager
+def shared(*inputs: DataFrame) -> Iterator[None]:
+    """Keep the results of these plans on the executors' disks while several reports
+    run. Spark uses them wherever a report contains the same plan."""
+    kept = [df.persist(StorageLevel.DISK_ONLY) for df in inputs]
+    try:
+        yield
+    finally:
+        for df in kept:
+            df.unpersist()
+
+
 def run_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """A new run folder of the job."""
     return f"{output_root(spark, out_dir)}/{job}/run={_run_id()}"
@@ -98,7 +112,7 @@ def app_unit_economics_refresh(spark: SparkSession, base_dir: str, out_dir: str
     """Source checks first (kept as a report table), then the eleven unit-economics tables."""
     folder = run_folder(spark, out_dir, "app_unit_economics")
     write_tables(spark, base_dir, {"app_source_checks": app.source_checks}, f"{folder}/checks")
-    return write_tables(spark, base_dir, {
+    reports = {
         "app_user_profiles": app.user_profiles,
         "app_active_users": app.active_users,
         "app_stickiness": app.stickiness,
@@ -110,7 +124,9 @@ def app_unit_economics_refresh(spark: SparkSession, base_dir: str, out_dir: str
         "app_spend_trend": app.spend_trend,
         "app_payback_curve": app.payback_curve,
         "app_roi_matrix": app.roi_matrix,
-    }, folder)
+    }
+    with shared(app.profiles(spark, base_dir)):
+        return write_tables(spark, base_dir, reports, folder)
 
 
 def trial_experiment_readout(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -162,11 +178,12 @@ def people_report_refresh(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 def listing_market_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The three listing-market tables."""
-    return write_tables(spark, base_dir, {
-        "listings_time_on_market": listings.time_on_market,
-        "listings_seasonality": listings.seasonality,
-        "listings_locality_ranking": listings.locality_ranking,
-    }, run_folder(spark, out_dir, "listing_market"))
+    with shared(listings.clean_flats_of(read_table(spark, base_dir, "flats"))):
+        return write_tables(spark, base_dir, {
+            "listings_time_on_market": listings.time_on_market,
+            "listings_seasonality": listings.seasonality,
+            "listings_locality_ranking": listings.locality_ranking,
+        }, run_folder(spark, out_dir, "listing_market"))
 
 
 # ---------------------------------------------------------------- ingest
@@ -197,7 +214,8 @@ def delivery_events_ingest(spark: SparkSession, base_dir: str, out_dir: str | No
     raw = read_table(spark, base_dir, "delivery_events").withColumn("reason", event_problems())
     raw.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{folder}/quarantine")
     clean = raw.where(F.col("reason").isNull()).drop("reason").distinct()
-    clean.write.mode("errorifexists").partitionBy("log_date").parquet(f"{folder}/clean")
+    # tasks of even size that hold few dates each, so that few files are written per date
+    clean.hint("rebalance", "log_date").write.mode("errorifexists").partitionBy("log_date").parquet(f"{folder}/clean")
     kept = spark.read.schema(clean.schema).parquet(f"{folder}/clean").groupBy("log_date").agg(F.count(F.lit(1)).alias("kept_rows"))
     read = raw.groupBy("log_date").agg(F.count(F.lit(1)).alias("rows_read"),
                                        F.count_if(F.col("reason").isNotNull()).alias("invalid_rows"))

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.clustering import kmeans_labels
 from ledgerlens.plans import delivery, funding, listings, refresh, trial
 from ledgerlens.streaming import jobs
 from tests.compare import assert_rows_match
@@ -203,3 +204,46 @@ def test_kmeans_elbow_and_clusters(spark, sf001):
     clusters = delivery.partner_clusters(spark, sf001).orderBy("cluster").collect()
     assert [r.cluster for r in clusters] == [0, 1, 2, 3]
     assert sum(r.restaurants for r in clusters) == n
+
+
+def _least_cost(points, k, restarts=60):
+    """Within-cluster sum of squares of the best of many k-means runs in NumPy."""
+    rng, best = np.random.default_rng(k), np.inf
+    for _ in range(restarts):
+        centres = points[rng.integers(len(points))][None]
+        while len(centres) < k:
+            far = ((points[:, None] - centres) ** 2).sum(2).min(1)
+            centres = np.vstack([centres, points[rng.choice(len(points), p=far / far.sum())]])
+        cost = np.inf
+        while True:
+            distance = ((points[:, None] - centres) ** 2).sum(2)
+            label, new = distance.argmin(1), distance.min(1).sum()
+            if new >= cost * (1 - 1e-9):
+                break
+            cost = new
+            centres = np.array([points[label == i].mean(0) if (label == i).any() else centres[i] for i in range(k)])
+        best = min(best, cost)
+    return best
+
+
+def test_clusterings_are_near_the_best_of_many_restarts(spark, sf001):
+    rows = _rows(delivery.partner_features(spark, sf001).where("avg_revenue is not null")
+                 .select("rest_id", "orders", "avg_revenue", "objects"))
+    raw = np.array([row[1:] for row in rows], float)
+    points = (raw - raw.mean(0)) / raw.std(0)
+    for k, cost in _rows(delivery.partner_kmeans_elbow(spark, sf001)):
+        assert cost <= 1.05 * _least_cost(points, k)
+    features = [f"{name}_z" for name in delivery.FEATURES]
+    labelled = kmeans_labels(delivery._cluster_points(spark, sf001), features, 4).select("cluster", *features).collect()
+    cost = sum(((group - group.mean(0)) ** 2).sum() for i in range(4)
+               for group in [np.array([row[1:] for row in labelled if row.cluster == i])])
+    assert cost <= 1.05 * _least_cost(points, 4)
+
+
+def test_each_run_replaces_what_its_tables_show(spark, data_dir):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    refresh.people_report_refresh(spark, data_dir, out)
+    written = refresh.people_report_refresh(spark, data_dir, out)
+    for name, n in _rows(written):
+        assert spark.table(name).count() == n
+    assert spark.table("people_with_education").count() == spark.read.parquet(f"{data_dir}/people.parquet").count()

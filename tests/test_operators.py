@@ -11,7 +11,9 @@ from ledgerlens.functions.binning import bin_by_edges
 from ledgerlens.functions.calendar import elapsed_days, period_start, weeks_between
 from ledgerlens.functions.numeric import exact_ratio
 from ledgerlens.functions.stats import normal_two_sided_p, t_two_sided_p, two_proportion_z
+from ledgerlens.operators import clustering
 from ledgerlens.operators.bootstrap import resampled_ranks
+from ledgerlens.operators.clustering import kmeans, kmeans_elbow
 from ledgerlens.operators.experiments import arm_moments, with_student_test, with_welch_test
 from ledgerlens.operators.funnel import funnel
 from ledgerlens.operators.profiling import box_summary, duplicate_profile, histogram
@@ -120,20 +122,29 @@ def test_rfm_scores(spark):
     assert out[1] == "311" and out[2] == "322" and out[4] == "133" and out[5] is None
 
 
-def test_best_kmeans_equals_one_fit_per_seed(spark):
+def test_kmeans_is_no_worse_than_mllib_from_any_seed(spark):
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    from ledgerlens.operators.clustering import best_kmeans
     rng = np.random.default_rng(3)
     pts = [(float(x), float(y)) for x, y in np.vstack([rng.normal(c, 0.4, (30, 2)) for c in (0, 3, 6)])]
-    feats = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(
-        spark.createDataFrame(pts, "x double, y double")).persist()
-    seeds = (7, 11, 23)
-    _, cost = best_kmeans(feats, 3, seeds)
-    alone = [KMeans(k=3, seed=s, maxIter=100, tol=1e-6).fit(feats).summary.trainingCost for s in seeds]
+    points = spark.createDataFrame(pts, "x double, y double")
+    feats = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points).persist()
+    alone = [KMeans(k=3, seed=s, maxIter=100, tol=1e-6).fit(feats).summary.trainingCost for s in (7, 11, 23)]
     feats.unpersist()
-    assert math.isclose(cost, min(alone), rel_tol=1e-12)
+    cost, centres = kmeans(points, ["x", "y"], [3])[3]
+    assert cost <= min(alone) * (1 + 1e-9) and centres.shape == (3, 2)
+    same = spark.createDataFrame([(1.0, 2.0)] * 4, "x double, y double")
+    assert kmeans_elbow(same, ["x", "y"], range(1, 6)) == [(1, 0.0), (2, 0.0), (3, 0.0), (4, 0.0), (5, None)]
+
+
+def test_kmeans_moves_on_from_its_sample_to_all_points(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "SAMPLE_POINTS", 40)
+    rng = np.random.default_rng(5)
+    values = np.concatenate([rng.normal(c, 1, 700) for c in (0, 8, 20)])
+    cost, centres = kmeans(spark.createDataFrame([(float(v),) for v in values], "x double"), ["x"], [3])[3]
+    assert np.allclose(sorted(centres.ravel()), [values[i:i + 700].mean() for i in (0, 700, 1400)], atol=0.05)
+    assert math.isclose(cost, sum(values[i:i + 700].var() * 700 for i in (0, 700, 1400)), rel_tol=0.01)
 
 
 def test_non_integral_counts_cover_missing_fractional_and_nan(spark):
