@@ -22,10 +22,10 @@ from ledgerlens.sources.tables import table_path
 #: Shorter lines, such as headings and table cells, count as repeats only if all words are equal.
 MIN_WORDS = 5
 BLOCKS = 3
-_LINES = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("digest", pa.binary()),
+_LINES = pa.schema([("doc_id", pa.int64()), ("line", pa.int64()), ("digest", pa.binary()),
                     ("outlines", pa.list_(pa.int64()))])
-_LINE_COLUMNS = "doc_id long, line int, digest binary, outlines array<long>"
-_VARIANT_COLUMNS = "doc_id long, line int, variant long, deleted int"
+_LINE_COLUMNS = "doc_id long, line long, digest binary, outlines array<long>"
+_VARIANT_COLUMNS = "doc_id long, line long, variant long, deleted int"
 
 
 def _signed(value: int) -> int:
@@ -68,14 +68,21 @@ def within_one_edit(a: list[str], b: list[str]) -> bool:
     return a[same + (len(a) >= len(b)):] == b[same + (len(b) >= len(a)):]
 
 
+def _numbered_from() -> Column:
+    """Number of a row's first line. It depends on the text, so that rows with the same
+    doc_id and different texts have different line numbers."""
+    return F.shiftleft(F.pmod(F.xxhash64("text"), F.lit(1 << 30)), 32)
+
+
 def document_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """doc_id, line number and digest of the words of every line that is not blank, and
     outlines of lines with enough words."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
-                for number, line in enumerate(text.split(b"\n")):
+            for doc_id, text, start in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)),
+                                           batch.column(2).to_pylist()):
+                for number, line in enumerate(text.split(b"\n"), start):
                     words = words_of(line)
                     if words:
                         rows.append((doc_id, number, xxh3_128_digest(b" ".join(words)),
@@ -83,7 +90,7 @@ def document_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
             yield pa.record_batch([pa.array(column, field.type) for column, field in
                                    zip(zip(*rows) if rows else [[]] * 4, _LINES)], schema=_LINES)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(split, _LINE_COLUMNS)
+    return documents.select(F.col("doc_id").cast("long"), "text", _numbered_from()).mapInArrow(split, _LINE_COLUMNS)
 
 
 def _line_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -93,17 +100,17 @@ def _line_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc_id, number, b" ".join(words_of(lines[number])).decode("utf-8"))
-                    for doc_id, text, numbers in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)),
-                                                     batch.column(2).to_pylist())
-                    for lines in [text.split(b"\n")] for number in numbers if number < len(lines)]
+            rows = [(doc_id, number, b" ".join(words_of(lines[number - start])).decode("utf-8"))
+                    for doc_id, text, numbers, start in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)),
+                                                            *(column.to_pylist() for column in batch.columns[2:]))
+                    for lines in [text.split(b"\n")] for number in numbers if 0 <= number - start < len(lines)]
             yield pa.record_batch([pa.array(column, kind) for column, kind in
-                                   zip(zip(*rows) if rows else [[]] * 3, (pa.int64(), pa.int32(), pa.string()))],
+                                   zip(zip(*rows) if rows else [[]] * 3, (pa.int64(), pa.int64(), pa.string()))],
                                   names=["doc_id", "line", "words"])
 
     return (documents.select(F.col("doc_id").cast("long"), "text")
             .join(broadcast_if_small(per_document), F.col("doc_id") == F.col("wanted_in"))
-            .select("doc_id", "text", "lines").mapInArrow(take, "doc_id long, line int, words string"))
+            .select("doc_id", "text", "lines", _numbered_from()).mapInArrow(take, "doc_id long, line long, words string"))
 
 
 def _near_repeats(documents: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -119,7 +126,7 @@ def _near_repeats(documents: DataFrame, distinct: DataFrame) -> DataFrame:
             for doc_id, line, words in zip(*(column.to_pylist() for column in batch.columns)):
                 hashes, deleted = deletion_variants(words.encode("utf-8").split(b" "))
                 yield pa.record_batch([pa.array([doc_id] * len(hashes), pa.int64()),
-                                       pa.array([line] * len(hashes), pa.int32()), pa.array(hashes),
+                                       pa.array([line] * len(hashes), pa.int64()), pa.array(hashes),
                                        pa.array(deleted, pa.int32())], names=["doc_id", "line", "variant", "deleted"])
 
     place = F.struct("doc_id", "line")
@@ -148,7 +155,7 @@ def _near_repeats(documents: DataFrame, distinct: DataFrame) -> DataFrame:
 
     return (pairs.join(text_of("place"), "place").join(text_of("head"), "head")
             .select("place.doc_id", "place.line", "place_words", "head_words")
-            .mapInArrow(confirm, "doc_id long, line int").distinct().select(place.alias("place")))
+            .mapInArrow(confirm, "doc_id long, line long").distinct().select(place.alias("place")))
 
 
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -157,8 +164,10 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     Lines are compared by their words, without regard to the case of A-Z and to white
     space; lines of fewer than `min_words` words are repeats only of equal ones, and blank
-    lines never are. A line near an earlier one is a repeat even if that one repeats a third. Rows without doc_id take
-    no part, and rows that share a doc_id are one document."""
+    lines never are. A line near an earlier one is a repeat even if that one repeats a third.
+    Rows without doc_id take no part. Rows that share a doc_id are documents of their own
+    if their texts differ, and one document if they are equal. Line numbers count from a
+    start that depends on the text."""
     documents = documents.where("doc_id is not null").select("doc_id", "text")
     lines = stored(document_lines(documents, min_words), "lines")
     distinct = stored(lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line")).alias("place"),
@@ -173,21 +182,20 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
             .groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("repeats")))
 
 
-def _without(text: Column, numbers: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(numbers, i))
-    return F.when(numbers.isNull(), text).otherwise(F.array_join(lines, "\n"))
-
-
-def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS,
+                        count_as: str = "lines_removed") -> DataFrame:
     """`documents` with its columns and rows, the repeated lines taken out of `text`, and
-    the number of lines taken out as the last column, lines_removed."""
+    the number of lines taken out as the last column, named `count_as`, in place of any
+    column of that name."""
     repeats = stored(repeated_lines(documents, min_words)
                      .select(F.col("doc_id").alias("_repeats_in"), F.col("repeats").alias("_repeats")), "removals")
     joined = documents.join(broadcast_if_small(repeats), F.col("doc_id") == F.col("_repeats_in"), "left")
-    columns = [c for c in documents.columns if c != "lines_removed"]
-    return joined.select(*[_without(F.col(c), F.col("_repeats")).alias(c) if c == "text" else F.col(c)
-                           for c in columns],
-                         F.coalesce(F.size("_repeats"), F.lit(0)).alias("lines_removed"))
+    joined, lines = joined.withColumn("_start", _numbered_from()), F.split("text", "\n")
+    kept = F.filter(lines, lambda _, i: ~F.array_contains("_repeats", i + F.col("_start")))
+    removed = F.coalesce(F.size(lines) - F.size(F.when(F.col("_repeats").isNotNull(), kept)), F.lit(0))
+    text = F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in documents.columns if c != count_as],
+                         removed.alias(count_as))
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

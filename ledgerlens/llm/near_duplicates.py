@@ -219,8 +219,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     Words stand between ASCII white space, with A-Z in lower case. A text of fewer words
     is one shingle; null, empty and blank texts have none and are linked with nothing,
-    like rows without doc_id. Rows that share a doc_id are one document. Equal sets are
-    compared once, however many documents have them."""
+    like rows without doc_id. Each row is compared by its own text, so rows that share a
+    doc_id and differ may be in two components. Equal sets are compared once, however
+    many documents have them."""
     documents = documents.select("doc_id", "text")
     sketches = stored(document_sketches(documents), "sketches")
     classes = (sketches.where("n_shingles > 0 and doc_id is not null").groupBy("fingerprint")

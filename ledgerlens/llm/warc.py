@@ -152,7 +152,8 @@ def resolve_revisits(spark: SparkSession, path: str, out_path: str, min_bytes: i
     Of the records with equal payloads of at least `min_bytes` bytes, the one with the
     largest page_id stays a response; the others become revisits of it with fresh
     headers. Only headers are shuffled by digest; payloads stay in their file. Records
-    without a page_id stay as they are."""
+    without a page_id stay as they are, and so do all records of the page with the
+    largest page_id if it was archived more than once."""
     headers = stored(read_headers(spark, path).where("page_id is not null"), "warc-headers")
     originals = (headers.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest")
                  .agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n"))

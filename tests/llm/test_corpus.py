@@ -224,6 +224,29 @@ def test_lines_within_one_word_of_an_earlier_one_go(spark, no_documents):
     assert within_one_edit(["a"], ["a", "b"]) and not within_one_edit(["a", "b"], ["b", "a"])
 
 
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    rows = [(1, "some words that stand here first\nunique"), (2, "some words that stand here first\nkept line"),
+            (2, "another text of the same id\nthis line stands nowhere else"), (3, "once"), (3, "once")]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), count_as="n").collect()
+    assert sorted(map(tuple, found)) == sorted(
+        [(1, rows[0][1], 0), (2, "kept line", 1), (2, rows[2][1], 0), (3, "once", 0), (3, "once", 0)])
+
+
+def test_near_duplicates_and_archives_of_repeated_ids(spark, tmp_path):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = near_duplicates(spark.createDataFrame([(1, text), (2, text), (2, "another text altogether, of id two")],
+                                                 "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in rows) == [(1, 1), (2, 1), (2, 2)]
+    pages = spark.createDataFrame([(1, "u", "<p>a"), (5, "u", "<p>a"), (5, "u", "<p>a")],
+                                  "page_id long, url string, html string")
+    write_archives(pages, f"{tmp_path}/raw")
+    resolve_revisits(spark, f"{tmp_path}/raw", f"{tmp_path}/resolved")
+    records = read_headers(spark, f"{tmp_path}/resolved").collect()
+    assert sorted((r.page_id, r.record_type, r.refers_to) for r in records if r.page_id == 5) == [
+        (5, "response", None)] * 2
+    assert [(r.record_type, r.refers_to) for r in records if r.page_id == 1] == [("revisit", 5)]
+
+
 def test_lines_with_one_of_two_equal_words_replaced_go(spark):
     rows = [(1, "very very good nice day"), (2, "very nice good nice day")]
     found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
