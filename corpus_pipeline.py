@@ -35,9 +35,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 def drop_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Take repeated lines out of the texts, and drop documents of which nothing is left."""
-    cleaned = (drop_repeated_lines(docs).where("lines_removed = 0 or text rlike '[^ \\t\\n\\r]'"))
+    cleaned = drop_repeated_lines(docs, count_as="_removed").where("_removed = 0 or text rlike '[^ \\t\\n\\r]'")
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("lines_removed") > 0, F.length("text"))
+        cleaned = cleaned.withColumn("n_chars", F.when(F.col("_removed") > 0, F.length("text"))
                                      .otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*docs.columns)
 
