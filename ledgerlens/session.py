@@ -3,6 +3,7 @@ shared folder that jobs write their tables into."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,15 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
 
 def written_once(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to a new folder below the shared one and return the table read back,
-    for results that several later steps read and that cost much to compute."""
-    path = f"{output_root(df.sparkSession)}/intermediate/{name}-{uuid.uuid4().hex}"
+    for results that several later steps read and that cost much to compute. Only a
+    session that runs in one process may go without a shared folder; it uses a temporary one."""
+    try:
+        root = output_root(df.sparkSession)
+    except ValueError:
+        master = df.sparkSession.conf.get("spark.master", "")
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise
+        root = tempfile.mkdtemp(prefix="run-")
+    path = f"{root}/intermediate/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
