@@ -1,8 +1,9 @@
-"""Token counts under a unigram vocabulary, without building the tokens.
+"""Token counts under a sentencepiece vocabulary, without building the tokens.
 
-The best segmentation of a text is a shortest-path search: an Aho-Corasick automaton
-lists the pieces that end at each character, and each character keeps only the best
-score up to it and that path's number of pieces."""
+An Aho-Corasick automaton lists the pieces that end at each character. Under a unigram
+vocabulary each character keeps the best score up to it and that path's number of pieces.
+A vocabulary of merges has ranks for scores; there each character keeps the one piece that
+the merges leave at the end of the text so far, and the number of pieces up to it."""
 
 from __future__ import annotations
 
@@ -23,7 +24,8 @@ SPACE = "▁"
 #: An unknown character scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 _CHUNKS = re.compile(r"\n| +[^ \n]*|[^ \n]+")
-_KNOWN_CHUNKS, _KNOWN_LENGTH = 300_000, 64
+_KNOWN_CHUNKS, _KNOWN_LENGTH, _KNOWN_PAIRS = 300_000, 64, 300_000
+_NO_PIECE = float("-inf")
 
 
 class PieceCounter(dict):
@@ -79,6 +81,65 @@ class PieceCounter(dict):
         return pieces[-1]
 
 
+class MergeCounter(PieceCounter):
+    """Number of pieces that merging by rank leaves of a chunk of text.
+
+    Neighbouring pieces merge while their union is in the vocabulary, best score first and
+    leftmost among equals. A segmentation is the one that merging yields exactly if each
+    two neighbours in it stay apart when merged alone. So of the pieces that end at a
+    character, one stays apart from the last piece before it, and that is the last piece
+    there. Characters outside the vocabulary count as their UTF-8 bytes."""
+
+    def __init__(self, pieces: Iterable[tuple[str, float]]):
+        pieces = list(pieces)
+        super().__init__(pieces)
+        self.scores = dict(pieces)
+        self.apart: dict[tuple[str, str], bool] = {}
+
+    def count_text(self, text: str) -> int:
+        """Pieces of a whole text, before which the tokenizer puts a space."""
+        return sum(map(self.__getitem__, _CHUNKS.findall(" " + text))) if text else 0
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        found = self.apart.get((left, right))
+        if found is None:
+            if len(self.apart) >= _KNOWN_PAIRS:
+                self.apart.clear()
+            found = self.apart[left, right] = self._merged(left + right) == [left, right]
+        return found
+
+    def _merged(self, text: str) -> list[str]:
+        parts = list(text)
+        while len(parts) > 1:
+            scores = [self.scores.get(a + b, _NO_PIECE) for a, b in zip(parts, parts[1:])]
+            best = max(scores)
+            if best == _NO_PIECE:
+                break
+            at = scores.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    def _segment(self, chunk: str) -> int:
+        last, pieces = [""] * (len(chunk) + 1), [0] * (len(chunk) + 1)
+        matches = self.automaton.iter(chunk)
+        end, found = next(matches, (-1, None))
+        for at, character in enumerate(chunk, 1):
+            while end == at - 1:
+                start = at - found[0]
+                piece = chunk[start:at]
+                if not last[at] and (self._stay_apart(last[start], piece) if last[start] else self._merged(piece) == [piece]):
+                    last[at], pieces[at] = piece, pieces[start] + 1
+                end, found = next(matches, (-1, None))
+            if not last[at]:  # nothing merges with a character outside the vocabulary
+                pieces[at] = pieces[at - 1] + len(character.encode("utf-8"))
+        return pieces[-1]
+
+
+def piece_counter(pieces: list[tuple[str, float]]) -> PieceCounter:
+    """The counter for a vocabulary: merge ranks are whole numbers, log probabilities are not."""
+    return (MergeCounter if all(score == int(score) for _, score in pieces) else PieceCounter)(pieces)
+
+
 def vocabulary(path: str) -> list[tuple[str, float]]:
     """Pieces and scores of a sentencepiece model file, without control and byte pieces."""
     model = SentencePieceProcessor(model_file=path)
@@ -90,7 +151,7 @@ def count_tokens(documents: DataFrame, model_path: str) -> DataFrame:
     """doc_id and n_tokens of every row of `documents` (doc_id, text); other columns are
     ignored. Null and empty texts have no tokens; repeated rows are counted each."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PieceCounter(vocabulary(model_path))
+        counter = piece_counter(vocabulary(model_path))
         for batch in batches:
             counts = [counter.count_text(text.decode("utf-8")) for text in text_bytes(batch.column(1))]
             yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64())], names=["doc_id", "n_tokens"])

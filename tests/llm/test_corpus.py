@@ -13,6 +13,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from ledgerlens.llm import language_model as lm
@@ -199,7 +200,7 @@ def test_neighbours_find_nine_of_ten(spark):
     assert nearest(table.limit(0), table.limit(0)).count() == 0
 
 
-def test_token_counts_equal_the_tokenizer(documents):
+def test_token_counts_equal_the_unigram_tokenizer():
     pieces = [("▁", -2.0), ("w", -2.0), ("▁w", -3.0), ("1", -2.0), ("2", -2.0), ("12", -4.0), ("▁w1", -5.0), ("one", -3.0)]
     vocabulary = pieces + [(f"<0x{i:02X}>", 0.0) for i in range(256)] + [("<unk>", 0.0)]
     tokenizer = Tokenizer(models.Unigram(vocabulary, unk_id=len(vocabulary) - 1, byte_fallback=True))
@@ -207,8 +208,17 @@ def test_token_counts_equal_the_tokenizer(documents):
     counter = PieceCounter(pieces)
     for text in ["w12 w121", "one  w1 ", " lead", "é\n\nw1", "", "1" * 50]:
         assert counter.count_text(text) == len(tokenizer.encode(text).ids), text
-    counts = count_tokens(documents, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    assert counts.where("n_tokens = 0").count() == 2
+
+
+def test_token_counts_equal_those_of_merges(spark, no_documents, texts, sf001):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    corpus = [r.text for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("text").collect()]
+    corpus += [*texts, "a" * 500, " lead", "▁x ▁", "<s> </s> <0x0A>", "\t\tfoo   bar   \n x", "全著作権所有 😀😀", "=---" * 9]
+    tokenizer = SentencePieceProcessor(model_file=path)
+    table = spark.createDataFrame(list(enumerate(corpus)), "doc_id long, text string")
+    assert {r.doc_id: r.n_tokens for r in count_tokens(table, path).collect()} == {
+        i: len(ids) for i, ids in enumerate(tokenizer.encode([text or "" for text in corpus]))}
+    assert count_tokens(no_documents, path).count() == 0
 
 
 def test_lines_within_one_word_of_an_earlier_one_go(spark, no_documents):
