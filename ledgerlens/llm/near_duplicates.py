@@ -31,10 +31,9 @@ BANDS, BAND_REGISTERS = 40, 4
 REGISTERS = 480
 #: Spacing of register values, rate of the hashes, and largest value.
 BASE, RATE, LARGEST = 1.001, 20.0, 65_535
-#: Four and a half standard deviations of the similarity that the registers estimate.
-MARGIN = 0.09
-#: Three and a half of them, for pairs that two rounds of comparisons have left apart.
-LAST_MARGIN = 0.07
+#: Six standard deviations of the similarity that the registers estimate: one pair at the
+#: limit in a thousand million falls short of it.
+MARGIN = 0.12
 #: Rows of one bucket that a task compares; larger buckets are cut into blocks of about so many.
 BUCKET_ROWS = 2000
 _FACTORS = np.array([xxh3_64_intdigest(b"register %d" % i) | 1 for i in range(REGISTERS)], np.uint64).astype(np.uint32)
@@ -188,11 +187,11 @@ def _open_pairs(buckets: DataFrame, sets: DataFrame, components: DataFrame) -> D
         for row in range(first):
             start = first if first < len(ids) else row + 1
             others = start + np.flatnonzero(component[start:] != component[row])
-            others = others[(registers[others] == registers[row]).mean(axis=1) >= PERCENT / 100 - LAST_MARGIN - 0.02]
+            others = others[(registers[others] == registers[row]).mean(axis=1) >= PERCENT / 100 - MARGIN - 0.02]
             if len(others):
                 similar = joint_similarity(np.broadcast_to(registers[row], (len(others), REGISTERS)),
                                            registers[others], np.full(len(others), sizes[row]), sizes[others])
-                others = others[similar >= PERCENT / 100 - LAST_MARGIN]
+                others = others[similar >= PERCENT / 100 - MARGIN]
                 others = others[~(bands[others, :own] == bands[row, :own]).all(axis=2).any(axis=1)]
                 found.append(pa.table({"a": np.full(len(others), ids[row]), "b": ids[others]}))
         return pa.concat_tables(found)
