@@ -2,11 +2,12 @@
 
 Word pairs have Good-Turing discounted counts; the probability that the discount frees
 goes to the words not seen after a context, in proportion to their discounted word
-counts, with weights that make every distribution sum to one. Pairs are kept for the
-most frequent words and one class for all others; within the class a word has its own
-word probability. The counts lie in buckets of packed arrays. Each block of texts asks the
-buckets once for every different pair that it has and then scores its texts, so no task
-holds the whole model and what travels grows with the tokens."""
+counts, with weights that make every distribution sum to one. Every word of the training
+texts has its own counts. The most frequent words have short ids and their weights are
+known to all tasks; the others are known by 64-bit hashes, and their counts and weights lie
+in the same buckets of packed arrays as the pairs that hold them. Each block of texts asks
+the buckets once for every different pair that it has and then scores its texts, so no
+task holds the whole model and what travels grows with the tokens."""
 
 from __future__ import annotations
 
@@ -23,20 +24,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import stored
-from ledgerlens.llm.text import text_bytes, word_hashes, words_of
+from ledgerlens.llm.text import mixed, text_bytes, word_hashes, words_of
 from ledgerlens.sources.tables import table_path
 
-#: Words with pair counts of their own. Two more ids stand for all others and a text's end.
+#: Words with short ids. Id 0 marks the place of any other word, id 1 a text's end.
 VOCABULARY = 65_534
 OTHER, END = 0, 1
+#: Words without id are known by their hash with the highest bit set.
+_RARE = np.uint64(1 << 63)
+_IDS = np.uint64(1 << 16)
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Tokens that a task gathers before it sorts them into buckets, and tokens of a bucket.
-BLOCK_TOKENS, BUCKET_TOKENS = 700_000, 4_000_000
+BLOCK_TOKENS, BUCKET_TOKENS = 700_000, 3_000_000
 _KNOWN_WORDS = 200_000
 _PACKED = pa.schema([("bucket", pa.int32()), ("kind", pa.string()), ("docs", pa.binary()), ("lengths", pa.binary()),
-                     ("keys", pa.binary()), ("counts", pa.binary()), ("block", pa.int64())])
-_PACKED_COLUMNS = "bucket int, kind string, docs binary, lengths binary, keys binary, counts binary, block long"
+                     ("keys", pa.binary()), ("others", pa.binary()), ("counts", pa.binary()), ("block", pa.int64())])
+_PACKED_COLUMNS = ("bucket int, kind string, docs binary, lengths binary, keys binary, others binary, "
+                   "counts binary, block long")
 
 
 def discounts(types: np.ndarray) -> np.ndarray:
@@ -67,55 +72,89 @@ class WordModel:
     types: int
     factors: np.ndarray
     unseen: float
-    other: float
+    mass: float
 
     def probability(self, counts: np.ndarray) -> np.ndarray:
         """Of words by their count; 0 stands for any word not seen in training."""
         seen = self.factors[_by_count(counts)] * counts / max(self.tokens, 1) * (1 - self.unseen) / self.mass
         return np.where(counts > 0, seen, self.unseen)
 
-    mass: float = 1.0
-
 
 @dataclass
 class PairModel:
-    """What turns pair counts into probabilities, by the context's id."""
+    """What turns pair counts into probabilities. `scale` and `backoff` are by the id of a
+    frequent context; other contexts have theirs in the buckets."""
 
     words: WordModel
     factors: np.ndarray
-    seen_scale: np.ndarray
+    scale: np.ndarray
     backoff: np.ndarray
     buckets: int
 
 
-def _pairs(tokens: np.ndarray) -> np.ndarray:
-    """Each token with the one before it. Every text ends with END, which starts the next."""
-    return np.append(np.uint32(END), tokens[:-1]) << np.uint32(16) | tokens
+def _context_weights(total: np.ndarray, seen: np.ndarray, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Factor of a context's discounted pair counts, and of the word probabilities of what
+    was not seen after it. `total` has its count, `seen` the sum of its discounted pair counts
+    and `covered` the word probability of all that was seen after it."""
+    share = seen / np.maximum(total, 1)
+    free = np.maximum(1 - share, 1 / (total + 1))
+    free[1 - covered < 1e-9] = 0  # every word was seen after it
+    scale = np.where(total > 0, (1 - free) / np.maximum(seen, 1e-300), 0)
+    return scale, np.where(total > 0, free / np.maximum(1 - covered, 1e-9), 1)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], ids: dict[bytes, int]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Documents in blocks: doc ids, their numbers of tokens, all pairs (context id in
-    the upper half), and hashes of the words of the class OTHER in the same order."""
-    docs, lengths, tokens, others, size = [], [], [], [], 0
-
-    def block() -> tuple[np.ndarray, ...]:
-        return (np.array(docs, np.int64), np.array(lengths, np.int64),
-                _pairs(np.concatenate(tokens).astype(np.uint32)), np.concatenate(others))
-
+    """Documents in blocks: doc ids, their numbers of tokens, and all tokens as ids or hashes."""
+    docs, lengths, tokens, size = [], [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
             words = words_of(text)
-            found = np.fromiter(map(ids.get, words, repeat(OTHER)), np.uint16, len(words))
+            found = np.fromiter(map(ids.get, words, repeat(OTHER)), np.uint64, len(words))
+            rare = np.flatnonzero(found == OTHER)
+            found[rare] = word_hashes([words[at] for at in rare.tolist()]) | _RARE
             docs.append(doc_id)
             lengths.append(len(words) + 1)
-            tokens += [found, np.array([END], np.uint16)]
-            others.append(word_hashes([words[at] for at in np.flatnonzero(found == OTHER).tolist()]))
+            tokens += [found, np.array([END], np.uint64)]
             size += len(words) + 1
             if size >= BLOCK_TOKENS:
-                yield block()
-                docs, lengths, tokens, others, size = [], [], [], [], 0
+                yield np.array(docs, np.int64), np.array(lengths, np.int64), np.concatenate(tokens)
+                docs, lengths, tokens, size = [], [], [], 0
     if docs:
-        yield block()
+        yield np.array(docs, np.int64), np.array(lengths, np.int64), np.concatenate(tokens)
+
+
+def _before(tokens: np.ndarray) -> np.ndarray:
+    """Each token's context. Every text ends with END, which starts the next."""
+    return np.append(np.uint64(END), tokens[:-1])
+
+
+def _pair_keys(context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two numbers for each pair. The first decides on its bucket: both ids together, or the
+    word's hash, or the context's if only that has one. The second tells the rest: 0, or the
+    context, or the word's id above all contexts' ids."""
+    rare_word, rare_context = word >= _RARE, context >= _RARE
+    keys = np.where(rare_word, word, np.where(rare_context, context, context * _IDS + word))
+    return keys, np.where(rare_word, context, np.where(rare_context, word + _IDS, np.uint64(0)))
+
+
+def _pair_parts(keys: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Context and word of each pair, from its two numbers."""
+    rare, after = keys >= _RARE, (others >= _IDS) & (others < _RARE)
+    return (np.where(~rare, keys // _IDS, np.where(after, keys, others)),
+            np.where(~rare, keys % _IDS, np.where(after, others - _IDS, keys)))
+
+
+def _joint(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return mixed(mixed(keys) + others)
+
+
+def _distinct(keys: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The different pairs, sorted by key, their numbers, and which of them each pair is."""
+    _, first, at, counts = np.unique(_joint(keys, others), return_index=True, return_inverse=True, return_counts=True)
+    order = keys[first].argsort(kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return keys[first][order], others[first][order], counts[order].astype(np.uint64), place[at]
 
 
 def _squeezed(values: np.ndarray, sorted_keys: bool = False) -> bytes:
@@ -132,40 +171,38 @@ def _unsqueezed(data: bytes, kind: type, sorted_keys: bool = False) -> np.ndarra
     return values.cumsum(dtype=kind) if sorted_keys else values
 
 
-def _pair_bucket(pairs: np.ndarray, buckets: int) -> np.ndarray:
-    return ((pairs * np.uint32(0x9E3779B1)) >> np.uint32(12)) % np.uint32(buckets)
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return mixed(keys) % np.uint64(buckets)
 
 
-def _pack(kind: str, bucket: np.ndarray, buckets: int, keys: np.ndarray, counts: np.ndarray | None = None,
+def _pack(kind: str, buckets: int, keys: np.ndarray, others: np.ndarray, counts: np.ndarray | None = None,
           block: int | None = None) -> pa.RecordBatch:
-    """One row per bucket with its keys, and either their counts or the block that asks for them."""
+    """One row per bucket with its sorted keys, and either their counts or the block that asks for them."""
+    bucket = _bucket(keys, buckets)
     order = np.argsort(bucket, kind="stable")
-    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
     rows = []
     for number in np.flatnonzero(np.diff(edges)).tolist():
         own = order[edges[number]:edges[number + 1]]
         rows.append({"bucket": number, "kind": kind, "keys": _squeezed(keys[own], True), "block": block,
-                     "counts": None if counts is None else _squeezed(counts[own])})
+                     "others": _squeezed(others[own]), "counts": None if counts is None else _squeezed(counts[own])})
     return pa.RecordBatch.from_pylist(rows, _PACKED)
 
 
-def _read(rows: pa.Table, kind: str, key: type) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys and their summed counts from the rows of a kind."""
+def _read(rows: pa.Table, kind: str, value: type = np.uint64) -> list[np.ndarray]:
+    """keys, others and counts from all rows of a kind; the last two are of type `value`."""
     rows = rows.filter(pa.compute.equal(rows["kind"], kind))
-    keys = np.concatenate([np.empty(0, key), *[_unsqueezed(data, key, True) for data in rows["keys"].to_pylist()]])
-    counts = np.concatenate([np.empty(0, np.uint64),
-                             *[_unsqueezed(data, np.uint64) for data in rows["counts"].to_pylist()]])
-    order = keys.argsort(kind="stable")
-    starts = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])) if len(keys) else order
-    return keys[order][starts], np.add.reduceat(counts[order], starts) if len(keys) else counts
+    return [np.concatenate([np.empty(0, kind_of), *[_unsqueezed(data, kind_of, name == "keys")
+                                                    for data in rows[name].to_pylist()]])
+            for name, kind_of in (("keys", np.uint64), ("others", value), ("counts", value))]
 
 
-def _lookup(keys: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Counts of the keys, 0 for those that the table lacks."""
-    if not len(table[0]):
-        return np.zeros(len(keys))
-    at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
-    return np.where(table[0][at] == keys, table[1][at], 0).astype(np.float64)
+def _find(wanted: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the wanted numbers stand among sorted keys, and whether they do."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
 
 def count_words(training: DataFrame) -> DataFrame:
@@ -198,139 +235,184 @@ def fit_words(counts: DataFrame, n_texts: int) -> WordModel:
     factors = discounts(types)
     mass = (sum(factors[min(count, DISCOUNTED + 1)] * n for count, (_, n) in spread.items())
             + factors[min(n_texts, DISCOUNTED + 1)] * n_texts) / max(tokens, 1)
-    model = WordModel(dict(zip(top["word"].to_pylist(), range(2, 2 + top.num_rows))),
-                      np.concatenate([[0, n_texts], top["n"].to_numpy()]).astype(np.float64),
-                      tokens, int(types.sum()) + (n_texts > 0), factors,
-                      max(1 - mass, 1 / (tokens + 1)), 0.0, mass or 1.0)
-    model.other = max(1 - model.probability(model.counts)[1:].sum(), model.unseen)
-    return model
-
-
-def _class_probability(words: WordModel) -> np.ndarray:
-    """Word probabilities by id, the whole class for OTHER."""
-    found = words.probability(words.counts)
-    found[OTHER] = words.other
-    return found
+    return WordModel(dict(zip(top["word"].to_pylist(), range(2, 2 + top.num_rows))),
+                     np.concatenate([[0, n_texts], top["n"].to_numpy()]).astype(np.float64),
+                     tokens, int(types.sum()) + (n_texts > 0), factors,
+                     max(1 - mass, 1 / (tokens + 1)), mass or 1.0)
 
 
 def count_pairs(training: DataFrame, words: WordModel, buckets: int) -> DataFrame:
-    """Packed rows of each bucket's sorted distinct pairs and their counts."""
+    """Packed rows of each bucket's distinct pairs and their counts."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, pairs, _ in _blocks(batches, words.ids):
-            found, counts = np.unique(pairs, return_counts=True)
-            yield _pack("pairs", _pair_bucket(found, buckets), buckets, found, counts.astype(np.uint64))
+        for _, _, tokens in _blocks(batches, words.ids):
+            yield _pack("pairs", buckets, *_distinct(*_pair_keys(_before(tokens), tokens))[:3])
 
     def merge(rows: pa.Table) -> pa.Table:
-        keys, counts = _read(rows, "pairs", np.uint32)
-        return pa.Table.from_pylist([{"bucket": rows["bucket"][0].as_py(), "kind": "pairs",
-                                      "keys": _squeezed(keys, True), "counts": _squeezed(counts)}], _PACKED)
+        number = rows["bucket"][0].as_py()
+        keys, others, counts = _read(rows, "pairs")
+        found, partners, _, at = _distinct(keys, others)
+        total = np.bincount(at, counts, len(found)).astype(np.uint64)
+        return pa.Table.from_pylist([{"bucket": number, "kind": "pairs", "keys": _squeezed(found, True),
+                                      "others": _squeezed(partners), "counts": _squeezed(total)}], _PACKED)
 
     return (training.select("doc_id", "text").mapInArrow(gather, _PACKED_COLUMNS)
             .groupBy("bucket").applyInArrow(merge, _PACKED_COLUMNS))
 
 
-def fit_pairs(pairs: DataFrame, words: WordModel, buckets: int) -> PairModel:
-    """Discounts and backoff weights from stored pair counts, summed by context."""
-    lower = _class_probability(words)
+def _rare_words(keys: np.ndarray, word: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts of a bucket's words without id. Each token is the word of one pair."""
+    found, at = np.unique(keys[keys >= _RARE], return_inverse=True)
+    own = (word == keys)[keys >= _RARE]
+    return found, np.bincount(at[own], counts[keys >= _RARE][own], len(found))
+
+
+def _word_probability(words: WordModel, word: np.ndarray, rare: np.ndarray, rare_counts: np.ndarray) -> np.ndarray:
+    """Probabilities of words by id or hash; `rare` has all hashes among them."""
+    return words.probability(_by_word(word, words.counts, rare, rare_counts))
+
 
+def _by_word(word: np.ndarray, common: np.ndarray, rare: np.ndarray, of_rare: np.ndarray) -> np.ndarray:
+    """Values of words, from `common` by id or from `of_rare` by place in the sorted hashes `rare`."""
+    hashed = word >= _RARE
+    found = common[np.where(hashed, np.uint64(0), word).astype(np.int64)].astype(np.float64)
+    found[hashed] = of_rare[np.searchsorted(rare, word[hashed])]
+    return found
+
+
+def fit_pairs(pairs: DataFrame, words: WordModel, buckets: int) -> PairModel:
+    """Discounts from stored pair counts, and the weights of the frequent contexts."""
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                keys, counts = _read(pa.Table.from_batches([batch.slice(row, 1)]), "pairs", np.uint32)
-                group = (keys >> np.uint32(16)).astype(np.int64) * 8 + np.minimum(counts, DISCOUNTED + 2).astype(np.int64)
-                groups, at = np.unique(group, return_inverse=True)
+                keys, others, counts = _read(pa.Table.from_batches([batch.slice(row, 1)]), "pairs")
+                context, word = _pair_parts(keys, others)
+                lower = _word_probability(words, word, *_rare_words(keys, word, counts))
+                # contexts without id only add to how many pairs have which count
+                group = np.where(context >= _RARE, np.uint64(OTHER), context) * np.uint64(8) + np.minimum(
+                    counts, np.uint64(DISCOUNTED + 2))
+                groups, at = np.unique(group.astype(np.int64), return_inverse=True)
                 yield pa.record_batch(
                     [pa.array(groups), *[pa.array(np.bincount(at, x, len(groups))) for x in
-                                         (np.ones(len(keys)), counts.astype(np.float64), lower[keys & np.uint32(0xFFFF)])]],
+                                         (np.ones(len(keys)), counts.astype(np.float64), lower)]],
                     names=["part", "types", "tokens", "lower"])
 
     found = (pairs.mapInArrow(sums, "part long, types double, tokens double, lower double")
              .groupBy("part").agg(F.sum("types"), F.sum("tokens"), F.sum("lower")).toArrow())
-    part, types, tokens, lower_sum = (column.to_numpy() for column in found.columns)
+    part, types, tokens, lower = (column.to_numpy() for column in found.columns)
     context, count = part // 8, part % 8
     factors = discounts(np.bincount(count, types, DISCOUNTED + 3))
     size = len(words.counts)
-    total = np.bincount(context, tokens, size)
-    seen = np.bincount(context, tokens * factors[_by_count(count)], size) / np.maximum(total, 1)
-    covered = np.bincount(context, lower_sum, size)
-    free = np.maximum(1 - seen, 1 / (total + 1))
-    free[1 - covered < 1e-9] = 0  # every word was seen after it
-    scale = np.where(total > 0, (1 - free) / np.maximum(seen, 1e-300), 0)
-    backoff = np.where(total > 0, free / np.maximum(1 - covered, 1e-9), 1)
-    return PairModel(words, factors, scale / np.maximum(total, 1), backoff, buckets)
-
-
-def _score(model: PairModel, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """log10 probability of each pair's second id after its first."""
-    context, word = pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)
-    seen = model.factors[_by_count(counts)] * counts * model.seen_scale[context]
-    lower = model.backoff[context] * _class_probability(model.words)[word]
-    return np.log10(np.where(counts > 0, seen, lower))
-
-
-def score_texts(documents: DataFrame, counts: DataFrame, pairs: DataFrame, model: PairModel) -> DataFrame:
+    scale, backoff = _context_weights(*[np.bincount(context, x, size) for x in (
+        tokens, tokens * factors[_by_count(count)], lower)])
+    return PairModel(words, factors, scale, backoff, buckets)
+
+
+def _sums_by_context(model: PairModel, keys: np.ndarray, others: np.ndarray, counts: np.ndarray,
+                     elsewhere: bool) -> tuple[np.ndarray, ...]:
+    """Contexts without id in a bucket's pairs, with the sums of their discounted counts and
+    of the word probabilities: those whose own bucket is another (`elsewhere`), or this one."""
+    context, word = _pair_parts(keys, others)
+    lower = _word_probability(model.words, word, *_rare_words(keys, word, counts))
+    chosen = (context >= _RARE) & ((word >= _RARE) == elsewhere)
+    found, at = np.unique(context[chosen], return_inverse=True)
+    seen = (model.factors[_by_count(counts)] * counts)[chosen]
+    return found, np.bincount(at, seen, len(found)), np.bincount(at, lower[chosen], len(found))
+
+
+def _rare_contexts(model: PairModel, known: pa.Table, pairs: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Hashes, counts, scales and backoff weights of a bucket's words without id."""
+    keys, others, counts = pairs
+    rare, total = _rare_words(keys, _pair_parts(keys, others)[1], counts)
+    seen, covered = np.zeros(len(rare)), np.zeros(len(rare))
+    for context, some_seen, some_covered in (_sums_by_context(model, *pairs, elsewhere=False),
+                                             _read(known, "contexts", np.float64)):
+        at = np.searchsorted(rare, context)
+        seen += np.bincount(at, some_seen, len(rare))
+        covered += np.bincount(at, some_covered, len(rare))
+    return rare, total, *_context_weights(total, seen, covered)
+
+
+def _score(model: PairModel, counts: np.ndarray, scale: np.ndarray, backoff: np.ndarray,
+           word_counts: np.ndarray) -> np.ndarray:
+    """log10 probability of words after their contexts, by the counts of the pairs."""
+    seen = model.factors[_by_count(counts)] * counts * scale
+    return np.log10(np.where(counts > 0, seen, backoff * model.words.probability(word_counts)))
+
+
+def score_texts(documents: DataFrame, pairs: DataFrame, model: PairModel) -> DataFrame:
     """doc_id, n_tokens, n_known, count_score (sum of log10 of each token's count plus
     one) and score (log10 probability of the text)."""
     words, buckets = model.words, model.buckets
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for block, (docs, lengths, found, others) in enumerate(_blocks(batches, words.ids), first):
+        for block, (docs, lengths, tokens) in enumerate(_blocks(batches, words.ids), first):
+            rare = tokens >= _RARE
+            different, at = np.unique(tokens[rare], return_inverse=True)
             yield pa.RecordBatch.from_pylist(
                 [{"bucket": block % buckets, "kind": "texts", "block": block, "docs": docs.tobytes(),
-                  "lengths": lengths.tobytes(), "keys": _squeezed(found.astype(np.uint16))},
-                 {"bucket": block % buckets, "kind": "others", "block": block, "keys": others.tobytes()}], _PACKED)
-            asked = np.unique(found)
-            yield _pack("pairs", _pair_bucket(asked, buckets), buckets, asked, block=block)
-            asked = np.unique(others)
-            yield _pack("words", asked % np.uint64(buckets), buckets, asked, block=block)
-
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                  "lengths": lengths.tobytes(), "keys": _squeezed(np.where(rare, np.uint64(OTHER), tokens).astype(np.uint16)),
+                  "others": _squeezed(different, True), "counts": _squeezed(at.astype(np.uint32))}], _PACKED)
+            yield _pack("pairs", buckets, *_distinct(*_pair_keys(_before(tokens), tokens))[:2], block=block)
+
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rare = [(word, n) for word, n in zip(*(column.to_pylist() for column in batch.columns))
-                    if word not in words.ids]
-            keys = word_hashes([word for word, _ in rare])
-            yield _pack("words", keys % np.uint64(buckets), buckets, keys, np.array([n for _, n in rare], np.uint64))
+            for row in range(batch.num_rows):
+                bucket = _read(pa.Table.from_batches([batch.slice(row, 1)]), "pairs")
+                yield _pack("contexts", buckets, *_sums_by_context(model, *bucket, elsewhere=True))
 
     def answer(rows: pa.Table) -> pa.Table:
-        known = rows.filter(pa.compute.is_null(rows["block"]))
-        tables = {"pairs": (np.uint32, _read(known, "pairs", np.uint32)),
-                  "words": (np.uint64, _read(known, "words", np.uint64))}
+        asking = pa.compute.is_valid(rows["block"])
+        known = rows.filter(pa.compute.invert(asking))
+        keys, others, counts = pairs_of_bucket = _read(known, "pairs")
+        rare, *weights = _rare_contexts(model, known, pairs_of_bucket)
+        joint = _joint(keys, others)
+        order = joint.argsort()
+        joint, counts = joint[order], counts[order]
         answers = []
-        for row in rows.filter(pa.compute.is_valid(rows["block"])).to_pylist():
-            if row["kind"] in tables:  # the block's texts only pass through
-                key, table = tables[row["kind"]]
-                found = _lookup(_unsqueezed(row["keys"], key, True), table)
-                row |= {"keys": None, "counts": _squeezed(found.astype(np.uint64))}
+        for row in rows.filter(asking).to_pylist():
+            if row["kind"] == "pairs":  # the block's texts only pass through
+                asked = _unsqueezed(row["keys"], np.uint64, True)
+                at, found = _find(_joint(asked, _unsqueezed(row["others"], np.uint64)), joint)
+                row |= {"keys": None, "others": None, "counts": _squeezed(
+                    np.where(found, counts[at], 0).astype(np.uint64) if len(counts) else np.zeros(len(at), np.uint64))}
+                at, found = _find(np.unique(asked[asked >= _RARE]), rare)
+                total, scale, backoff = (np.where(found, x[at], missing) if len(x) else np.full(len(at), missing)
+                                         for x, missing in zip(weights, (0.0, 0.0, 1.0)))
+                answers.append({"bucket": row["bucket"], "kind": "words", "block": row["block"],
+                                "keys": _squeezed(total.astype(np.uint64)), "others": _squeezed(scale.astype(np.float32)),
+                                "counts": _squeezed(backoff.astype(np.float32))})
             answers.append(row)
         return pa.Table.from_pylist(answers, _PACKED)
 
-    def answered(rows: pa.Table, kind: str, asked: np.ndarray, bucket: np.ndarray) -> np.ndarray:
-        """Counts of the keys that a block asked for, in the keys' order."""
-        rows = rows.filter(pa.compute.equal(rows["kind"], kind)).select(["bucket", "counts"]).sort_by("bucket")
-        counts = np.empty(len(asked))
-        counts[np.argsort(bucket, kind="stable")] = np.concatenate(
-            [np.empty(0), *[_unsqueezed(data, np.uint64) for data in rows["counts"].to_pylist()]])
-        return counts
+    def answered(rows: pa.Table, kind: str, column: str, value: type, asked: np.ndarray) -> np.ndarray:
+        """What the buckets answered to a block's sorted keys, in the keys' order."""
+        rows = rows.filter(pa.compute.equal(rows["kind"], kind)).select(["bucket", column]).sort_by("bucket")
+        found = np.empty(len(asked))
+        found[np.argsort(_bucket(asked, buckets), kind="stable")] = np.concatenate(
+            [np.empty(0), *[_unsqueezed(data, value) for data in rows[column].to_pylist()]])
+        return found
 
     def score(rows: pa.Table) -> pa.Table:
-        texts, others = (rows.filter(pa.compute.equal(rows["kind"], kind)).to_pylist()[0] for kind in ("texts", "others"))
+        texts = rows.filter(pa.compute.equal(rows["kind"], "texts")).to_pylist()[0]
         docs, lengths = (np.frombuffer(texts[column], np.int64) for column in ("docs", "lengths"))
-        current = _unsqueezed(texts["keys"], np.uint16).astype(np.uint32)
-        found = _pairs(current)
-        asked, at = np.unique(found, return_inverse=True)
-        scores = _score(model, asked, answered(rows, "pairs", asked, _pair_bucket(asked, buckets)))[at]
-        counts, other = words.counts[current], current == OTHER
-        asked, at = np.unique(np.frombuffer(others["keys"], np.uint64), return_inverse=True)
-        counts[other] = answered(rows, "words", asked, asked % np.uint64(buckets))[at]
-        scores[other] += np.log10(words.probability(counts[other]) / words.other)
+        tokens = _unsqueezed(texts["keys"], np.uint16).astype(np.uint64)
+        rare = _unsqueezed(texts["others"], np.uint64, True)
+        tokens[tokens == OTHER] = rare[_unsqueezed(texts["counts"], np.uint32)]
+        context = _before(tokens)
+        asked, _, _, at = _distinct(*_pair_keys(context, tokens))
+        total, scale, backoff = (answered(rows, "words", column, value, rare) for column, value in (
+            ("keys", np.uint64), ("others", np.float32), ("counts", np.float32)))
+        counts = _by_word(tokens, words.counts, rare, total)
+        scores = _score(model, answered(rows, "pairs", "counts", np.uint64, asked)[at],
+                        _by_word(context, model.scale, rare, scale), _by_word(context, model.backoff, rare, backoff), counts)
         starts = np.concatenate([[0], lengths.cumsum()[:-1]])
         return pa.table([docs, lengths.astype(np.float64), *np.add.reduceat(
             [counts > 0, np.log10(counts + 1), scores], starts, axis=1)],
             names=["doc_id", "n_tokens", "n_known", "count_score", "score"])
 
     packed = (documents.select("doc_id", "text").mapInArrow(blocks, _PACKED_COLUMNS)
-              .unionByName(counts.select("word", "n").mapInArrow(rare_words, _PACKED_COLUMNS)).unionByName(pairs))
+              .unionByName(pairs.mapInArrow(contexts, _PACKED_COLUMNS)).unionByName(pairs))
     scored = (packed.groupBy("bucket").applyInArrow(answer, _PACKED_COLUMNS).groupBy("block").applyInArrow(
         score, "doc_id long, n_tokens double, n_known double, count_score double, score double"))
     return scored.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in scored.columns[1:]])
@@ -357,7 +439,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
     pairs = stored(count_pairs(training, words, buckets), "pair-counts")
     model = fit_pairs(pairs, words, buckets)
     base = float(np.log10(words.tokens + words.types + 1))
-    return score_texts(documents, counts, pairs, model).select(
+    return score_texts(documents, pairs, model).select(
         "doc_id", held_out().alias("held_out"), F.col("n_tokens").cast("long"), F.col("n_known").cast("long"),
         F.lit(words.tokens).cast("long").alias("train_tokens"),
         (F.col("count_score") - F.col("n_tokens") * base).alias("base_score"), "score")

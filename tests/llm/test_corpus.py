@@ -142,7 +142,48 @@ def test_packing_places_every_id_once(spark, no_documents, texts):
     assert pack_documents(no_documents, path).count() == 0
 
 
-def test_backoff_model_sums_to_one_and_counts_exactly(documents, no_documents, texts):
+def _plain_backoff_model(training):
+    """Word and pair probabilities from lists of tokens, each list with its end, by dictionaries."""
+    def discounted(counts):
+        types = [sum(n == c for n in counts.values()) for c in range(7)]
+        factors = lm.discounts(np.array([*types, 0], float))
+        return {key: factors[min(n, 6)] * n for key, n in counts.items()}
+
+    words = Counter(w for text in training for w in text)
+    pairs = Counter(pair for text in training for pair in zip([None, *text], text))
+    total, lower, kept, after = sum(words.values()), discounted(words), discounted(pairs), {}
+    unseen = max(1 - sum(lower.values()) / total, 1 / (total + 1))
+    scale = (1 - unseen) / sum(lower.values())
+    word = lambda w: lower[w] * scale if w in lower else unseen
+    for context, w in pairs:
+        after.setdefault(context, []).append(w)
+
+    def pair(context, w):
+        if context not in after:
+            return word(w)
+        seen = sum(kept[context, x] for x in after[context])
+        free = max(1 - seen / words[context], 1 / (words[context] + 1))
+        if (context, w) in kept:
+            return kept[context, w] / seen * (1 - free)
+        return free * word(w) / (1 - sum(word(x) for x in after[context]))
+
+    return words, pair
+
+
+@pytest.mark.parametrize("frequent", [30, 65_534])
+def test_backoff_scores_equal_a_plain_model(documents, texts, monkeypatch, frequent):
+    monkeypatch.setattr(lm, "VOCABULARY", frequent)
+    monkeypatch.setattr(lm, "BUCKET_TOKENS", 3000)
+    tokens = {i: [*(t or "").encode().lower().split(), None] for i, t in enumerate(texts)}
+    words, pair = _plain_backoff_model([ws for i, ws in tokens.items() if zlib.crc32(str(i).encode()) % 7 != 2])
+    for context in (None, *list(words)[:3], b"never seen"):
+        assert sum(pair(context, w) for w in [*words, b"never seen"]) == pytest.approx(1)
+    for r in lm.score_documents(documents).collect():
+        expected = sum(math.log10(pair(*p)) for p in zip([None, *tokens[r.doc_id]], tokens[r.doc_id]))
+        assert r.score == pytest.approx(expected, rel=1e-6), r.doc_id
+
+
+def test_backoff_model_counts_exactly(documents, no_documents, texts):
     rows = {r.doc_id: r for r in lm.score_documents(documents).collect()}
     tokens = {i: [*(t or "").encode().lower().split(), None] for i, t in enumerate(texts)}
     training = Counter(w for i, ws in tokens.items() if zlib.crc32(str(i).encode()) % 7 != 2 for w in ws)
@@ -152,14 +193,6 @@ def test_backoff_model_sums_to_one_and_counts_exactly(documents, no_documents, t
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (
             len(ws), sum(training[w] > 0 for w in ws), total)
         assert rows[i].base_score == pytest.approx(base) and rows[i].score < 0
-    trained = documents.where(~lm.held_out())
-    words = lm.fit_words(lm.count_words(trained), trained.count())
-    pairs = lm.count_pairs(trained, words, 1)
-    model = lm.fit_pairs(pairs, words, 1)
-    known = lm._read(pairs.toArrow(), "pairs", np.uint32)
-    for context in (lm.END, 2, 3, 40):
-        after = np.uint32(context) << np.uint32(16) | np.arange(len(words.counts), dtype=np.uint32)
-        assert (10 ** lm._score(model, after, lm._lookup(after, known))).sum() == pytest.approx(1)
     assert lm.score_documents(no_documents).count() == 0
 
 
