@@ -19,6 +19,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ _IDS = np.uint64(1 << 16)
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Tokens that a task gathers before it sorts them into buckets, and tokens of a bucket.
-BLOCK_TOKENS, BUCKET_TOKENS = 700_000, 3_000_000
+BLOCK_TOKENS, BUCKET_TOKENS = 700_000, 2_000_000
 _KNOWN_WORDS = 200_000
 _PACKED = pa.schema([("bucket", pa.int32()), ("kind", pa.string()), ("docs", pa.binary()), ("lengths", pa.binary()),
                      ("keys", pa.binary()), ("others", pa.binary()), ("counts", pa.binary()), ("block", pa.int64())])
@@ -158,19 +159,28 @@ def _distinct(keys: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _squeezed(values: np.ndarray, sorted_keys: bool = False) -> bytes:
-    """The numbers' bytes by significance, sorted keys as their differences: the many
-    zeros then lie together and compress to little."""
+    """The numbers' bytes by significance, sorted keys as their differences, compressed: the
+    many zeros then lie together and take little room."""
     if sorted_keys:
         values = np.diff(values, prepend=values.dtype.type(0))
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def _unsqueezed(data: bytes, kind: type, sorted_keys: bool = False) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    values = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    values = np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T).view(kind).ravel()
     return values.cumsum(dtype=kind) if sorted_keys else values
 
 
+def _with_hashes(numbers: np.ndarray, rare: np.ndarray) -> np.ndarray:
+    """The same numbers, with a word's hash where its place in `rare` is given."""
+    numbered = numbers >= _RARE
+    found = numbers.copy()
+    found[numbered] = rare[(numbers[numbered] ^ _RARE).astype(np.int64)]
+    return found
+
+
 def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return mixed(keys) % np.uint64(buckets)
 
@@ -347,13 +357,18 @@ def score_texts(documents: DataFrame, pairs: DataFrame, model: PairModel) -> Dat
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for block, (docs, lengths, tokens) in enumerate(_blocks(batches, words.ids), first):
-            rare = tokens >= _RARE
-            different, at = np.unique(tokens[rare], return_inverse=True)
+            # the texts travel without hashes: other words are numbered by their bucket and hash
+            hashed = tokens >= _RARE
+            rare, number = np.unique(tokens[hashed], return_inverse=True)
+            order = _bucket(rare, buckets).argsort(kind="stable")
+            number, rare = order.argsort()[number].astype(np.uint64), rare[order]
+            tokens[hashed] = number | _RARE
             yield pa.RecordBatch.from_pylist(
-                [{"bucket": block % buckets, "kind": "texts", "block": block, "docs": docs.tobytes(),
-                  "lengths": lengths.tobytes(), "keys": _squeezed(np.where(rare, np.uint64(OTHER), tokens).astype(np.uint16)),
-                  "others": _squeezed(different, True), "counts": _squeezed(at.astype(np.uint32))}], _PACKED)
-            yield _pack("pairs", buckets, *_distinct(*_pair_keys(_before(tokens), tokens))[:2], block=block)
+                [{"bucket": block % buckets, "kind": "texts", "block": block, "docs": _squeezed(docs),
+                  "lengths": _squeezed(lengths), "keys": _squeezed(np.where(hashed, np.uint64(OTHER), tokens).astype(np.uint16)),
+                  "others": _squeezed(number.astype(np.uint32))}], _PACKED)
+            asked = _distinct(*_pair_keys(_before(tokens), tokens))[:2]
+            yield _pack("pairs", buckets, *(_with_hashes(numbers, rare) for numbers in asked), block=block)
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -385,27 +400,33 @@ def score_texts(documents: DataFrame, pairs: DataFrame, model: PairModel) -> Dat
             answers.append(row)
         return pa.Table.from_pylist(answers, _PACKED)
 
-    def answered(rows: pa.Table, kind: str, column: str, value: type, asked: np.ndarray) -> np.ndarray:
-        """What the buckets answered to a block's sorted keys, in the keys' order."""
-        rows = rows.filter(pa.compute.equal(rows["kind"], kind)).select(["bucket", column]).sort_by("bucket")
-        found = np.empty(len(asked))
-        found[np.argsort(_bucket(asked, buckets), kind="stable")] = np.concatenate(
-            [np.empty(0), *[_unsqueezed(data, value) for data in rows[column].to_pylist()]])
+    def answered(rows: pa.Table, kind: str, column: str, value: type) -> list[np.ndarray]:
+        """What each bucket answered to a block, by the bucket's number."""
+        rows = rows.filter(pa.compute.equal(rows["kind"], kind)).select(["bucket", column])
+        found = [np.empty(0)] * buckets
+        for bucket, data in zip(rows["bucket"].to_pylist(), rows[column].to_pylist()):
+            found[bucket] = _unsqueezed(data, value)
         return found
 
     def score(rows: pa.Table) -> pa.Table:
         texts = rows.filter(pa.compute.equal(rows["kind"], "texts")).to_pylist()[0]
-        docs, lengths = (np.frombuffer(texts[column], np.int64) for column in ("docs", "lengths"))
+        docs, lengths = (_unsqueezed(texts[column], np.int64) for column in ("docs", "lengths"))
         tokens = _unsqueezed(texts["keys"], np.uint16).astype(np.uint64)
-        rare = _unsqueezed(texts["others"], np.uint64, True)
-        tokens[tokens == OTHER] = rare[_unsqueezed(texts["counts"], np.uint32)]
+        tokens[tokens == OTHER] = _unsqueezed(texts["others"], np.uint32).astype(np.uint64) | _RARE
         context = _before(tokens)
-        asked, _, _, at = _distinct(*_pair_keys(context, tokens))
-        total, scale, backoff = (answered(rows, "words", column, value, rare) for column, value in (
+        total, scale, backoff = (answered(rows, "words", column, value) for column, value in (
             ("keys", np.uint64), ("others", np.float32), ("counts", np.float32)))
+        asked, _, _, at = _distinct(*_pair_keys(context, tokens))
+        bucket = _bucket(asked, buckets)
+        bucket[asked >= _RARE] = np.repeat(np.arange(buckets), [len(part) for part in total])[
+            (asked[asked >= _RARE] ^ _RARE).astype(np.int64)]
+        found = np.empty(len(asked))
+        found[bucket.argsort(kind="stable")] = np.concatenate(answered(rows, "pairs", "counts", np.uint64))
+        total, scale, backoff = map(np.concatenate, (total, scale, backoff))
+        rare = np.arange(len(total), dtype=np.uint64) | _RARE
         counts = _by_word(tokens, words.counts, rare, total)
-        scores = _score(model, answered(rows, "pairs", "counts", np.uint64, asked)[at],
-                        _by_word(context, model.scale, rare, scale), _by_word(context, model.backoff, rare, backoff), counts)
+        scores = _score(model, found[at], _by_word(context, model.scale, rare, scale),
+                        _by_word(context, model.backoff, rare, backoff), counts)
         starts = np.concatenate([[0], lengths.cumsum()[:-1]])
         return pa.table([docs, lengths.astype(np.float64), *np.add.reduceat(
             [counts > 0, np.log10(counts + 1), scores], starts, axis=1)],
