@@ -24,7 +24,7 @@ SPACE = "▁"
 #: An unknown character scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 _CHUNKS = re.compile(r"\n| +[^ \n]*|[^ \n]+")
-_KNOWN_CHUNKS, _KNOWN_LENGTH, _KNOWN_PAIRS = 300_000, 64, 300_000
+_KNOWN_CHUNKS, _KNOWN_LENGTH, _KNOWN_PAIRS = 300_000, 64, 1_000_000
 _NO_PIECE = float("-inf")
 
 
