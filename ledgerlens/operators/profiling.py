@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators.quantiles import exact_quantile_row
-from ledgerlens.operators.relational import scalar_row
+from ledgerlens.operators.relational import dealt_by, scalar_row
 
 INTEGER_RANGES = [("tinyint", -(2 ** 7), 2 ** 7 - 1), ("smallint", -(2 ** 15), 2 ** 15 - 1),
                   ("int", -(2 ** 31), 2 ** 31 - 1), ("bigint", -(2 ** 63), 2 ** 63 - 1)]
@@ -43,7 +43,8 @@ def duplicate_profile(df: DataFrame, subsets: Mapping[str, Sequence[str] | None]
     rows, groups, surplus rows Σ(n−1) and rows in repeated groups Σn for n>1."""
     parts = []
     for name, cols in subsets.items():
-        groups = df.groupBy(*[F.col(f"`{c}`") for c in (cols or df.columns)]).count()
+        cols = cols or df.columns
+        groups = dealt_by(df, cols).groupBy(*[F.col(f"`{c}`") for c in cols]).count()
         parts.append(groups.agg(
             F.lit(name).alias("subset"),
             F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("rows"),
@@ -59,7 +60,7 @@ def duplicate_profile(df: DataFrame, subsets: Mapping[str, Sequence[str] | None]
 
 def count_repeat_rows(df: DataFrame) -> DataFrame:
     """One row, one column `value`: rows beyond the first copy among rows equal in all columns."""
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).count()
+    groups = dealt_by(df, df.columns).groupBy(*[F.col(f"`{c}`") for c in df.columns]).count()
     return groups.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("value"))
 
 

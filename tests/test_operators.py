@@ -11,7 +11,7 @@ from ledgerlens.functions.binning import bin_by_edges
 from ledgerlens.functions.calendar import elapsed_days, period_start, weeks_between
 from ledgerlens.functions.numeric import exact_ratio
 from ledgerlens.functions.stats import normal_two_sided_p, t_two_sided_p, two_proportion_z
-from ledgerlens.operators import clustering
+from ledgerlens.operators import clustering, relational
 from ledgerlens.operators.bootstrap import resampled_ranks
 from ledgerlens.operators.clustering import kmeans, kmeans_elbow
 from ledgerlens.operators.experiments import arm_moments, with_student_test, with_welch_test
@@ -54,6 +54,17 @@ def test_duplicate_profile(spark):
     assert (r.rows, r.groups, r.surplus_rows, r.rows_in_repeats) == (6, 3, 3, 5)
 
 
+def test_repeated_rows_are_counted_after_the_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 2)
+    spark.range(60).selectExpr("id div 2 as x", "0.0D as y").write.parquet(str(tmp_path / "rows"))
+    df = spark.read.parquet(str(tmp_path / "rows"))
+    counted = duplicate_profile(df, {"all": None})
+    plan = counted._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(plan) if "FileScan" in line)
+    assert "Exchange hashpartitioning" in plan[scan - 1] and ", 30)" in plan[scan - 1]
+    assert tuple(counted.first())[1:] == (60, 30, 30, 60)
+
+
 def test_box_summary(spark):
     df = spark.createDataFrame([(v,) for v in (1.0, 2.0, 3.0, 4.0, 100.0)], "v double")
     r = box_summary(df, "v").first()
