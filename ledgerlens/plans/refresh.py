@@ -22,6 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.relational import dealt_by
 from ledgerlens.plans import app, delivery, funding, listings, people, trial
 from ledgerlens.session import output_root
 from ledgerlens.sources import read_table
@@ -211,9 +212,10 @@ def delivery_events_ingest(spark: SparkSession, base_dir: str, out_dir: str | No
     as the manifest, last; a rerun after a stop gives the same tables as one
     full run, without doubled rows."""
     folder = run_folder(spark, out_dir, "delivery_ingest")
-    raw = read_table(spark, base_dir, "delivery_events").withColumn("reason", event_problems())
+    events = read_table(spark, base_dir, "delivery_events")
+    raw = events.withColumn("reason", event_problems())
     raw.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{folder}/quarantine")
-    clean = raw.where(F.col("reason").isNull()).drop("reason").distinct()
+    clean = dealt_by(events, events.columns).where(event_problems().isNull()).distinct()
     # tasks of even size that hold few dates each, so that few files are written per date
     clean.hint("rebalance", "log_date").write.mode("errorifexists").partitionBy("log_date").parquet(f"{folder}/clean")
     kept = spark.read.schema(clean.schema).parquet(f"{folder}/clean").groupBy("log_date").agg(F.count(F.lit(1)).alias("kept_rows"))

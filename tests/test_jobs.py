@@ -129,6 +129,19 @@ def test_ingest_is_repeatable(spark, data_dir, scratch_dir):
     assert quarantine.count() == sum(r[2] for r in first)
 
 
+def test_ingest_merges_repeats_after_the_shuffle(spark, sf001, scratch_dir, monkeypatch):
+    plans = []
+
+    def rebalanced(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString().splitlines())
+        return df
+
+    monkeypatch.setattr(type(spark.range(0)), "hint", rebalanced)
+    refresh.delivery_events_ingest(spark, sf001, out_dir=os.path.join(scratch_dir, "merged"))
+    above = next(plan[:i] for plan in plans for i, line in enumerate(plan) if "Exchange hashpartitioning" in line)
+    assert all("Aggregate" not in line for line in plans[0][len(above):])
+
+
 def test_refresh_tables_equal_their_reports(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "listing")
     counts = {r.table_name: r.row_count for r in refresh.listing_market_report(spark, sf001, out_dir=out).collect()}
