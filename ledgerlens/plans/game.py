@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.numeric import money
 from ledgerlens.operators.relational import scalar_row
 from ledgerlens.plans.refresh import run_folder, store_tables
+from ledgerlens.session import written_once
 
 
 def spending(players: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -46,7 +47,9 @@ def item_popularity(items: DataFrame, purchases: DataFrame) -> DataFrame:
 def purchase_report(spark: SparkSession, players: DataFrame, purchases: DataFrame, items: DataFrame,
                     out_dir: str | None = None) -> DataFrame:
     """Check the purchases and write the reports: purchases with amount 0, purchases of
-    unknown players, spending, and item popularity. Returns the spending report."""
+    unknown players, spending, and item popularity. Returns the spending report.
+    The purchases are stored first, as every table reads them."""
+    purchases = written_once(purchases, "game-purchases")
     folder = run_folder(spark, out_dir, "game_purchases")
     free = purchases.agg(F.count(F.lit(1)).alias("purchases"), F.count_if(F.col("amount") == 0).alias("zero_amount"))
     store_tables(spark, {
