@@ -44,7 +44,7 @@ class PieceCounter(dict):
         for piece, score in pieces:
             if "\n" in piece or SPACE in piece.lstrip(SPACE):
                 raise ValueError(f"the piece {piece!r} crosses a word's start or a line's end")
-            self.automaton.add_word(piece, (len(piece), score))
+            self.automaton.add_word(piece, (len(piece), score, piece))
             worst = min(worst, score)
         self.automaton.make_automaton()
         self.unknown = worst - UNKNOWN_PENALTY
@@ -69,7 +69,7 @@ class PieceCounter(dict):
         for at, character in enumerate(chunk):
             top, count, known = float("-inf"), 0, False
             while last == at:  # the longest piece comes first
-                length, score = found
+                length, score, _ = found
                 start = at + 1 - length
                 if best[start] + score > top:
                     top, count = best[start] + score, pieces[start] + 1
@@ -101,11 +101,11 @@ class MergeCounter(PieceCounter):
         return sum(map(self.__getitem__, _CHUNKS.findall(" " + text))) if text else 0
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        found = self.apart.get((left, right))
-        if found is None:
-            if len(self.apart) >= _KNOWN_PAIRS:
-                self.apart.clear()
-            found = self.apart[left, right] = self._merged(left + right) == [left, right]
+        """Whether merging leaves these two pieces, or the right one whole if none is before
+        it. Remembers a bounded number of answers."""
+        if len(self.apart) >= _KNOWN_PAIRS:
+            self.apart.clear()
+        found = self.apart[left, right] = self._merged(left + right) == ([left, right] if left else [right])
         return found
 
     def _merged(self, text: str) -> list[str]:
@@ -125,10 +125,12 @@ class MergeCounter(PieceCounter):
         end, found = next(matches, (-1, None))
         for at, character in enumerate(chunk, 1):
             while end == at - 1:
-                start = at - found[0]
-                piece = chunk[start:at]
-                if not last[at] and (self._stay_apart(last[start], piece) if last[start] else self._merged(piece) == [piece]):
-                    last[at], pieces[at] = piece, pieces[start] + 1
+                if not last[at]:
+                    length, _, piece = found
+                    left = last[at - length]
+                    apart = self.apart.get((left, piece))
+                    if self._stay_apart(left, piece) if apart is None else apart:
+                        last[at], pieces[at] = piece, pieces[at - length] + 1
                 end, found = next(matches, (-1, None))
             if not last[at]:  # nothing merges with a character outside the vocabulary
                 pieces[at] = pieces[at - 1] + len(character.encode("utf-8"))

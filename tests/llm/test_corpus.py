@@ -24,7 +24,7 @@ from ledgerlens.llm.neighbours import nearest
 from ledgerlens.llm.packing import pack_documents, tokenizer_file
 from ledgerlens.llm.passages import repeated_passages
 from ledgerlens.llm.quality import fit_quality, grade_documents
-from ledgerlens.llm.token_counts import PieceCounter, count_tokens
+from ledgerlens.llm.token_counts import MergeCounter, PieceCounter, count_tokens
 from ledgerlens.llm.warc import read_headers, resolve_revisits, write_archives
 
 DOCUMENTS = "doc_id long, text string, kept string, component_id int, n_hit string"
@@ -243,6 +243,19 @@ def test_token_counts_equal_the_unigram_tokenizer():
         assert counter.count_text(text) == len(tokenizer.encode(text).ids), text
 
 
+def test_merges_of_a_piece_are_tried_once():
+    tried = []
+
+    class Watched(MergeCounter):
+        def _merged(self, text):
+            tried.append(text)
+            return super()._merged(text)
+
+    counter = Watched([("▁", -9.0), ("a", -8.0), ("b", -7.0), ("▁a", -1.0), ("▁ab", -2.0)])
+    assert counter.count_text("ab abb aba") == 1 + 2 + 2
+    assert tried.count("▁ab") == 1
+
+
 def test_token_counts_equal_those_of_merges(spark, no_documents, texts, sf001):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     corpus = [r.text for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("text").collect()]
