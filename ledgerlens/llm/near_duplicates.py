@@ -2,9 +2,9 @@
 
 Every set gets a SetSketch: registers that hold exponentially spaced, truncated minima
 of hashes, so that sketches merge by maximum and equal registers tell of common
-shingles. Documents that agree in a band of registers are candidates; the joint
-likelihood of their registers leaves out unlikely pairs, and the rest are compared by
-their full sets."""
+shingles. Documents that agree in a band of registers are candidates. Each is compared
+with a few others, where the joint likelihood of their registers leaves out unlikely
+pairs. Candidates that this has not joined are then compared by their full sets."""
 
 from __future__ import annotations
 
@@ -35,7 +35,8 @@ BASE, RATE, LARGEST = 1.001, 20.0, 65_535
 #: limit in a thousand million falls short of it.
 MARGIN = 0.12
 #: Rows of one bucket that a task compares; larger buckets are cut into blocks of about so many.
-BUCKET_ROWS = 2000
+#: A long document counts as several rows, one for each so many shingles.
+BUCKET_ROWS, ROW_SHINGLES = 2000, 1000
 _FACTORS = np.array([xxh3_64_intdigest(b"register %d" % i) | 1 for i in range(REGISTERS)], np.uint64).astype(np.uint32)
 
 
@@ -144,13 +145,54 @@ def _pairs_with_one(rows: DataFrame) -> DataFrame:
             .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct())
 
 
+def joining_links(ids: np.ndarray, component: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links between sets of different components: enough of them to join all components
+    that are linked, and so fewer than there are sets.
+
+    Near copies have most shingles in common, so each set is described by how it differs
+    from the usual shingles, those of more than half of the sets. Two sets have in common
+    the usual shingles of one and of the other, less all usual ones, plus the differences
+    that they share. Only these are looked up, which leaves the common text out of it."""
+    component, n = component.copy(), len(sets)
+    sizes = np.array([len(s) for s in sets])
+    rows = np.repeat(np.arange(n), sizes)
+    _, shingle, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    usual = np.flatnonzero(2 * count > n)
+    place = np.full(len(count), -1)
+    place[usual] = np.arange(len(usual))
+    is_usual = place[shingle] >= 0
+    missing = np.ones((n, len(usual)), bool)
+    missing[rows[is_usual], place[shingle[is_usual]]] = False
+    lacking, lacked = np.nonzero(missing)
+    extra = ~is_usual & (count[shingle] > 1)
+    row, difference = np.append(rows[extra], lacking), np.append(shingle[extra], usual[lacked])
+
+    holders = row[np.argsort(difference, kind="stable")]
+    first = np.append(0, np.cumsum(np.bincount(difference, minlength=len(count))))
+    differences = np.split(difference[np.argsort(row, kind="stable")], np.cumsum(np.bincount(row, minlength=n))[:-1])
+    # similar enough: (100 + PERCENT) * common >= PERCENT * (one size + other size)
+    weight = (100 + PERCENT) * (len(usual) - missing.sum(axis=1)) - PERCENT * sizes
+    labels, members = np.unique(component, return_counts=True)
+    links = []
+    for one in np.flatnonzero(component != labels[members.argmax()]):
+        shared = np.bincount(np.concatenate([holders[:0], *(holders[first[d]:first[d + 1]] for d in differences[one])]),
+                             minlength=n)
+        linked = weight[one] + weight + (100 + PERCENT) * (shared - len(usual)) >= 0
+        others = np.flatnonzero(linked & (component != component[one]))
+        if len(others):
+            joined, at = np.unique(component[others], return_index=True)
+            links += [(int(ids[one]), int(ids[other])) for other in others[at]]
+            component[np.isin(component, joined)] = component[one]
+    return links
+
+
 def _block_pairs(rows: DataFrame) -> DataFrame:
-    """The rows of large buckets (key, doc_id, component), once for each pair of blocks
-    (one, other) of their bucket that their own block is compared in; second is true for
-    rows of the other block. Components of more than a block's rows have blocks of their
-    own, which are not compared with each other; all others share blocks."""
+    """The rows of large buckets (key, doc_id, component, weight), once for each pair of
+    blocks (one, other) of their bucket that their own block is compared in. Components
+    of more than a block's weight have blocks of their own, which are not compared with
+    each other; all others share blocks."""
     alone = F.col("n") > BUCKET_ROWS
-    components = stored(rows.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    components = stored(rows.groupBy("key", "component").agg(F.sum("weight").alias("n"))
                         .select("key", "component", "n", F.when(alone, F.col("component")).otherwise(0).alias("owner"),
                                 alone.alias("alone")), "bucket-components")
     blocks = stored(components.groupBy("key", "alone", "owner")
@@ -158,57 +200,45 @@ def _block_pairs(rows: DataFrame) -> DataFrame:
     each = blocks.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("part"),
                          "alone", "owner").select("key", F.struct("alone", "owner", "part").alias("one"))
     pairs = (each.join(each.withColumnRenamed("one", "other"), "key")
-             .where("one <= other and not (one.alone and other.alone and one.owner = other.owner)")
-             .withColumn("block", F.explode(F.array_distinct(F.array("one", "other")))))
+             .where("one < other and not (one.alone and other.alone and one.owner = other.owner)")
+             .withColumn("block", F.explode(F.array("one", "other"))))
     placed = (rows.join(components.drop("n"), ["key", "component"]).join(blocks, ["key", "alone", "owner"])
               .select("key", "doc_id", "component", F.struct(
                   "alone", "owner", F.pmod(F.xxhash64("doc_id"), "blocks").alias("part")).alias("block")))
-    return placed.join(pairs, ["key", "block"]).select(
-        "key", "one", "other", "doc_id", "component", (F.col("block") != F.col("one")).alias("second"))
+    return placed.join(pairs, ["key", "block"]).select("key", "one", "other", "doc_id", "component")
 
 
-def _open_pairs(buckets: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
-    """Likely pairs within buckets (key, head, doc_id) that still span several components.
-    The head has been compared with its whole bucket already. Buckets that are too large
-    for a task are cut into blocks, and each block is compared with each."""
-    labelled = (buckets.where("doc_id != head").select("key", "doc_id")
-                .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+def _open_links(buckets: DataFrame, sets: DataFrame, texts: DataFrame, components: DataFrame) -> DataFrame:
+    """Links (a, b) that join the components of buckets (key, head, doc_id) which still
+    span several, found by full shingle sets. The head has been compared with its whole
+    bucket already. Buckets that are too large for a task are cut into blocks, and each
+    block is compared with each."""
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = [shingle_set(text, SHINGLE_WORDS).tobytes() for text in text_bytes(batch.column(1))]
+            yield pa.record_batch([batch.column(0), pa.array(shingles, pa.binary())], names=["doc_id", "shingles"])
 
     def compare(bucket: pa.Table) -> pa.Table:
-        bucket = bucket.sort_by("second")
-        ids, component = bucket["doc_id"].to_numpy(), bucket["component"].to_numpy()
-        registers, sizes = _registers(bucket["registers"]), bucket["n_shingles"].to_numpy()
-        bands = registers[:, :BANDS * BAND_REGISTERS].reshape(-1, BANDS, BAND_REGISTERS)
-        # a pair is reported only in the bucket of the first band that it agrees in
-        own = int((bands == bands[0]).all(axis=(0, 2)).argmax())
-        found = [pa.table({"a": ids[:0], "b": ids[:0]})]
-        first = len(ids) - int(bucket["second"].to_numpy().sum())
-        for row in range(first):
-            start = first if first < len(ids) else row + 1
-            others = start + np.flatnonzero(component[start:] != component[row])
-            others = others[(registers[others] == registers[row]).mean(axis=1) >= PERCENT / 100 - MARGIN - 0.02]
-            if len(others):
-                similar = joint_similarity(np.broadcast_to(registers[row], (len(others), REGISTERS)),
-                                           registers[others], np.full(len(others), sizes[row]), sizes[others])
-                others = others[similar >= PERCENT / 100 - MARGIN]
-                others = others[~(bands[others, :own] == bands[row, :own]).all(axis=2).any(axis=1)]
-                found.append(pa.table({"a": np.full(len(others), ids[row]), "b": ids[others]}))
-        return pa.concat_tables(found)
+        links = joining_links(bucket["doc_id"].to_numpy(), bucket["component"].to_numpy(),
+                              [np.frombuffer(s, np.uint64) for s in bucket["shingles"].to_pylist()])
+        return pa.table([pa.array([link[side] for link in links], pa.int64()) for side in (0, 1)], names=["a", "b"])
+
+    labelled = _labelled(buckets.where("doc_id != head"), components)
+    weight = F.ceil(F.col("n_shingles") / ROW_SHINGLES).alias("weight")
+    rows = stored(labelled.join(sets.select("doc_id", weight), "doc_id"), "open-buckets")
+    shingles = stored(texts.join(rows.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
+                      .mapInArrow(build, "doc_id long, shingles binary"), "open-sets")
 
     def compared(rows: DataFrame, *group: str) -> DataFrame:
-        return (rows.join(sets.select("doc_id", "n_shingles", "registers"), "doc_id")
+        return (rows.select(*group, "doc_id", "component").join(shingles, "doc_id")
                 .groupBy(*group).applyInArrow(compare, "a long, b long"))
 
-    spread = (labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                          F.count(F.lit(1)).alias("n"))
-              .where("low != high").select("key", (F.col("n") > BUCKET_ROWS).alias("large")))
-    rows = stored(labelled.join(spread, "key"), "open-buckets")
-    pairs = compared(rows.where("not large").withColumn("second", F.lit(False)), "key")
-    large = rows.where("large").drop("large")
+    large = stored(rows.groupBy("key").agg(F.sum("weight").alias("n")).where(F.col("n") > BUCKET_ROWS).select("key"),
+                   "large-buckets")
+    links = compared(rows.join(large, "key", "left_anti"), "key")
     if not large.isEmpty():
-        pairs = pairs.unionByName(compared(_block_pairs(large), "key", "one", "other"))
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        links = links.unionByName(compared(_block_pairs(rows.join(large, "key")), "key", "one", "other"))
+    return links
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -244,8 +274,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     joined = F.col("node").alias("a"), F.col("component").alias("b")
     met = stored(_likely(_pairs_with_one(_labelled(buckets, components)), sets), "likely")
     components = connected_components(components.select(*joined).unionByName(_confirmed(met, texts)))
-    more = stored(_open_pairs(buckets, sets, components), "likely")
-    components = connected_components(components.select(*joined).unionByName(_confirmed(more, texts)))
+    more = _open_links(buckets, sets, texts, components)
+    components = connected_components(components.select(*joined).unionByName(more))
 
     moved = stored(sets.select("fingerprint", "copies", "doc_id")
                    .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -19,11 +19,12 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from ledgerlens.llm import language_model as lm
 from ledgerlens.llm.decontamination import contamination
 from ledgerlens.llm.lines import drop_repeated_lines, within_one_edit
-from ledgerlens.llm.near_duplicates import near_duplicates
+from ledgerlens.llm.near_duplicates import BANDS, joining_links, near_duplicates
 from ledgerlens.llm.neighbours import nearest
 from ledgerlens.llm.packing import pack_documents, tokenizer_file
 from ledgerlens.llm.passages import repeated_passages
 from ledgerlens.llm.quality import fit_quality, grade_documents
+from ledgerlens.llm.storage import stored
 from ledgerlens.llm.token_counts import MergeCounter, PieceCounter, count_tokens
 from ledgerlens.llm.warc import read_headers, resolve_revisits, write_archives
 
@@ -94,6 +95,43 @@ def test_near_duplicates_in_buckets_larger_than_a_task_takes(spark, monkeypatch)
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(table).collect()} == expected
 
 
+def test_near_duplicates_pass_on_no_pairs_of_a_group_that_is_just_too_different(spark, monkeypatch):
+    tables = {}
+
+    def counted(df, name):
+        table = stored(df, name)
+        tables[name] = max(tables.get(name, 0), table.count())
+        return table
+
+    monkeypatch.setattr("ledgerlens.llm.near_duplicates.stored", counted)
+    rng = random.Random(13)
+    template = _words(rng, 400, 10_000)
+    # made-up pages on one template, about 70% alike, and a near copy of every tenth
+    pages = [" ".join(template + _words(rng, 85, 1_000_000)) for _ in range(150)]
+    pages += [f"{page} copy" for page in pages[::10]]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == _near_duplicates_by_all_pairs(pages)
+    assert max(tables.values()) <= BANDS * len(pages), tables
+
+
+def test_joining_links_join_what_all_pairs_join():
+    rng = np.random.default_rng(3)
+    for _ in range(100):
+        n = int(rng.integers(2, 25))
+        sets = [np.union1d(np.delete(np.arange(40), rng.integers(0, 40, rng.integers(0, 14))),
+                           rng.integers(40, 90, rng.integers(0, 8))).astype(np.uint64) for _ in range(n)]
+        before = rng.integers(0, n, n)
+        found, expected = before.copy(), before.copy()
+        for a, b in joining_links(np.arange(n), before, sets):
+            assert found[a] != found[b]
+            found[found == found[b]] = found[a]
+        for a in range(n):
+            for b in range(a):
+                if 100 * len(np.intersect1d(sets[a], sets[b])) >= 75 * len(np.union1d(sets[a], sets[b])):
+                    expected[expected == expected[b]] = expected[a]
+        assert ((found[:, None] == found) == (expected[:, None] == expected)).all()
+
+
 def test_contamination_equals_a_scan(spark, documents, no_documents, texts):
     items = [("a", " ".join(texts[3].split()[2:18])), ("b", "one"), ("c", None), ("d", "ein, WORT"), ("b", "one"),
              ("e", "never seen " * 9)]
